@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions import cleaning
+from cardwise.functions import sql_fragments as _q
 from cardwise.schemas import CLEAN_TRANSACTION
 
 
@@ -44,3 +45,11 @@ def distinct_transactions(txn: DataFrame) -> DataFrame:
     so keeping any one is exact. The shuffle is on the id, which spreads evenly
     however skewed cards or branches are."""
     return txn.dropDuplicates(["TRANSACTION_ID"])
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the three loads.
+
+LOAD_BRANCHES_SQL = f"WITH {_q.CLEAN_BRANCHES} SELECT * FROM clean_branches"
+LOAD_CUSTOMERS_SQL = f"WITH {_q.CLEAN_CUSTOMERS} SELECT * FROM clean_customers"
+LOAD_TRANSACTIONS_SQL = f"WITH {_q.CLEAN_TRANSACTIONS} SELECT * FROM clean_transactions"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwise.functions import sql_fragments as _q
 from cardwise.functions.calendar import month_name
 from cardwise.functions.money import cents, exact_sum
 
@@ -144,3 +145,76 @@ def loan_outcome_shares(loans: DataFrame) -> DataFrame:
                  (F.lit(100.0) - F.col("mm")).alias("share")),
     )
     return wide.select(F.inline(rows)).select("segment", "outcome", F.col("share").cast("double"))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each report directly over the stored tables.
+
+
+TRANSACTION_COUNTS_BY_TYPE_SQL = """
+SELECT min(TRANSACTION_TYPE) AS TRANSACTION_TYPE, count(*) AS transaction_count
+FROM card_transactions GROUP BY lower(TRANSACTION_TYPE)
+"""
+
+TOP_STATES_BY_CUSTOMERS_SQL = """
+SELECT CUST_STATE, customer_count, CAST(row_number() OVER (ORDER BY customer_count DESC, CUST_STATE ASC NULLS LAST) AS INT) AS rank
+FROM (SELECT min(CUST_STATE) AS CUST_STATE, count(*) AS customer_count FROM card_customers GROUP BY lower(CUST_STATE))
+QUALIFY rank <= 10
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+WITH {_q.CLEAN_CUSTOMERS},
+g AS (
+  SELECT c.SSN, min(c.FIRST_NAME) || ' ' || min(c.LAST_NAME) AS customer_name,
+         {_q.money('t.TRANSACTION_VALUE')} AS total_value
+  FROM card_transactions t JOIN clean_customers c ON t.CUST_SSN = c.SSN
+  GROUP BY c.SSN, lower(c.FIRST_NAME), lower(c.LAST_NAME))
+SELECT SSN, customer_name, total_value,
+       CAST(row_number() OVER (ORDER BY total_value DESC NULLS LAST, SSN) AS INT) AS rank
+FROM g QUALIFY rank <= 10
+"""
+
+TOP_MONTHS_BY_VOLUME_SQL = """
+SELECT MONTH,
+       CASE WHEN MONTH BETWEEN 1 AND 12 THEN ['January','February','March','April','May','June','July',
+            'August','September','October','November','December'][MONTH] END AS month_name,
+       transaction_count,
+       CAST(row_number() OVER (ORDER BY transaction_count DESC, MONTH ASC NULLS LAST) AS INT) AS rank
+FROM (SELECT MONTH, count(*) AS transaction_count FROM card_transactions GROUP BY MONTH)
+QUALIFY rank <= 3
+"""
+
+TOP_BRANCH_LOCATIONS_SQL = f"""
+WITH {_q.CLEAN_BRANCHES},
+g AS (
+  SELECT min(b.BRANCH_CITY) || ', ' || min(b.BRANCH_STATE) AS location,
+         {_q.money('t.TRANSACTION_VALUE')} AS total_value
+  FROM card_transactions t JOIN clean_branches b ON t.BRANCH_CODE = b.BRANCH_CODE
+  WHERE lower(t.TRANSACTION_TYPE) = 'healthcare'
+  GROUP BY lower(b.BRANCH_CITY), lower(b.BRANCH_STATE))
+SELECT location, total_value,
+       CAST(row_number() OVER (ORDER BY total_value DESC NULLS LAST, location) AS INT) AS rank
+FROM g QUALIFY rank <= 3
+"""
+
+SELF_EMPLOYED_APPROVAL_RATE_SQL = """
+SELECT count(*) FILTER (WHERE Self_Employed = 'Yes') AS segment_count,
+       count(*) FILTER (WHERE Self_Employed = 'Yes' AND Application_Status = 'Y') AS outcome_count,
+       coalesce(100.0 * outcome_count / nullif(segment_count, 0), 0.0)::DOUBLE AS rate
+FROM loan_applications
+"""
+
+MARRIED_MALE_REJECTION_RATE_SQL = """
+SELECT count(*) FILTER (WHERE Married = 'Yes' AND Gender = 'Male') AS segment_count,
+       count(*) FILTER (WHERE Married = 'Yes' AND Gender = 'Male' AND Application_Status = 'N') AS outcome_count,
+       coalesce(100.0 * outcome_count / nullif(segment_count, 0), 0.0)::DOUBLE AS rate
+FROM loan_applications
+"""
+
+LOAN_OUTCOME_SHARES_SQL = f"""
+WITH se AS ({SELF_EMPLOYED_APPROVAL_RATE_SQL}), mm AS ({MARRIED_MALE_REJECTION_RATE_SQL})
+SELECT 'self_employed' AS segment, 'Approved' AS outcome, rate AS share FROM se
+UNION ALL SELECT 'self_employed', 'Rejected', 100.0 - rate FROM se
+UNION ALL SELECT 'married_male', 'Rejected', rate FROM mm
+UNION ALL SELECT 'married_male', 'Approved', 100.0 - rate FROM mm
+"""
