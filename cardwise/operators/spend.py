@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions import rules
+from cardwise.functions import sql_fragments as _q
 from cardwise.functions.calendar import date_problem
 from cardwise.functions.money import MONEY, as_money, cents, exact_sum
 from cardwise.operators.loading import distinct_transactions
@@ -306,3 +307,162 @@ def card_cohort_retention(transactions: DataFrame) -> DataFrame:
                     F.col("months_since").cast("int"), "cohort_size",
                     F.coalesce("active_cards", F.lit(0)).cast("bigint").alias("active_cards"))
             .withColumn("retention", (F.col("active_cards") / F.col("cohort_size")).cast("double")))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_W = f"WITH {_q.CLEAN_CUSTOMERS}, {_q.CLEAN_TRANSACTIONS}, {_q.DISTINCT_TRANSACTIONS}"
+_T = _q.TYPE_KEY
+_M = _q.money
+
+CUSTOMER_SPEND_SUMMARY_SQL = f"""{_W},
+pairs AS (SELECT DISTINCT SSN, CREDIT_CARD_NO FROM card_customers)
+SELECT p.SSN, count(DISTINCT p.CREDIT_CARD_NO) AS card_count, count(t.TRANSACTION_ID) AS transaction_count,
+       {_M('t.TRANSACTION_VALUE')} AS total_value, min(t.TIMEID) AS first_timeid, max(t.TIMEID) AS last_timeid
+FROM pairs p LEFT JOIN distinct_transactions t ON t.CUST_CC_NO = p.CREDIT_CARD_NO
+GROUP BY p.SSN
+"""
+
+CUSTOMER_SPEND_RANK_SQL = f"""WITH s AS ({CUSTOMER_SPEND_SUMMARY_SQL})
+SELECT SSN, total_value, CAST(rank() OVER (ORDER BY total_value DESC) AS INT) AS spend_rank,
+       CASE WHEN count(*) OVER () = 1 THEN 0.0
+            ELSE (rank() OVER (ORDER BY total_value DESC) - 1) / (count(*) OVER () - 1) END AS percent_rank
+FROM s WHERE total_value IS NOT NULL
+"""
+
+CUSTOMER_TYPE_PIVOT_SQL = f"""{_W},
+pairs AS (SELECT DISTINCT SSN, CREDIT_CARD_NO FROM card_customers),
+j AS (SELECT p.SSN, {_T.replace('TRANSACTION_TYPE', 't.TRANSACTION_TYPE')} AS k, t.TRANSACTION_VALUE AS v
+      FROM pairs p LEFT JOIN distinct_transactions t ON t.CUST_CC_NO = p.CREDIT_CARD_NO)
+SELECT SSN,
+""" + ",\n".join(
+    f"  coalesce(CAST(round(sum(CAST(v AS DECIMAL(28,6))) FILTER (WHERE k = '{c}'), 2) AS DOUBLE), 0.0) AS {c}"
+    for c in TYPE_COLUMNS) + """,
+  coalesce(CAST(round(sum(CAST(v AS DECIMAL(28,6))) FILTER (WHERE k IS NULL OR k NOT IN ('bills', 'dining',
+    'education', 'entertainment', 'gas', 'grocery', 'healthcare', 'travel')), 2) AS DOUBLE), 0.0) AS other_types
+FROM j GROUP BY SSN
+"""
+
+MONTHLY_SPEND_BY_TYPE_SQL = f"""{_W}
+SELECT YEAR, MONTH, {_T} AS type, count(*) AS transaction_count, {_M('TRANSACTION_VALUE')} AS total_value
+FROM distinct_transactions GROUP BY ALL
+"""
+
+MONTHLY_BILL_TOTALS_SQL = f"""{_W}
+SELECT CUST_CC_NO, YEAR, MONTH, count(*) AS line_count, {_M('TRANSACTION_VALUE')} AS total
+FROM distinct_transactions GROUP BY ALL
+"""
+
+BRANCH_MONTHLY_TOTALS_SQL = f"""{_W},
+g AS (SELECT BRANCH_CODE, YEAR, MONTH, count(*) AS transaction_count, {_M('TRANSACTION_VALUE')} AS total_value
+      FROM distinct_transactions GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY YEAR, MONTH ORDER BY total_value DESC NULLS LAST) AS INT) AS rank_in_month
+FROM g
+"""
+
+STATE_SPEND_BY_TYPE_SQL = f"""{_W},
+hs AS (SELECT DISTINCT CREDIT_CARD_NO, upper({_q.strip('CUST_STATE')}) AS state FROM card_customers)
+SELECT h.state, {_T.replace('TRANSACTION_TYPE', 't.TRANSACTION_TYPE')} AS type, count(*) AS transaction_count,
+       {_M('t.TRANSACTION_VALUE')} AS total_value
+FROM distinct_transactions t JOIN hs h ON h.CREDIT_CARD_NO = t.CUST_CC_NO GROUP BY ALL
+"""
+
+OUT_OF_STATE_SPEND_SQL = f"""{_W},
+hs AS (SELECT DISTINCT CREDIT_CARD_NO, upper({_q.strip('CUST_STATE')}) AS state FROM card_customers),
+bs AS (SELECT DISTINCT BRANCH_CODE, upper({_q.strip('BRANCH_STATE')}) AS bstate FROM bank_branches),
+j AS (SELECT h.state, b.bstate, CAST(t.TRANSACTION_VALUE AS DECIMAL(28,6)) AS v
+      FROM distinct_transactions t JOIN hs h ON h.CREDIT_CARD_NO = t.CUST_CC_NO
+      JOIN bs b ON b.BRANCH_CODE = t.BRANCH_CODE
+      WHERE t.TRANSACTION_VALUE IS NOT NULL AND h.state IS NOT NULL AND b.bstate IS NOT NULL)
+SELECT state AS home_state, CAST(round(sum(v), 2) AS DOUBLE) AS total_value,
+       CAST(round(coalesce(sum(v) FILTER (WHERE state <> bstate), 0), 2) AS DOUBLE) AS out_of_state_value,
+       CASE WHEN sum(v) <> 0 THEN CAST(coalesce(sum(v) FILTER (WHERE state <> bstate), 0) AS DOUBLE) / CAST(sum(v) AS DOUBLE) END
+         AS out_of_state_share
+FROM j GROUP BY state
+"""
+
+YEARLY_TYPE_GROWTH_SQL = f"""{_W},
+g AS (SELECT {_T} AS type, YEAR, {_M('TRANSACTION_VALUE')} AS total_value FROM distinct_transactions
+      WHERE YEAR IS NOT NULL AND TRANSACTION_VALUE IS NOT NULL GROUP BY ALL)
+SELECT a.type, a.YEAR, a.total_value, b.total_value AS prev_total,
+       CASE WHEN b.total_value <> 0 THEN (a.total_value - b.total_value) / b.total_value END AS growth
+FROM g a LEFT JOIN g b ON a.type IS NOT DISTINCT FROM b.type AND b.YEAR = a.YEAR - 1
+"""
+
+TOP_CUSTOMERS_PER_STATE_SQL = f"""{_W},
+ps AS (SELECT DISTINCT CREDIT_CARD_NO, SSN, upper({_q.strip('CUST_STATE')}) AS state FROM card_customers),
+g AS (SELECT p.state, p.SSN, {_M('t.TRANSACTION_VALUE')} AS total_value
+      FROM distinct_transactions t JOIN ps p ON p.CREDIT_CARD_NO = t.CUST_CC_NO GROUP BY ALL)
+SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY total_value DESC, SSN) AS INT) AS rank,
+       SSN, total_value
+FROM g WHERE total_value IS NOT NULL QUALIFY rank <= 3
+"""
+
+CARD_RUNNING_BALANCE_SQL = f"""{_W}
+SELECT TRANSACTION_ID, CUST_CC_NO, TIMEID,
+       row_number() OVER w AS seq,
+       CAST(round(sum(CAST(TRANSACTION_VALUE AS DECIMAL(28,6))) OVER w, 2) AS DOUBLE) AS running_total
+FROM distinct_transactions WHERE TIMEID IS NOT NULL
+WINDOW w AS (PARTITION BY CUST_CC_NO ORDER BY TIMEID, TRANSACTION_ID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+MONTHLY_ACTIVE_CARDS_SQL = f"""{_W}
+SELECT t.YEAR, t.MONTH, count(DISTINCT t.CUST_CC_NO) AS active_cards,
+       (SELECT count(DISTINCT c.SSN) FROM card_customers c WHERE c.CREDIT_CARD_NO IN
+          (SELECT u.CUST_CC_NO FROM distinct_transactions u
+           WHERE u.YEAR IS NOT DISTINCT FROM t.YEAR AND u.MONTH IS NOT DISTINCT FROM t.MONTH)) AS active_customers,
+       count(DISTINCT t.TRANSACTION_ID) AS transaction_count
+FROM distinct_transactions t GROUP BY t.YEAR, t.MONTH
+"""
+
+ZIP_MONTH_ACTIVITY_SQL = f"""{_W},
+z AS (SELECT DISTINCT CREDIT_CARD_NO, CUST_ZIP FROM card_customers)
+SELECT z.CUST_ZIP, t.YEAR, t.MONTH, count(*) AS transaction_count, count(DISTINCT t.CUST_CC_NO) AS active_cards,
+       {_M('t.TRANSACTION_VALUE')} AS total_value
+FROM distinct_transactions t JOIN z ON z.CREDIT_CARD_NO = t.CUST_CC_NO GROUP BY ALL
+"""
+
+BRANCH_CUSTOMER_REACH_SQL = f"""{_W}
+SELECT BRANCH_CODE, count(DISTINCT CUST_CC_NO) AS distinct_cards, count(DISTINCT CUST_SSN) AS distinct_ssns,
+       count(DISTINCT TRANSACTION_ID) AS transaction_count
+FROM distinct_transactions GROUP BY BRANCH_CODE
+"""
+
+BRANCH_ROLLUP_TOTALS_SQL = f"""{_W},
+locs AS (SELECT DISTINCT BRANCH_CODE, BRANCH_STATE, BRANCH_CITY FROM bank_branches),
+j AS (SELECT l.BRANCH_STATE, l.BRANCH_CITY, l.BRANCH_CODE, t.TRANSACTION_VALUE
+      FROM distinct_transactions t JOIN locs l ON l.BRANCH_CODE = t.BRANCH_CODE)
+SELECT BRANCH_STATE, BRANCH_CITY, BRANCH_CODE,
+       CAST(CASE grouping(BRANCH_STATE, BRANCH_CITY, BRANCH_CODE) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INT)
+         AS level,
+       count(*) AS transaction_count, {_M('TRANSACTION_VALUE')} AS total_value
+FROM j GROUP BY ROLLUP (BRANCH_STATE, BRANCH_CITY, BRANCH_CODE)
+"""
+
+DAILY_TOTALS_FILLED_SQL = f"""{_W},
+v AS (SELECT * FROM distinct_transactions
+      WHERE CASE WHEN MONTH BETWEEN 1 AND 12 AND YEAR IS NOT NULL
+                 THEN DAY BETWEEN 1 AND day(last_day(make_date(YEAR, MONTH, 1))) ELSE false END),
+d AS (SELECT make_date(YEAR, MONTH, DAY) AS txn_date, count(*) AS n, {_M('TRANSACTION_VALUE')} AS s FROM v GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(txn_date), max(txn_date), INTERVAL 1 DAY)) AS DATE) AS txn_date FROM d),
+series AS (SELECT cal.txn_date, coalesce(d.n, 0) AS transaction_count, coalesce(d.s, 0.0) AS total_value
+           FROM cal LEFT JOIN d USING (txn_date))
+SELECT txn_date, transaction_count, total_value,
+       avg(total_value) OVER (ORDER BY txn_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM series
+"""
+
+CARD_COHORT_RETENTION_SQL = f"""{_W},
+a AS (SELECT DISTINCT CUST_CC_NO, YEAR * 12 + MONTH - 1 AS idx FROM distinct_transactions
+      WHERE YEAR IS NOT NULL AND MONTH BETWEEN 1 AND 12),
+c AS (SELECT CUST_CC_NO, min(idx) AS cohort FROM a GROUP BY 1),
+sz AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1),
+grid AS (SELECT cohort, cohort_size, unnest(range(0, (SELECT max(idx) FROM a) - cohort + 1)) AS months_since FROM sz),
+act AS (SELECT c.cohort, a.idx - c.cohort AS months_since, count(*) AS active_cards FROM a JOIN c USING (CUST_CC_NO)
+        GROUP BY 1, 2)
+SELECT CAST(g.cohort // 12 AS INT) AS cohort_year, CAST(g.cohort % 12 + 1 AS INT) AS cohort_month,
+       CAST(g.months_since AS INT) AS months_since, g.cohort_size, coalesce(act.active_cards, 0) AS active_cards,
+       coalesce(act.active_cards, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN act USING (cohort, months_since)
+"""
