@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions import cleaning, rules
+from cardwise.functions import sql_fragments as _q
+from cardwise.operators.validation import VALIDATE_CUSTOMER_EDITS_SQL as _VALIDATED
 from cardwise.operators.validation import validate_customer_edits
 from cardwise.schemas import CLEAN_CUSTOMER, EDITABLE_FIELDS
 
@@ -219,3 +221,77 @@ def customer_history_versions(customers: DataFrame, edits: DataFrame) -> DataFra
             .withColumn("is_current", F.col("valid_to").isNull() & F.lead("version").over(order).isNull())
             .select("row_key", "version", "change_id", "valid_from", "valid_to", "is_current",
                     *CLEAN_CUSTOMER.fieldNames()))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_S = _q.strip
+_ACCEPTED = f"""acc AS (
+  SELECT v.*, lower({_S('e.first_name')}) AS first_key, lower({_S('e.last_name')}) AS last_key,
+         {_S('e.zip')} AS zip_key
+  FROM ({_VALIDATED}) v JOIN (SELECT DISTINCT change_id, first_name, last_name, zip FROM customer_edits) e
+    USING (change_id)
+  WHERE v.accepted QUALIFY row_number() OVER (PARTITION BY v.change_id) = 1)"""
+
+
+def _finish(f: str, x: str) -> str:
+    if f in ("FIRST_NAME", "LAST_NAME"):
+        return _q.initcap(x)
+    if f == "MIDDLE_NAME":
+        return f"lower({x})"
+    if f == "CUST_PHONE":
+        return _q.slice_phone(x)
+    return x
+
+
+_FOLD = f"""WITH {_ACCEPTED},
+raw_patch AS (SELECT card_no, first_key, last_key, zip_key,
+""" + ",\n".join(
+    f"  arg_max(new_value, (changed_at, change_id)) FILTER (WHERE field = '{f}') AS _{f}" for f in EDITABLE_FIELDS
+) + """,
+  count(*) AS edit_count FROM acc GROUP BY card_no, first_key, last_key, zip_key),
+patch AS (SELECT card_no, first_key, last_key, zip_key,
+""" + ",\n".join(f"  {_finish(f, '_' + f)} AS {f}" for f in EDITABLE_FIELDS) + """,
+  edit_count FROM raw_patch)"""
+
+FOLD_CUSTOMER_EDITS_SQL = _FOLD + "\nSELECT * FROM patch"
+
+_MATCHED = f""", {_q.CLEAN_CUSTOMERS},
+m AS (SELECT c.*, p.card_no, """ + ", ".join(f"p.{f} AS _p_{f}" for f in EDITABLE_FIELDS) + f"""
+      FROM clean_customers c JOIN patch p ON c.CREDIT_CARD_NO = p.card_no AND c.CUST_ZIP = p.zip_key
+       AND lower({_S('c.FIRST_NAME')}) = p.first_key AND lower({_S('c.LAST_NAME')}) = p.last_key)"""
+
+PREVIEW_CUSTOMER_EDITS_SQL = _FOLD + _MATCHED + "\n" + "\nUNION\n".join(
+    f"SELECT SSN, CREDIT_CARD_NO, '{f}' AS field, {f} AS old_value, _p_{f} AS new_value, "
+    f"{f} IS DISTINCT FROM _p_{f} AS changed FROM m WHERE _p_{f} IS NOT NULL" for f in EDITABLE_FIELDS)
+
+UNMATCHED_CUSTOMER_EDITS_SQL = _FOLD + f""", {_q.CLEAN_CUSTOMERS}
+SELECT card_no, first_key, last_key, zip_key, edit_count FROM patch p
+WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.CREDIT_CARD_NO = p.card_no AND c.CUST_ZIP = p.zip_key
+  AND lower({_S('c.FIRST_NAME')}) = p.first_key AND lower({_S('c.LAST_NAME')}) = p.last_key)
+"""
+
+_APPLY_VALUES = {f: f"coalesce(p.{f}, c.{f})" for f in EDITABLE_FIELDS}
+APPLY_CUSTOMER_EDITS_SQL = _FOLD + f""", {_q.CLEAN_CUSTOMERS}
+SELECT
+  CASE WHEN p.card_no IS NULL THEN c.FIRST_NAME ELSE {_q.initcap(_APPLY_VALUES['FIRST_NAME'])} END AS FIRST_NAME,
+  CASE WHEN p.card_no IS NULL THEN c.MIDDLE_NAME ELSE lower({_APPLY_VALUES['MIDDLE_NAME']}) END AS MIDDLE_NAME,
+  CASE WHEN p.card_no IS NULL THEN c.LAST_NAME ELSE {_q.initcap(_APPLY_VALUES['LAST_NAME'])} END AS LAST_NAME,
+  c.SSN, c.CREDIT_CARD_NO,
+""" + ",\n".join(f"  CASE WHEN p.card_no IS NULL THEN c.{f} ELSE {_APPLY_VALUES[f]} END AS {f}"
+                 for f in EDITABLE_FIELDS[3:]) + f""",
+  CASE WHEN p.card_no IS NULL THEN c.LAST_UPDATED ELSE (SELECT max(changed_at) FROM customer_edits) END AS LAST_UPDATED,
+  CASE WHEN p.card_no IS NULL THEN c.FULL_STREET_ADDRESS
+       ELSE {_APPLY_VALUES['APT_NO']} || ', ' || {_APPLY_VALUES['STREET_NAME']} END AS FULL_STREET_ADDRESS
+FROM clean_customers c LEFT JOIN patch p ON c.CREDIT_CARD_NO = p.card_no AND c.CUST_ZIP = p.zip_key
+  AND lower({_S('c.FIRST_NAME')}) = p.first_key AND lower({_S('c.LAST_NAME')}) = p.last_key
+"""
+
+CUSTOMER_EDIT_ACTIVITY_SQL = f"""
+WITH v AS (SELECT * FROM ({_VALIDATED}) QUALIFY row_number() OVER (PARTITION BY change_id) = 1)
+SELECT field, CAST(date_trunc('month', changed_at) AS DATE) AS month_start,
+       count(*) FILTER (WHERE accepted) AS accepted_count, count(*) FILTER (WHERE NOT accepted) AS rejected_count,
+       count(*) AS total_count
+FROM v GROUP BY ALL
+"""

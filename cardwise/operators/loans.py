@@ -94,3 +94,82 @@ def duplicate_loan_applications(loans: DataFrame) -> DataFrame:
     return (counts.join(versions, "Application_ID")
             .select("Application_ID", "row_count", "distinct_rows",
                     (F.col("distinct_rows") > 1).alias("conflicting")))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+DUPLICATE_LOAN_APPLICATIONS_SQL = """
+WITH n AS (SELECT Application_ID, count(*) AS row_count FROM loan_applications GROUP BY 1 HAVING count(*) >= 2),
+d AS (SELECT Application_ID, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM loan_applications) GROUP BY 1)
+SELECT Application_ID, row_count, distinct_rows, distinct_rows > 1 AS conflicting FROM n JOIN d USING (Application_ID)
+"""
+
+LOAN_SEGMENT_CUBE_SQL = """
+SELECT Gender, Married, Education, Self_Employed, Property_Area,
+       CAST(grouping(Gender, Married, Education, Self_Employed, Property_Area) AS INT) AS rolled_up,
+       count(*) AS application_count, count(*) FILTER (WHERE Application_Status = 'Y') AS approved_count,
+       CAST(100.0 * approved_count / count(*) AS DOUBLE) AS approval_rate
+FROM (SELECT DISTINCT * FROM loan_applications)
+GROUP BY CUBE (Gender, Married, Education, Self_Employed, Property_Area)
+"""
+
+LOAN_RATES_BY_CREDIT_HISTORY_SQL = """
+SELECT Credit_History, Income, count(*) AS application_count,
+       count(*) FILTER (WHERE Application_Status = 'Y') AS approved_count,
+       count(*) FILTER (WHERE Application_Status = 'N') AS rejected_count,
+       count(*) FILTER (WHERE Application_Status IS NULL OR Application_Status NOT IN ('Y', 'N')) AS unknown_count,
+       CASE WHEN approved_count + rejected_count > 0
+            THEN CAST(100.0 * approved_count / (approved_count + rejected_count) AS DOUBLE) END AS approval_rate
+FROM (SELECT DISTINCT * FROM loan_applications) GROUP BY ALL
+"""
+
+_STRING_FIELDS = [f for f in LOAN_FIELDS if f != "Credit_History"]
+_ELEMENTS = """pages AS (
+  SELECT url, fetched_at, status, body,
+         coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END,
+                  false) AS page_ok
+  FROM loan_feed_pages),
+elems AS (
+  SELECT url, fetched_at, CAST(i + 1 AS INT) AS element, json_extract(body, '$[' || i || ']') AS e
+  FROM pages, range(CASE WHEN page_ok THEN CAST(json_array_length(body) AS BIGINT) ELSE 0 END) t(i)),
+typed AS (
+  SELECT *, json_type(e) = 'OBJECT' AND """ + " AND ".join(
+    f"coalesce(json_type(e, '$.{f}'), 'NULL') IN ('VARCHAR', 'NULL')" for f in _STRING_FIELDS) + """
+    AND (coalesce(json_type(e, '$.Credit_History'), 'NULL') = 'NULL'
+         OR (json_type(e, '$.Credit_History') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(e->>'$.Credit_History' AS INT) IS NOT NULL)) AS record_ok
+  FROM elems),
+good AS (
+  SELECT url, fetched_at, element, """ + ", ".join(
+    f"e->>'$.{f}' AS {f}" if f != "Credit_History" else "CAST(e->>'$.Credit_History' AS INT) AS Credit_History"
+    for f in LOAN_FIELDS) + """
+  FROM typed WHERE record_ok)"""
+
+INGEST_LOAN_FEED_SQL = f"WITH {_ELEMENTS}\nSELECT {', '.join(LOAN_FIELDS)} FROM good"
+
+LOAN_FEED_REJECTS_SQL = f"""WITH {_ELEMENTS}
+SELECT url, fetched_at, status, NULL::INT AS element,
+       CASE WHEN status IS NULL OR status <> 200 THEN 'status' ELSE 'parse' END AS reason
+FROM pages WHERE NOT coalesce(page_ok, false)
+UNION ALL
+SELECT t.url, t.fetched_at, 200, t.element, 'record' FROM typed t WHERE NOT t.record_ok
+"""
+
+_NEWEST = """newest AS (
+  SELECT * FROM good WHERE Application_ID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Application_ID ORDER BY fetched_at DESC, element DESC, url DESC) = 1)"""
+
+UPSERT_LOAN_FEED_SQL = f"""WITH {_ELEMENTS}, {_NEWEST}
+SELECT {', '.join(LOAN_FIELDS)} FROM newest
+UNION ALL
+SELECT * FROM (SELECT DISTINCT * FROM loan_applications) s
+WHERE s.Application_ID NOT IN (SELECT Application_ID FROM newest)
+"""
+
+PREVIEW_LOAN_REVISIONS_SQL = f"""WITH {_ELEMENTS}, {_NEWEST},
+s AS (SELECT DISTINCT * FROM loan_applications)
+""" + "\nUNION ALL\n".join(
+    f"SELECT s.Application_ID, '{f}' AS field, CAST(s.{f} AS VARCHAR) AS stored_value, "
+    f"CAST(n.{f} AS VARCHAR) AS feed_value FROM s JOIN newest n USING (Application_ID) "
+    f"WHERE s.{f} IS DISTINCT FROM n.{f}" for f in LOAN_FIELDS[1:])

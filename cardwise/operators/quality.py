@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions import rules
+from cardwise.functions import sql_fragments as _q
 from cardwise.functions.calendar import date_problem
 from cardwise.operators.loading import distinct_transactions
 from cardwise.operators.ordering import exclusive_running_max
@@ -150,3 +151,88 @@ def inactive_customers(customers: DataFrame, transactions: DataFrame) -> DataFra
     used = transactions.select(F.col("CUST_CC_NO").alias("CREDIT_CARD_NO")).distinct()
     return (customers.join(used, "CREDIT_CARD_NO", "left_anti")
             .groupBy("SSN", "CREDIT_CARD_NO").agg(F.max("LAST_UPDATED").alias("last_updated")))
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_W = f"WITH {_q.CLEAN_TRANSACTIONS}, {_q.DISTINCT_TRANSACTIONS}"
+_VALID = ("CASE WHEN MONTH BETWEEN 1 AND 12 AND YEAR IS NOT NULL AND DAY IS NOT NULL "
+          "THEN DAY BETWEEN 1 AND day(last_day(make_date(YEAR, MONTH, 1))) ELSE false END")
+
+ORPHAN_TRANSACTIONS_SQL = f"""{_W},
+f AS (SELECT TRANSACTION_ID,
+        EXISTS (SELECT 1 FROM card_customers c WHERE c.CREDIT_CARD_NO = t.CUST_CC_NO) AS card_known,
+        CUST_SSN IS NOT NULL AND EXISTS (SELECT 1 FROM card_customers c WHERE c.SSN = t.CUST_SSN) AS ssn_known,
+        BRANCH_CODE IS NOT NULL AND EXISTS (SELECT 1 FROM bank_branches b WHERE b.BRANCH_CODE = t.BRANCH_CODE)
+          AS branch_known
+      FROM distinct_transactions t)
+SELECT * FROM f WHERE NOT (card_known AND ssn_known AND branch_known)
+"""
+
+CARD_SSN_CONFLICTS_SQL = f"""{_W},
+cs AS (SELECT CREDIT_CARD_NO, list_sort(list(DISTINCT SSN)) AS card_ssns FROM card_customers GROUP BY 1)
+SELECT t.TRANSACTION_ID, t.CUST_CC_NO AS CREDIT_CARD_NO, t.CUST_SSN, cs.card_ssns
+FROM distinct_transactions t JOIN cs ON cs.CREDIT_CARD_NO = t.CUST_CC_NO
+WHERE t.CUST_SSN IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM card_customers c WHERE c.CREDIT_CARD_NO = t.CUST_CC_NO AND c.SSN = t.CUST_SSN)
+"""
+
+DUPLICATE_CUSTOMER_RECORDS_SQL = """
+SELECT SSN, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM card_customers d WHERE d.SSN = c.SSN)) AS distinct_rows,
+       count(DISTINCT CREDIT_CARD_NO) AS card_count
+FROM card_customers c GROUP BY SSN HAVING count(*) >= 2
+"""
+
+DUPLICATE_TRANSACTION_DELIVERIES_SQL = """
+SELECT TRANSACTION_ID, count(*) AS deliveries,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM card_transactions d WHERE d.TRANSACTION_ID = t.TRANSACTION_ID))
+         AS distinct_versions
+FROM card_transactions t GROUP BY TRANSACTION_ID HAVING count(*) >= 2
+"""
+
+INVALID_TRANSACTION_DATES_SQL = f"""{_W}
+SELECT TRANSACTION_ID, YEAR, MONTH, DAY,
+       CASE WHEN YEAR IS NULL OR MONTH IS NULL OR DAY IS NULL THEN 'missing'
+            WHEN MONTH NOT BETWEEN 1 AND 12 THEN 'month' ELSE 'day' END AS reason
+FROM distinct_transactions WHERE NOT ({_VALID})
+"""
+
+_CQ = [("FIRST_NAME", "regexp_full_match({s}, '\\pL+')"), ("LAST_NAME", "regexp_full_match({s}, '\\pL+')"),
+       ("CUST_ZIP", "regexp_full_match({s}, '[0-9]{{5}}')"), ("CUST_STATE", "regexp_full_match({s}, '[A-Za-z]{{2}}')"),
+       ("CUST_PHONE", "regexp_full_match(regexp_replace({s}, '[^0-9]', '', 'g'), '[0-9]{{10}}')"),
+       ("CUST_EMAIL", "regexp_full_match({s}, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{{2,}}')")]
+CUSTOMER_FIELD_QUALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {rule.format(s=_q.strip(c))}) AS invalid_count FROM card_customers"
+    for c, rule in _CQ)
+
+_BQ = [("BRANCH_PHONE", "'[0-9]{10}'"), ("BRANCH_ZIP", "'[0-9]{5}'"), ("BRANCH_STATE", "'[A-Z]{2}'")]
+BRANCH_FIELD_QUALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, {p})) AS invalid_count FROM bank_branches"
+    for c, p in _BQ)
+
+LATE_TRANSACTIONS_SQL = f"""{_W},
+d AS (SELECT TRANSACTION_ID, make_date(YEAR, MONTH, DAY) AS txn_date FROM distinct_transactions WHERE {_VALID}),
+h AS (SELECT *, max(txn_date) OVER (ORDER BY TRANSACTION_ID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  AS high_date FROM d)
+SELECT TRANSACTION_ID, txn_date, high_date, CAST(high_date - txn_date AS INT) AS days_late
+FROM h WHERE high_date - txn_date > 7
+"""
+
+TRANSACTION_VALUE_OUTLIERS_SQL = f"""{_W},
+v AS (SELECT TRANSACTION_ID, {_q.TYPE_KEY} AS type, TRANSACTION_VALUE FROM distinct_transactions
+      WHERE TRANSACTION_VALUE IS NOT NULL),
+s AS (SELECT type, avg(TRANSACTION_VALUE) AS mu, stddev_samp(TRANSACTION_VALUE) AS sd FROM v GROUP BY type)
+SELECT v.TRANSACTION_ID, v.type, v.TRANSACTION_VALUE, (v.TRANSACTION_VALUE - s.mu) / s.sd AS z
+FROM v JOIN s ON v.type IS NOT DISTINCT FROM s.type
+WHERE s.sd > 0 AND abs(v.TRANSACTION_VALUE - s.mu) > 4 * s.sd
+"""
+
+INACTIVE_CUSTOMERS_SQL = """
+SELECT SSN, CREDIT_CARD_NO, max(LAST_UPDATED) AS last_updated FROM card_customers c
+WHERE NOT EXISTS (SELECT 1 FROM card_transactions t WHERE t.CREDIT_CARD_NO = c.CREDIT_CARD_NO)
+GROUP BY SSN, CREDIT_CARD_NO
+"""
