@@ -390,3 +390,93 @@ def customer_spend_segments(spark, data_dir):
 
 def monthly_spend_forecast(spark, data_dir):
     return models.monthly_spend_forecast(transactions(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------- streams
+# Each stream reads its table as files, processes everything available, and
+# keeps its progress (checkpoint) beside its output tables, so a rerun resumes
+# where the last run stopped.
+
+def _stream_setup(spark, job, data_dir):
+    wh = warehouse_for(spark, job, data_dir)
+    return wh, wh.path("_progress")
+
+
+def incremental_transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardwise.sources.tables import stream_table
+    from cardwise.streaming.transactions import TransactionLog
+    wh, progress = _stream_setup(spark, "incremental_transaction_load", data_dir)
+    log = TransactionLog(wh.path("transactions"))
+    log.start(stream_table(spark, data_dir, "card_transactions"), progress)
+    return log.table(spark)
+
+
+def stream_monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardwise.sources.tables import stream_table
+    from cardwise.streaming import transactions as st
+    wh, progress = _stream_setup(spark, "stream_monthly_type_totals", data_dir)
+    log = st.TransactionLog(wh.path("transactions"), [st.monthly_type_deltas(wh.path("type_deltas"))])
+    log.start(stream_table(spark, data_dir, "card_transactions"), progress)
+    return st.monthly_type_totals(spark, wh.path("type_deltas"))
+
+
+def stream_customer_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardwise.sources.tables import stream_table
+    from cardwise.streaming import transactions as st
+    wh, progress = _stream_setup(spark, "stream_customer_spend_totals", data_dir)
+    cust = raw(spark, data_dir, "card_customers")
+    log = st.TransactionLog(wh.path("transactions"), [st.customer_spend_deltas(wh.path("spend_deltas"), cust)])
+    log.start(stream_table(spark, data_dir, "card_transactions"), progress)
+    return st.customer_spend_totals(spark, wh.path("spend_deltas"), cust)
+
+
+def stream_orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardwise.sources.tables import stream_table
+    from cardwise.streaming import transactions as st
+    wh, progress = _stream_setup(spark, "stream_orphan_alerts", data_dir)
+    alerts = wh.path("orphan_alerts")
+    log = st.TransactionLog(wh.path("transactions"), [st.orphan_alerts(
+        alerts, raw(spark, data_dir, "card_customers"), raw(spark, data_dir, "bank_branches"))])
+    log.start(stream_table(spark, data_dir, "card_transactions"), progress)
+    return st.read_alerts(spark, alerts, "TRANSACTION_ID bigint, card_known boolean, ssn_known boolean, "
+                                         "branch_known boolean")
+
+
+def stream_late_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardwise.sources.tables import stream_table
+    from cardwise.streaming import transactions as st
+    wh, progress = _stream_setup(spark, "stream_late_arrival_alerts", data_dir)
+    alerts = wh.path("late_alerts")
+    log = st.TransactionLog(wh.path("transactions"), [st.late_arrival_alerts(alerts, 7)])
+    log.start(stream_table(spark, data_dir, "card_transactions"), progress)
+    return st.read_alerts(spark, alerts, "TRANSACTION_ID bigint, txn_date date, high_date date, days_late int")
+
+
+def stream_branch_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardwise.sources.tables import stream_table
+    from cardwise.streaming import transactions as st
+    from cardwise.streaming.common import run_to_end
+    wh, progress = _stream_setup(spark, "stream_branch_daily_windows", data_dir)
+    windows = st.branch_daily_windows(stream_table(spark, data_dir, "card_transactions"),
+                                      raw(spark, data_dir, "bank_branches"), "3 days")
+    run_to_end(windows.writeStream.outputMode("update").foreachBatch(st.window_sink(wh.path("windows"))),
+               progress)
+    return st.latest_windows(spark, wh.path("windows"))
+
+
+def stream_customer_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardwise.sources.tables import stream_table
+    from cardwise.streaming.edits import CustomerEditStream
+    wh, progress = _stream_setup(spark, "stream_customer_edits", data_dir)
+    job = CustomerEditStream(wh, customers(spark, data_dir))
+    job.start(stream_table(spark, data_dir, "customer_edits"), progress)
+    return wh.read("customers").select(*schemas.CLEAN_CUSTOMER.fieldNames())
+
+
+def stream_loan_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardwise.sources.tables import stream_table
+    from cardwise.streaming.loans import LoanFeedStream
+    wh, progress = _stream_setup(spark, "stream_loan_feed_ingest", data_dir)
+    job = LoanFeedStream(wh, raw(spark, data_dir, "loan_applications"))
+    job.start(stream_table(spark, data_dir, "loan_feed_pages"), progress)
+    return wh.read("loan_applications").select(*schemas.LOAN_FIELDS)

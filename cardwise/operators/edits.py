@@ -250,12 +250,12 @@ raw_patch AS (SELECT card_no, first_key, last_key, zip_key,
 """ + ",\n".join(
     f"  arg_max(new_value, (changed_at, change_id)) FILTER (WHERE field = '{f}') AS _{f}" for f in EDITABLE_FIELDS
 ) + """,
-  count(*) AS edit_count FROM acc GROUP BY card_no, first_key, last_key, zip_key),
+  count(*) AS edit_count, max(changed_at) AS last_changed_at FROM acc GROUP BY card_no, first_key, last_key, zip_key),
 patch AS (SELECT card_no, first_key, last_key, zip_key,
 """ + ",\n".join(f"  {_finish(f, '_' + f)} AS {f}" for f in EDITABLE_FIELDS) + """,
-  edit_count FROM raw_patch)"""
+  edit_count, last_changed_at FROM raw_patch)"""
 
-FOLD_CUSTOMER_EDITS_SQL = _FOLD + "\nSELECT * FROM patch"
+FOLD_CUSTOMER_EDITS_SQL = _FOLD + "\nSELECT * EXCLUDE (last_changed_at) FROM patch"
 
 _MATCHED = f""", {_q.CLEAN_CUSTOMERS},
 m AS (SELECT c.*, p.card_no, """ + ", ".join(f"p.{f} AS _p_{f}" for f in EDITABLE_FIELDS) + f"""
@@ -273,7 +273,11 @@ WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.CREDIT_CARD_NO = p.car
 """
 
 _APPLY_VALUES = {f: f"coalesce(p.{f}, c.{f})" for f in EDITABLE_FIELDS}
-APPLY_CUSTOMER_EDITS_SQL = _FOLD + f""", {_q.CLEAN_CUSTOMERS}
+
+
+def apply_edits_sql(stamp: str) -> str:
+    """Reference SQL of applying all edits, stamping matched rows with ``stamp``."""
+    return _FOLD + f""", {_q.CLEAN_CUSTOMERS}
 SELECT
   CASE WHEN p.card_no IS NULL THEN c.FIRST_NAME ELSE {_q.initcap(_APPLY_VALUES['FIRST_NAME'])} END AS FIRST_NAME,
   CASE WHEN p.card_no IS NULL THEN c.MIDDLE_NAME ELSE lower({_APPLY_VALUES['MIDDLE_NAME']}) END AS MIDDLE_NAME,
@@ -281,13 +285,16 @@ SELECT
   c.SSN, c.CREDIT_CARD_NO,
 """ + ",\n".join(f"  CASE WHEN p.card_no IS NULL THEN c.{f} ELSE {_APPLY_VALUES[f]} END AS {f}"
                  for f in EDITABLE_FIELDS[3:]) + f""",
-  CASE WHEN p.card_no IS NULL THEN c.LAST_UPDATED ELSE (SELECT max(changed_at) FROM customer_edits) END AS LAST_UPDATED,
+  CASE WHEN p.card_no IS NULL THEN c.LAST_UPDATED ELSE {stamp} END AS LAST_UPDATED,
   CASE WHEN p.card_no IS NULL THEN c.FULL_STREET_ADDRESS
        ELSE {_APPLY_VALUES['APT_NO']} || ', ' || {_APPLY_VALUES['STREET_NAME']} END AS FULL_STREET_ADDRESS
 FROM clean_customers c LEFT JOIN patch p ON c.CREDIT_CARD_NO = p.card_no AND c.CUST_ZIP = p.zip_key
   AND lower({_S('c.FIRST_NAME')}) = p.first_key AND lower({_S('c.LAST_NAME')}) = p.last_key
 """
 
+
+APPLY_CUSTOMER_EDITS_SQL = apply_edits_sql("(SELECT max(changed_at) FROM customer_edits)")
+
 CUSTOMER_EDIT_ACTIVITY_SQL = f"""
 WITH v AS (SELECT * FROM ({_VALIDATED}) QUALIFY row_number() OVER (PARTITION BY change_id) = 1)
 SELECT field, CAST(date_trunc('month', changed_at) AS DATE) AS month_start,

@@ -11,6 +11,7 @@ import pkgutil
 import duckdb
 
 import cardwise.operators as ops_pkg
+import cardwise.streaming as streams_pkg
 
 TABLES = ["bank_branches", "card_customers", "card_transactions", "loan_applications", "loan_feed_pages",
           "customer_edits", "identity_requests", "period_requests", "range_requests"]
@@ -23,8 +24,10 @@ def data_root() -> str:
 def reference_sql() -> dict[str, str]:
     """Every ``<NAME>_SQL`` constant of the operator modules, keyed by query name."""
     out = {}
-    for mod in pkgutil.iter_modules(ops_pkg.__path__):
-        m = importlib.import_module(f"cardwise.operators.{mod.name}")
+    mods = [f"cardwise.operators.{m.name}" for m in pkgutil.iter_modules(ops_pkg.__path__)]
+    mods += [f"cardwise.streaming.{m.name}" for m in pkgutil.iter_modules(streams_pkg.__path__)]
+    for name in mods:
+        m = importlib.import_module(name)
         for attr, value in vars(m).items():
             if attr.endswith("_SQL") and isinstance(value, str):
                 out[attr[:-4].lower()] = value
