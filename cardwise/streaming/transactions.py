@@ -15,18 +15,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwise.functions import sql_fragments as _q
 from cardwise.functions.calendar import date_problem
 from cardwise.functions.money import as_money, cents, exact_sum
 from cardwise.operators.loading import clean_transactions
-from cardwise.operators.quality import late_from_dated
-from cardwise.operators.spend import card_holders, type_key
+from cardwise.operators.quality import LATE_TRANSACTIONS_SQL, ORPHAN_TRANSACTIONS_SQL, late_from_dated
+from cardwise.operators.spend import (CUSTOMER_SPEND_SUMMARY_SQL, MONTHLY_SPEND_BY_TYPE_SQL, card_holders,
+                                      type_key)
 from cardwise.schemas import CLEAN_TRANSACTION
 from cardwise.streaming.common import EPOCH, partition_filter, read_epochs, write_epoch
 
 Listener = Callable[[DataFrame, int, "TransactionLog"], None]
-from cardwise.functions import sql_fragments as _q
-from cardwise.operators.quality import LATE_TRANSACTIONS_SQL, ORPHAN_TRANSACTIONS_SQL
-from cardwise.operators.spend import CUSTOMER_SPEND_SUMMARY_SQL, MONTHLY_SPEND_BY_TYPE_SQL
 
 
 
