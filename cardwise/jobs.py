@@ -449,7 +449,7 @@ def stream_late_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = wh.path("late_alerts")
     log = st.TransactionLog(wh.path("transactions"), [st.late_arrival_alerts(alerts, 7)])
     log.start(stream_table(spark, data_dir, "card_transactions"), progress)
-    return st.read_alerts(spark, alerts, "TRANSACTION_ID bigint, txn_date date, high_date date, days_late int")
+    return st.read_latest_alerts(spark, alerts, "TRANSACTION_ID bigint, txn_date date, high_date date, days_late int")
 
 
 def stream_branch_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,9 @@ def late_arrival_alerts(path: str, lateness_days: int = 7) -> Listener:
     """Per epoch: alerts for transactions that became late with this epoch.
 
     Lateness only grows as rows with smaller ids arrive (the running maximum
-    can only rise), so an alert is final once raised. Only rows with an id at
+    can only rise), so a transaction once late stays late; an epoch re-issues
+    its alert only when its ``high_date`` rose, and :func:`read_latest_alerts`
+    keeps the newest version, one row per transaction. Only rows with an id at
     or above the smallest new id can change; the rest are summarised by the
     greatest date below that id.
     """
@@ -155,18 +157,36 @@ def late_arrival_alerts(path: str, lateness_days: int = 7) -> Listener:
         late = late_from_dated(suffix, lateness_days).where(F.col("TRANSACTION_ID") >= lowest)
         earlier = read_epochs(spark, path, before=epoch_id)
         if earlier is not None:
-            late = late.join(earlier.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_anti")
+            known = latest_per_key(earlier, "TRANSACTION_ID").select(
+                "TRANSACTION_ID", F.col("high_date").alias("_known_high"))
+            late = (late.join(known, "TRANSACTION_ID", "left")
+                    .where(~F.col("high_date").eqNullSafe(F.col("_known_high"))).drop("_known_high"))
         write_epoch(late, path, epoch_id)
     return listen
 
 
+def latest_per_key(df: DataFrame, key: str) -> DataFrame:
+    """The row of the newest epoch for every key."""
+    w = Window.partitionBy(key).orderBy(F.col(EPOCH).desc())
+    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+
+
 def read_alerts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All alerts of all epochs."""
     d = read_epochs(spark, path)
     if d is None:
         return spark.createDataFrame([], schema)
     return d.drop(EPOCH)
 
 
+def read_latest_alerts(spark: SparkSession, path: str, schema: str, key: str = "TRANSACTION_ID") -> DataFrame:
+    """One alert per key, its newest version."""
+    d = read_epochs(spark, path)
+    if d is None:
+        return spark.createDataFrame([], schema)
+    return latest_per_key(d, key).drop(EPOCH)
+
+
 # ---------------------------------------------------------------------------------- event-time windows
 
 def branch_daily_windows(stream: DataFrame, branches: DataFrame, lateness: str = "3 days") -> DataFrame:
