@@ -31,6 +31,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(out)
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node is either a centre or a leaf with exactly one
+    centre, checked in one aggregation over the leaf-to-centre edges."""
+    directed = edges.where(F.col("u") > F.col("v"))
+    roles = (directed.select(F.col("u").alias("n"), F.col("v").alias("c"))
+             .unionByName(directed.select(F.col("v").alias("n"), F.lit(None).cast("string").alias("c"))))
+    bad = (roles.groupBy("n")
+           .agg(F.countDistinct("c").alias("centres"), F.count_if(F.col("c").isNull()).alias("as_centre"))
+           .where((F.col("centres") > 1) | ((F.col("centres") >= 1) & (F.col("as_centre") > 0))))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of an undirected graph given as ``u, v`` string
     pairs, by alternating large-star and small-star rounds (Kiveris et al.,
@@ -41,15 +53,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     lost executor costs one round at most. The loop ends when every edge joins
     a node to its component's centre: a star forest.
     """
-    e = cut_lineage(_symmetric(edges.select("u", "v")))
+    e = _symmetric(edges.select("u", "v"))
     for _ in range(max_rounds):
         e = cut_lineage(_small_star(_large_star(e)))
-        directed = e.where(F.col("u") > F.col("v"))   # leaf -> centre
-        leaves = directed.select(F.col("u").alias("n")).distinct()
-        centres = directed.select(F.col("v").alias("n")).distinct()
-        not_star = (directed.groupBy("u").agg(F.countDistinct("v").alias("k")).where("k > 1").limit(1).count()
-                    + leaves.join(centres, "n").limit(1).count())
-        if not_star == 0:
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError("connected components did not converge")
