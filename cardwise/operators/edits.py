@@ -199,10 +199,7 @@ def customer_history_versions(customers: DataFrame, edits: DataFrame) -> DataFra
                           *[F.last("_e_" + f, ignorenulls=True).over(w).alias("_e_" + f)
                             for f in EDITABLE_FIELDS])
     changed = running.join(base, "row_key")
-    cols = {}
-    for f in EDITABLE_FIELDS:
-        cols[f] = F.coalesce(_finish_value(f, F.col("_e_" + f)) if f != "CUST_PHONE"
-                             else cleaning.slice_phone(F.col("_e_" + f)), F.col(f))
+    cols = {f: F.coalesce(_finish_value(f, F.col("_e_" + f)), F.col(f)) for f in EDITABLE_FIELDS}
     cols["FIRST_NAME"] = cleaning.title_case(cols["FIRST_NAME"])
     cols["LAST_NAME"] = cleaning.title_case(cols["LAST_NAME"])
     cols["MIDDLE_NAME"] = F.lower(cols["MIDDLE_NAME"])
@@ -218,7 +215,7 @@ def customer_history_versions(customers: DataFrame, edits: DataFrame) -> DataFra
     order = Window.partitionBy("row_key").orderBy(F.col("change_id").isNotNull(), "valid_from", "change_id")
     return (allv.withColumn("version", (F.row_number().over(order) - 1).cast("int"))
             .withColumn("valid_to", F.lead("valid_from").over(order))
-            .withColumn("is_current", F.col("valid_to").isNull() & F.lead("version").over(order).isNull())
+            .withColumn("is_current", F.lead("version").over(order).isNull())
             .select("row_key", "version", "change_id", "valid_from", "valid_to", "is_current",
                     *CLEAN_CUSTOMER.fieldNames()))
 

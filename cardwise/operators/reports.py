@@ -7,7 +7,7 @@ numbered afterwards over the k surviving rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions import sql_fragments as _q
@@ -102,11 +102,13 @@ def segment_rate(loans: DataFrame, segment, outcome: str) -> DataFrame:
                                F.lit(0.0)).alias("rate")))
 
 
-def self_employed(col_prefix: str = "") -> "F.Column":
+def self_employed() -> Column:
+    """Applicants whose ``Self_Employed`` is exactly ``Yes`` (case-sensitive)."""
     return F.col("Self_Employed") == "Yes"
 
 
-def married_male() -> "F.Column":
+def married_male() -> Column:
+    """Applicants exactly ``Married = 'Yes'`` and ``Gender = 'Male'``."""
     return (F.col("Married") == "Yes") & (F.col("Gender") == "Male")
 
 

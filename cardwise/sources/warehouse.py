@@ -52,7 +52,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        self._register(name)
+        self._register(name, bool(partition_by))
         return self.read(name).select(*df.columns)
 
     def append(self, df: DataFrame, name: str, partition_by=None) -> None:
@@ -61,13 +61,17 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        self._register(name)
+        self._register(name, bool(partition_by))
 
-    def _register(self, name: str) -> None:
+    def _register(self, name: str, partitioned: bool = False) -> None:
+        """Expose the table in the catalog database when that database exists;
+        partitions written since the last registration are recovered."""
         if self.spark.catalog.databaseExists(self.database):
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{self.database}`.`{name}` "
-                           f"USING parquet LOCATION '{self.path(name)}'")
-            self.spark.sql(f"REFRESH TABLE `{self.database}`.`{name}`")
+            table = f"`{self.database}`.`{name}`"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(name)}'")
+            if partitioned:
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            self.spark.sql(f"REFRESH TABLE {table}")
 
 
 def write_overwrite(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:

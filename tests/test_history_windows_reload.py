@@ -68,5 +68,6 @@ def test_reload_twice_equals_once(spark, data_root, scratch):
     assert {t: sorted(map(str, wh.read(t).collect())) for t in first} == snap
     raw = spark.read.parquet(f"{d}/card_transactions.parquet").count()
     assert first["transactions"] == raw
+    assert spark.table("cardwise_reload_test.transactions").count() == raw
     good, _ = jobs.loans.ingest_loan_feed(spark.read.parquet(f"{d}/loan_feed_pages.parquet"))
     assert first["loan_applications"] == good.count()
