@@ -128,27 +128,46 @@ def orphan_alerts(path: str, customers: DataFrame, branches: DataFrame) -> Liste
     return listen
 
 
+_BLOCK_BITS = 20
+
+
 def late_arrival_alerts(path: str, lateness_days: int = 7) -> Listener:
     """Per epoch: alerts for transactions that became late with this epoch.
 
     Lateness only grows as rows with smaller ids arrive (the running maximum
     can only rise), so a transaction once late stays late; an epoch re-issues
     its alert only when its ``high_date`` rose, and :func:`read_latest_alerts`
-    keeps the newest version, one row per transaction. Only rows with an id at
-    or above the smallest new id can change; the rest are summarised by the
-    greatest date below that id.
+    keeps the newest version, one row per transaction.
+
+    Only rows with an id at or above the smallest new id can change. The rows
+    below it are summarised by their greatest date: whole blocks of 2^20 ids
+    come from a small summary table kept per epoch, and only the block holding
+    the smallest new id is scanned, with a filter on the id that Parquet
+    statistics can skip row groups with.
     """
+    summary_path = path.rstrip("/") + "_blocks"
+
     def listen(new: DataFrame, epoch_id: int, log: TransactionLog) -> None:
         spark = new.sparkSession
         valid = date_problem("YEAR", "MONTH", "DAY").isNull()
-        lowest = new.where(valid).agg(F.min("TRANSACTION_ID")).first()[0]
+        dated = new.where(valid).select("TRANSACTION_ID", F.make_date("YEAR", "MONTH", "DAY").alias("txn_date"))
+        block = F.shiftright("TRANSACTION_ID", _BLOCK_BITS)
+        write_epoch(dated.groupBy(block.alias("block")).agg(F.max("txn_date").alias("max_date")),
+                    summary_path, epoch_id)
+        lowest = dated.agg(F.min("TRANSACTION_ID")).first()[0]
         if lowest is None:
             write_epoch(spark.createDataFrame([], "TRANSACTION_ID bigint, txn_date date, high_date date, days_late int"),
                         path, epoch_id)
             return
+        low_block = lowest >> _BLOCK_BITS
         stored = log.stored(spark, upto=epoch_id).where(valid).select(
             "TRANSACTION_ID", F.make_date("YEAR", "MONTH", "DAY").alias("txn_date"))
-        below = stored.where(F.col("TRANSACTION_ID") < lowest).agg(F.max("txn_date")).first()[0]
+        blocks_below = (read_epochs(spark, summary_path, upto=epoch_id)
+                        .where(F.col("block") < low_block).agg(F.max("max_date")).first()[0])
+        in_block = (stored.where((F.col("TRANSACTION_ID") >= (low_block << _BLOCK_BITS))
+                                 & (F.col("TRANSACTION_ID") < lowest))
+                    .agg(F.max("txn_date")).first()[0])
+        below = max([d for d in (blocks_below, in_block) if d is not None], default=None)
         suffix = stored.where(F.col("TRANSACTION_ID") >= lowest)
         if below is not None:
             # A sentinel row carries the greatest earlier date into the suffix.
