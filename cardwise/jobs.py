@@ -470,7 +470,7 @@ def stream_customer_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, progress = _stream_setup(spark, "stream_customer_edits", data_dir)
     job = CustomerEditStream(wh, customers(spark, data_dir))
     job.start(stream_table(spark, data_dir, "customer_edits"), progress)
-    return wh.read("customers").select(*schemas.CLEAN_CUSTOMER.fieldNames())
+    return job.customers(spark).select(*schemas.CLEAN_CUSTOMER.fieldNames())
 
 
 def stream_loan_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,4 +479,4 @@ def stream_loan_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, progress = _stream_setup(spark, "stream_loan_feed_ingest", data_dir)
     job = LoanFeedStream(wh, raw(spark, data_dir, "loan_applications"))
     job.start(stream_table(spark, data_dir, "loan_feed_pages"), progress)
-    return wh.read("loan_applications").select(*schemas.LOAN_FIELDS)
+    return job.loans(spark)

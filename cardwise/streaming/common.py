@@ -60,3 +60,27 @@ def run_to_end(writer, checkpoint: str, trigger_once: bool = True):
     if trigger_once:
         query.awaitTermination()
     return query
+
+
+BUCKET = "_bucket"
+
+
+def bucket_of(col, buckets: int) -> Column:
+    """Stable hash bucket of a key column, 0 to ``buckets - 1``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def rewrite_buckets(df: DataFrame, path: str, touched: list[int] | None) -> None:
+    """Replace the ``_bucket`` partitions of the table at ``path`` that ``df``
+    covers. With ``touched`` given, only those buckets are kept from ``df``,
+    so one micro-batch rewrites the part of the table it changed, not all."""
+    if touched is not None:
+        df = df.where(F.col(BUCKET).isin(touched))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """The distinct buckets of ``df``; bounded by the bucket count."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())

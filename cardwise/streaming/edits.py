@@ -5,7 +5,8 @@ stores its new accepted edits, and folds them into patch deltas. The current
 patch of a customer merges all deltas field by field, keeping the value with
 the greatest (changed_at, change_id), so the result does not depend on arrival
 order or batching. Patches always apply to the customers as they stood before
-the stream, and the stored customer table is rewritten after every batch.
+the stream. The stored customer table is bucketed by a hash of the card, and a
+batch rewrites only the buckets whose patches it changed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from cardwise.operators.edits import PATCH_KEY, accepted_edits, apply_patches, f
 from cardwise.operators.validation import validate_customer_edits
 from cardwise.schemas import EDITABLE_FIELDS
 from cardwise.sources.warehouse import Warehouse
-from cardwise.streaming.common import EPOCH, read_epochs, run_to_end, write_epoch
+from cardwise.streaming.common import (BUCKET, EPOCH, bucket_of, path_exists, read_epochs, rewrite_buckets,
+                                       run_to_end, touched_buckets, write_epoch)
 from cardwise.operators.edits import apply_edits_sql
 
 
@@ -25,9 +27,10 @@ from cardwise.operators.edits import apply_edits_sql
 class CustomerEditStream:
     """Applies an edit stream to a base customer table stored in ``warehouse``."""
 
-    def __init__(self, warehouse: Warehouse, base_customers: DataFrame):
+    def __init__(self, warehouse: Warehouse, base_customers: DataFrame, buckets: int = 64):
         self.wh = warehouse
-        self.base = base_customers
+        self.base = base_customers.withColumn(BUCKET, bucket_of("CREDIT_CARD_NO", buckets))
+        self.buckets = buckets
 
     def _prior(self, spark, name, epoch_id):
         return read_epochs(spark, self.wh.path(name), before=epoch_id)
@@ -49,18 +52,32 @@ class CustomerEditStream:
                                "first_key", "last_key", "zip_key"),
                     self.wh.path("accepted_edits"), epoch_id)
         delta = fold_edits(read_epochs(spark, self.wh.path("accepted_edits")).where(F.col(EPOCH) == epoch_id),
-                           with_versions=True)
-        write_epoch(delta, self.wh.path("patch_deltas"), epoch_id)
-        self.wh.overwrite(apply_patches(self.base, current_patches(spark, self.wh.path("patch_deltas"))),
-                          "customers")
+                           with_versions=True).withColumn(BUCKET, bucket_of("card_no", self.buckets))
+        write_epoch(delta, self.wh.path("patch_deltas"), epoch_id, partition_by=[BUCKET])
+        first = not path_exists(spark, self.wh.path("customers"))
+        touched = None if first else touched_buckets(
+            read_epochs(spark, self.wh.path("patch_deltas")).where(F.col(EPOCH) == epoch_id))
+        if touched == []:
+            return
+        base = self.base if touched is None else self.base.where(F.col(BUCKET).isin(touched))
+        patches = current_patches(spark, self.wh.path("patch_deltas"), touched)
+        patched = apply_patches(base.drop(BUCKET), patches).withColumn(BUCKET, bucket_of("CREDIT_CARD_NO", self.buckets))
+        rewrite_buckets(patched, self.wh.path("customers"), touched)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger_once: bool = True):
         return run_to_end(stream.writeStream.foreachBatch(self.process), checkpoint, trigger_once)
 
+    def customers(self, spark: SparkSession) -> DataFrame:
+        """The current customer table."""
+        return spark.read.parquet(self.wh.path("customers")).drop(BUCKET)
 
-def current_patches(spark: SparkSession, path: str) -> DataFrame:
-    """Merge patch deltas: for each field the value with the greatest version."""
+
+def current_patches(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """Merge patch deltas: for each field the value with the greatest version.
+    With ``buckets``, only the patches of those card buckets are read."""
     d = read_epochs(spark, path)
+    if buckets is not None:
+        d = d.where(F.col(BUCKET).isin(buckets))
     aggs = [F.max_by(F.col(f), F.col(f + "__at")).alias(f) for f in EDITABLE_FIELDS]
     aggs += [F.sum("edit_count").alias("edit_count"), F.max("last_changed_at").alias("last_changed_at")]
     return d.groupBy(*PATCH_KEY).agg(*aggs)

@@ -4,8 +4,9 @@ Each micro-batch parses its pages, quarantines failed fetches and bad records
 (each once, keyed by url, fetch time and element), and stores the newest record
 per application id among its good records. The current winner of an id is the
 greatest (fetched_at, element, url) over all epochs, so arrival order and
-batching never change the result. The loan table, the winners plus the stored
-applications the feed never mentions, is rewritten after every batch.
+batching never change the result. The loan table (the winners plus the stored
+applications the feed never mentions) is bucketed by a hash of the application
+id, and a batch rewrites only the buckets of the ids it brought.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from cardwise.operators.loans import newest_feed_records
 from cardwise.schemas import LOAN_FIELDS
 from cardwise.sources.feed import parse_feed
 from cardwise.sources.warehouse import Warehouse
-from cardwise.streaming.common import read_epochs, run_to_end, write_epoch
+from cardwise.streaming.common import (BUCKET, EPOCH, bucket_of, path_exists, read_epochs, rewrite_buckets,
+                                       run_to_end, touched_buckets, write_epoch)
 
 _REJECT_KEY = ["url", "fetched_at", "element"]
 from cardwise.operators.loans import UPSERT_LOAN_FEED_SQL
@@ -25,9 +27,10 @@ from cardwise.operators.loans import UPSERT_LOAN_FEED_SQL
 
 
 class LoanFeedStream:
-    def __init__(self, warehouse: Warehouse, stored_loans: DataFrame):
+    def __init__(self, warehouse: Warehouse, stored_loans: DataFrame, buckets: int = 64):
         self.wh = warehouse
         self.stored = stored_loans
+        self.buckets = buckets
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -41,19 +44,37 @@ class LoanFeedStream:
         order = F.struct("fetched_at", "element", "url")
         newest = (records.where(F.col("Application_ID").isNotNull()).groupBy("Application_ID")
                   .agg(F.max_by(F.struct(*records.columns), order).alias("_r")).select("_r.*"))
-        write_epoch(newest, self.wh.path("feed_winners"), epoch_id)
-        self.wh.overwrite(merged_loans(spark, self.wh.path("feed_winners"), self.stored), "loan_applications")
+        newest = newest.withColumn(BUCKET, bucket_of("Application_ID", self.buckets))
+        write_epoch(newest, self.wh.path("feed_winners"), epoch_id, partition_by=[BUCKET])
+        first = not path_exists(spark, self.wh.path("loan_applications"))
+        touched = None if first else touched_buckets(
+            read_epochs(spark, self.wh.path("feed_winners")).where(F.col(EPOCH) == epoch_id))
+        if touched == []:
+            return
+        merged = merged_loans(spark, self.wh.path("feed_winners"), self.stored, self.buckets, touched)
+        rewrite_buckets(merged, self.wh.path("loan_applications"), touched)
+
+    def loans(self, spark: SparkSession) -> DataFrame:
+        """The current merged loan table."""
+        return spark.read.parquet(self.wh.path("loan_applications")).select(*LOAN_FIELDS)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger_once: bool = True):
         return run_to_end(stream.writeStream.foreachBatch(self.process), checkpoint, trigger_once)
 
 
-def merged_loans(spark: SparkSession, winners_path: str, stored: DataFrame) -> DataFrame:
-    """Newest feed record per id plus distinct stored rows of ids not in the feed."""
+def merged_loans(spark: SparkSession, winners_path: str, stored: DataFrame, buckets: int,
+                 touched: list[int] | None = None) -> DataFrame:
+    """Newest feed record per id plus distinct stored rows of ids not in the
+    feed, with their bucket; with ``touched``, only those buckets."""
     w = read_epochs(spark, winners_path)
+    s = stored.withColumn(BUCKET, bucket_of("Application_ID", buckets))
+    if touched is not None:
+        w = w.where(F.col(BUCKET).isin(touched))
+        s = s.where(F.col(BUCKET).isin(touched))
     newest = newest_feed_records(w)
-    kept = stored.distinct().join(newest.select("Application_ID"), "Application_ID", "left_anti")
-    return newest.select(*LOAN_FIELDS).unionByName(kept.select(*LOAN_FIELDS))
+    kept = s.drop(BUCKET).distinct().join(newest.select("Application_ID"), "Application_ID", "left_anti")
+    out = newest.select(*LOAN_FIELDS).unionByName(kept.select(*LOAN_FIELDS))
+    return out.withColumn(BUCKET, bucket_of("Application_ID", buckets))
 
 
 # Reference SQL (DuckDB): the final table equals merging all pages at once.

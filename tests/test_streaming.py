@@ -80,7 +80,7 @@ def test_edit_stream_matches_batch(spark, data_root, scratch, src):
     _run_in_two_rounds(spark, src, "customer_edits", groups, lambda s: job.start(s, wh.path("_progress")))
     patches = edits.fold_edits(edits.accepted_edits(e), with_versions=True)
     expected = edits.apply_patches(base, patches)
-    assert _rows(wh.read("customers").select(*schemas.CLEAN_CUSTOMER.fieldNames())) == _rows(expected)
+    assert _rows(job.customers(spark).select(*schemas.CLEAN_CUSTOMER.fieldNames())) == _rows(expected)
     rejected = wh.read("rejected_edits")
     assert rejected.groupBy("change_id").count().where("count > 1").count() == 0
 
@@ -93,7 +93,7 @@ def test_loan_stream_matches_upsert(spark, data_root, scratch, src):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="loans-", dir=scratch))
     job = LoanFeedStream(wh, stored)
     _run_in_two_rounds(spark, src, "loan_feed_pages", groups, lambda s: job.start(s, wh.path("_progress")))
-    assert _rows(wh.read("loan_applications").select(*schemas.LOAN_FIELDS)) == \
+    assert _rows(job.loans(spark)) == \
         _rows(loans.upsert_loan_feed(stored, pages))
     _, rejects = loans.ingest_loan_feed(pages)
     assert _rows(wh.read("loan_feed_rejects").drop("_epoch")) == _rows(rejects)
