@@ -480,3 +480,17 @@ def stream_loan_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LoanFeedStream(wh, raw(spark, data_dir, "loan_applications"))
     job.start(stream_table(spark, data_dir, "loan_feed_pages"), progress)
     return job.loans(spark)
+
+
+# ---------------------------------------------------------------------------------- operations views
+
+def loan_feed_fetch_summary(spark, data_dir):
+    return loans.loan_feed_fetch_summary(raw(spark, data_dir, "loan_feed_pages"))
+
+
+def customer_contact_issues(spark, data_dir):
+    return quality.customer_contact_issues(raw(spark, data_dir, "card_customers"))
+
+
+def transaction_type_spellings(spark, data_dir):
+    return quality.transaction_type_spellings(transactions(spark, data_dir))

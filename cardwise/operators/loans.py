@@ -173,3 +173,33 @@ s AS (SELECT DISTINCT * FROM loan_applications)
     f"SELECT s.Application_ID, '{f}' AS field, CAST(s.{f} AS VARCHAR) AS stored_value, "
     f"CAST(n.{f} AS VARCHAR) AS feed_value FROM s JOIN newest n USING (Application_ID) "
     f"WHERE s.{f} IS DISTINCT FROM n.{f}" for f in LOAN_FIELDS[1:])
+
+
+def loan_feed_fetch_summary(pages: DataFrame) -> DataFrame:
+    """Per feed url: fetch attempts, failed attempts, the status and time of
+    the latest attempt, and the records and rejects its good pages gave."""
+    records, rejects = parse_feed(pages)
+    per_url = (pages.groupBy("url")
+               .agg(F.count("*").alias("attempts"),
+                    F.count_if(F.col("status").isNull() | (F.col("status") != 200)).alias("failed_attempts"),
+                    F.max("fetched_at").alias("last_fetched_at"),
+                    F.max_by("status", "fetched_at").alias("last_status")))
+    good = records.groupBy("url").agg(F.count("*").alias("good_records"))
+    bad = (rejects.where(F.col("reason") == "record").groupBy("url")
+           .agg(F.count("*").alias("bad_records")))
+    return (per_url.join(good, "url", "left").join(bad, "url", "left")
+            .select("url", "attempts", "failed_attempts", "last_status", "last_fetched_at",
+                    F.coalesce("good_records", F.lit(0)).alias("good_records"),
+                    F.coalesce("bad_records", F.lit(0)).alias("bad_records")))
+
+
+LOAN_FEED_FETCH_SUMMARY_SQL = f"""WITH {_ELEMENTS},
+per_url AS (SELECT url, count(*) AS attempts,
+                   count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failed_attempts,
+                   max(fetched_at) AS last_fetched_at, arg_max(status, fetched_at) AS last_status
+            FROM loan_feed_pages GROUP BY url)
+SELECT p.url, p.attempts, p.failed_attempts, p.last_status, p.last_fetched_at,
+       (SELECT count(*) FROM good g WHERE g.url = p.url) AS good_records,
+       (SELECT count(*) FROM typed t WHERE t.url = p.url AND NOT t.record_ok) AS bad_records
+FROM per_url p
+"""

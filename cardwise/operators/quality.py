@@ -236,3 +236,43 @@ SELECT SSN, CREDIT_CARD_NO, max(LAST_UPDATED) AS last_updated FROM card_customer
 WHERE NOT EXISTS (SELECT 1 FROM card_transactions t WHERE t.CREDIT_CARD_NO = c.CREDIT_CARD_NO)
 GROUP BY SSN, CREDIT_CARD_NO
 """
+
+
+def customer_contact_issues(customers: DataFrame) -> DataFrame:
+    """Customer rows that cannot be reached reliably, with the contact fields
+    that are missing or malformed (same rules as the field-quality counts):
+    the outreach list behind those counts."""
+    def s(c):
+        return rules.strip(c)
+    digits = F.regexp_replace(s("CUST_PHONE"), r"[^0-9]", "")
+    issues = F.array_compact(F.array(
+        F.when(~rules.matches(digits, rules.DIGITS10), F.lit("CUST_PHONE")),
+        F.when(~rules.matches(s("CUST_EMAIL"), rules.EMAIL), F.lit("CUST_EMAIL")),
+        F.when(~rules.matches(s("CUST_ZIP"), rules.ZIP5), F.lit("CUST_ZIP")),
+        F.when(~rules.matches(s("CUST_STATE"), rules.STATE2), F.lit("CUST_STATE"))))
+    return (customers.select("SSN", "CREDIT_CARD_NO", issues.alias("issues"))
+            .where(F.size("issues") > 0).distinct())
+
+
+def transaction_type_spellings(transactions: DataFrame) -> DataFrame:
+    """Every raw spelling of each unified transaction type with its row count,
+    to show how far the source drifts from its canonical values."""
+    return (transactions.groupBy(type_key().alias("type"), "TRANSACTION_TYPE")
+            .agg(F.count("*").alias("row_count")))
+
+
+CUSTOMER_CONTACT_ISSUES_SQL = f"""
+SELECT DISTINCT SSN, CREDIT_CARD_NO, issues FROM (
+  SELECT SSN, CREDIT_CARD_NO, list_filter([
+    CASE WHEN NOT coalesce(regexp_full_match(regexp_replace({_q.strip('CUST_PHONE')}, '[^0-9]', '', 'g'), '[0-9]{{10}}'), false) THEN 'CUST_PHONE' END,
+    CASE WHEN NOT coalesce(regexp_full_match({_q.strip('CUST_EMAIL')}, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{{2,}}'), false) THEN 'CUST_EMAIL' END,
+    CASE WHEN NOT coalesce(regexp_full_match({_q.strip('CUST_ZIP')}, '[0-9]{{5}}'), false) THEN 'CUST_ZIP' END,
+    CASE WHEN NOT coalesce(regexp_full_match({_q.strip('CUST_STATE')}, '[A-Za-z]{{2}}'), false) THEN 'CUST_STATE' END],
+    lambda x: x IS NOT NULL) AS issues
+  FROM card_customers)
+WHERE len(issues) > 0
+"""
+
+TRANSACTION_TYPE_SPELLINGS_SQL = f"""
+SELECT {_q.TYPE_KEY} AS type, TRANSACTION_TYPE, count(*) AS row_count FROM card_transactions GROUP BY ALL
+"""

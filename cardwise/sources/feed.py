@@ -57,12 +57,13 @@ def fetch_pages(urls: DataFrame, url_col: str = "url", transport: Callable = htt
     ``url, fetched_at, status, body, error``.
 
     ``transport(url) -> (status, body, error)`` is injectable and must be
-    importable on the workers. Callers should store the result before parsing
-    it, since Spark may run a task twice.
+    importable on the workers. A URL list is usually one small file, so it is
+    spread round-robin over ``partitions`` tasks (default: the cluster's
+    parallelism) to fetch in parallel. Callers should store the result before
+    parsing it, since Spark may run a task twice.
     """
     src = urls.select(url_col)
-    if partitions:
-        src = src.repartition(partitions)
+    src = src.repartition(partitions or urls.sparkSession.sparkContext.defaultParallelism)
     return src.mapInPandas(_fetcher(transport, url_col), FETCH_SCHEMA)
 
 
