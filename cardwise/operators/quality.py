@@ -17,19 +17,28 @@ from cardwise.operators.spend import type_key
 
 def orphan_transactions(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Transactions (each id once) whose card, SSN or branch refers to nothing
-    stored, with one flag per reference. The dimension sides are reduced to
-    distinct keys; adaptive execution splits a hot card on the fact side."""
+    stored, with one flag per reference.
+
+    The unknown keys are found on distinct key sets (an anti-join of the keys
+    the transactions use against the keys stored), which are small next to the
+    fact table. Transactions are then flagged against those small sets, so the
+    fact table is shuffled once, to de-duplicate, and adaptive execution can
+    broadcast the unknown keys by their measured size.
+    """
     txn = distinct_transactions(transactions).select("TRANSACTION_ID", "CUST_CC_NO", "CUST_SSN", "BRANCH_CODE")
-    cards = customers.select(F.col("CREDIT_CARD_NO").alias("_card")).distinct().withColumn("_ck", F.lit(True))
-    ssns = customers.select(F.col("SSN").alias("_ssn")).distinct().withColumn("_sk", F.lit(True))
-    codes = branches.select(F.col("BRANCH_CODE").alias("_code")).distinct().withColumn("_bk", F.lit(True))
-    flagged = (txn.join(cards, txn["CUST_CC_NO"] == cards["_card"], "left")
-               .join(ssns, F.col("CUST_SSN") == F.col("_ssn"), "left")
-               .join(codes, F.col("BRANCH_CODE") == F.col("_code"), "left")
+
+    def unknown(col, stored, stored_col, flag):
+        used = txn.where(F.col(col).isNotNull()).select(col).distinct()
+        known = stored.select(F.col(stored_col).alias(col)).distinct()
+        return used.join(known, col, "left_anti").withColumn(flag, F.lit(True))
+
+    flagged = (txn.join(unknown("CUST_CC_NO", customers, "CREDIT_CARD_NO", "_uc"), "CUST_CC_NO", "left")
+               .join(unknown("CUST_SSN", customers, "SSN", "_us"), "CUST_SSN", "left")
+               .join(unknown("BRANCH_CODE", branches, "BRANCH_CODE", "_ub"), "BRANCH_CODE", "left")
                .select("TRANSACTION_ID",
-                       F.coalesce("_ck", F.lit(False)).alias("card_known"),
-                       F.coalesce("_sk", F.lit(False)).alias("ssn_known"),
-                       F.coalesce("_bk", F.lit(False)).alias("branch_known")))
+                       F.col("_uc").isNull().alias("card_known"),
+                       (F.col("CUST_SSN").isNotNull() & F.col("_us").isNull()).alias("ssn_known"),
+                       (F.col("BRANCH_CODE").isNotNull() & F.col("_ub").isNull()).alias("branch_known")))
     return flagged.where(~(F.col("card_known") & F.col("ssn_known") & F.col("branch_known")))
 
 
