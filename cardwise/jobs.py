@@ -397,8 +397,14 @@ def monthly_spend_forecast(spark, data_dir):
 # keeps its progress (checkpoint) beside its output tables, so a rerun resumes
 # where the last run stopped.
 
+# Version of the streams' stored layout; a new layout starts new state instead
+# of resuming from state written in an older one.
+STREAM_LAYOUT = "v2"
+
+
 def _stream_setup(spark, job, data_dir):
     wh = warehouse_for(spark, job, data_dir)
+    wh = Warehouse(spark, f"{wh.root}/{STREAM_LAYOUT}", database=wh.database)
     return wh, wh.path("_progress")
 
 

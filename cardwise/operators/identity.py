@@ -3,6 +3,7 @@ cards or e-mail addresses, and near-miss suggestions for failed logins."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +54,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     lost executor costs one round at most. The loop ends when every edge joins
     a node to its component's centre: a star forest.
     """
-    e = _symmetric(edges.select("u", "v"))
+    e = cut_lineage(_symmetric(edges.select("u", "v")))
     for _ in range(max_rounds):
-        e = cut_lineage(_small_star(_large_star(e)))
+        # Each star step reads its input twice; the large-star result is kept
+        # for the small-star step so that neither recomputes the other.
+        large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
+        e = cut_lineage(_small_star(large))
+        large.unpersist()
         if _is_star_forest(e):
             break
     else:

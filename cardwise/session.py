@@ -3,6 +3,7 @@ checkpoint folder used to cut long lineages."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -52,6 +53,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def cut_lineage(df):
     """Materialise ``df`` reliably in the shared checkpoint folder and return it
     with a short lineage, so that iterative plans and in-place rewrites stay cheap
-    and survive lost executors."""
+    and survive lost executors.
+
+    A reliable checkpoint writes its data in a second job after the first one
+    computes it; persisting for the duration lets the writing job read the
+    computed blocks instead of running the plan again.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
