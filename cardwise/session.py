@@ -65,3 +65,24 @@ def cut_lineage(df):
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20,
+                     broadcast_bytes: int = 64 << 20) -> dict[str, str]:
+    """Settings that keep partitions within executor memory at a given scale.
+
+    Shuffle partitions are the larger of three waves over the cores and one
+    partition per ``partition_bytes`` of input, so a 100 TB scan gets about
+    400,000 partitions of 256 MB; adaptive execution then merges small ones
+    toward the same size and splits skewed ones. Broadcasts stay under
+    ``broadcast_bytes``, measured at run time.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }
