@@ -165,7 +165,8 @@ def apply_customer_edits(spark, data_dir):
     new customer snapshot, the rejected edits and the unmatched patches."""
     wh = warehouse_for(spark, "apply_customer_edits", data_dir)
     e = raw(spark, data_dir, "customer_edits")
-    as_of = e.agg(F.max("changed_at")).first()[0]
+    latest = e.agg(F.unix_micros(F.max("changed_at"))).first()[0]
+    as_of = F.timestamp_micros(F.lit(latest)) if latest is not None else F.current_timestamp()
     batch = edits.apply_customer_edits(customers(spark, data_dir), e, as_of)
     wh.overwrite(batch.rejected, "rejected_edits")
     wh.overwrite(batch.unmatched, "unmatched_edits")

@@ -168,7 +168,9 @@ def preview_customer_edits(customers: DataFrame, edits: DataFrame) -> DataFrame:
 def customer_edit_activity(edits: DataFrame) -> DataFrame:
     """Accepted and rejected edits per stripped field text and calendar month."""
     checked = validate_customer_edits(edits).dropDuplicates(["change_id"])
-    return (checked.groupBy("field", F.trunc(F.to_date("changed_at"), "month").alias("month_start"))
+    # The UTC calendar date, whatever the session's time zone.
+    utc_date = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / 86_400_000_000).cast("int"))
+    return (checked.groupBy("field", F.trunc(utc_date, "month").alias("month_start"))
             .agg(F.count_if("accepted").alias("accepted_count"),
                  F.count_if(~F.col("accepted")).alias("rejected_count"))
             .withColumn("total_count", F.col("accepted_count") + F.col("rejected_count")))

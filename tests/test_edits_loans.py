@@ -73,3 +73,13 @@ def test_upsert_newest_record_wins_and_is_idempotent(spark):
     assert out == [("A1", "Y"), ("A2", "Y")]
     again = sorted((r.Application_ID, r.Application_Status) for r in loans.upsert_loan_feed(merged, pages).collect())
     assert again == out
+
+
+def test_edit_activity_months_are_utc_in_any_session_zone(spark):
+    e = _edits(spark, [_edit(1, "CUST_CITY", "X", minutes=-30)])  # 2019-12-31 23:30 UTC
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = edits.customer_edit_activity(e).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.month_start for r in rows] == [dt.date(2019, 12, 1)]
