@@ -223,7 +223,10 @@ def branch_daily_windows(stream: DataFrame, branches: DataFrame, lateness: str =
              .dropDuplicatesWithinWatermark(["TRANSACTION_ID"]))
     agg = (timed.groupBy(F.window("event_time", "1 day").alias("w"), "BRANCH_CODE")
            .agg(F.count("*").alias("transaction_count"), exact_sum("TRANSACTION_VALUE").alias("_s")))
-    names = branches.select("BRANCH_CODE", "BRANCH_CITY", "BRANCH_STATE").dropDuplicates(["BRANCH_CODE"])
+    # A code exported twice is labelled by its latest export.
+    names = (branches.groupBy("BRANCH_CODE")
+             .agg(F.max_by(F.struct("BRANCH_CITY", "BRANCH_STATE"), "LAST_UPDATED").alias("_b"))
+             .select("BRANCH_CODE", "_b.BRANCH_CITY", "_b.BRANCH_STATE"))
     return (agg.select(F.to_date(F.col("w.start")).alias("txn_date"), "BRANCH_CODE", "transaction_count",
                        cents("_s").alias("total_value"))
             .join(names, "BRANCH_CODE", "left"))
