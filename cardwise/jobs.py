@@ -60,9 +60,17 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.overwrite(customers(spark, data_dir), "customers")
 
 
+def files_per_partition(spark: SparkSession) -> int | None:
+    """``spark.cardwise.filesPerPartition``: the most files a stored partition
+    gets; unset keeps one file per writing task and partition."""
+    value = int(spark.conf.get("spark.cardwise.filesPerPartition", "0") or 0)
+    return value or None
+
+
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, "load_transactions", data_dir)
-    wh.overwrite(transactions(spark, data_dir), "transactions", partition_by=["YEAR", "MONTH"])
+    wh.overwrite(transactions(spark, data_dir), "transactions", partition_by=["YEAR", "MONTH"],
+                 files_per_partition=files_per_partition(spark))
     return spark.read.schema(schemas.CLEAN_TRANSACTION).parquet(wh.path("transactions")).select(
         *schemas.CLEAN_TRANSACTION.fieldNames())
 
@@ -90,7 +98,7 @@ def upsert_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardwise.plans.reload import reload_warehouse as run
-    return run(spark, data_dir, warehouse_for(spark, "reload_warehouse", data_dir))
+    return run(spark, data_dir, warehouse_for(spark, "reload_warehouse", data_dir), files_per_partition(spark))
 
 
 # ---------------------------------------------------------------------------------- validation

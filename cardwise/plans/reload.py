@@ -19,12 +19,15 @@ from cardwise.sources.warehouse import Warehouse
 
 
 def run_etl(extract: Callable[[], DataFrame], transform: Callable[[DataFrame], DataFrame],
-            warehouse: Warehouse, table: str, partition_by=None) -> DataFrame:
+            warehouse: Warehouse, table: str, partition_by=None,
+            files_per_partition: int | None = None) -> DataFrame:
     """Extract, transform and replace one stored table; returns the stored rows."""
-    return warehouse.overwrite(extract().transform(transform), table, partition_by=partition_by)
+    return warehouse.overwrite(extract().transform(transform), table, partition_by=partition_by,
+                               files_per_partition=files_per_partition)
 
 
-def reload_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+def reload_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                     files_per_partition: int | None = None) -> DataFrame:
     """Create the store when missing, reload branches, transactions and
     customers, then replace the loan table with the feed's good records (an
     empty feed leaves the stored loans untouched). Returns ``table_name,
@@ -33,7 +36,7 @@ def reload_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse) -
     run_etl(lambda: read_table(spark, data_dir, "bank_branches"), loading.clean_branches,
             warehouse, "branches")
     run_etl(lambda: read_table(spark, data_dir, "card_transactions"), loading.clean_transactions,
-            warehouse, "transactions", partition_by=["YEAR", "MONTH"])
+            warehouse, "transactions", partition_by=["YEAR", "MONTH"], files_per_partition=files_per_partition)
     run_etl(lambda: read_table(spark, data_dir, "card_customers"), loading.clean_customers,
             warehouse, "customers")
     good, _ = loans.ingest_loan_feed(read_table(spark, data_dir, "loan_feed_pages"))

@@ -9,6 +9,7 @@ overwrite never reads the files it is replacing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwise.session import cut_lineage
 
@@ -44,10 +45,16 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by=None,
-                  reads_itself: bool = False) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored rows."""
+                  reads_itself: bool = False, files_per_partition: int | None = None) -> DataFrame:
+        """Replace table ``name`` with ``df`` and return the stored rows.
+
+        With ``partition_by`` and ``files_per_partition``, rows are first
+        clustered by the partition columns and a hash bucket, so each stored
+        partition gets at most that many files however many tasks write.
+        """
         if reads_itself:
             df = cut_lineage(df)
+        df = clustered(df, partition_by, files_per_partition)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -74,6 +81,17 @@ class Warehouse:
             self.spark.sql(f"REFRESH TABLE {table}")
 
 
+def clustered(df: DataFrame, partition_by, files_per_partition: int | None) -> DataFrame:
+    """Shuffle rows by the partition columns plus a deterministic hash bucket of
+    the whole row, so a partition's rows are written by at most
+    ``files_per_partition`` tasks (a hot partition still spreads over that
+    many). A no-op without both arguments."""
+    if not partition_by or not files_per_partition:
+        return df
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    return df.repartition(*[F.col(c) for c in partition_by], bucket)
+
+
 def write_overwrite(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` (Parquet by default)."""
     writer = df.write.mode("overwrite").format(fmt)

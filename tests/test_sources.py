@@ -59,3 +59,14 @@ def test_feed_schema_matches_declared_loan_fields(spark):
     r = records.first()
     assert records.schema["Credit_History"].dataType.typeName() == "integer"
     assert (r.Application_ID, r.Credit_History, r.Income, r.Gender) == ("A", 0, "low", None)
+
+
+def test_clustered_write_caps_files_per_partition(spark, scratch):
+    from cardwise.sources.warehouse import Warehouse
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="files-", dir=scratch), database="cardwise_files_test")
+    df = spark.range(0, 2000).selectExpr("id", "id % 3 AS part").repartition(16)
+    stored = wh.overwrite(df, "t", partition_by=["part"], files_per_partition=2)
+    assert stored.count() == 2000
+    for p in range(3):
+        files = [f for f in os.listdir(os.path.join(wh.path("t"), f"part={p}")) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 2
