@@ -138,7 +138,8 @@ def out_of_state_spend(transactions: DataFrame, customers: DataFrame, branches:
         F.sum("_s").alias("_t"),
         F.sum(F.when(F.col("state") != F.col("b_state"), F.col("_s")).otherwise(F.lit(0).cast(MONEY))).alias("_o"))
     return agg.select("home_state", cents("_t").alias("total_value"), cents("_o").alias("out_of_state_value"),
-                      F.when(F.col("_t") != 0, (F.col("_o") / F.col("_t")).cast("double"))
+                      # A decimal quotient would be cut to six places; the share is a double.
+                      F.when(F.col("_t") != 0, F.col("_o").cast("double") / F.col("_t").cast("double"))
                       .alias("out_of_state_share"))
 
 

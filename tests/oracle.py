@@ -49,7 +49,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -61,7 +61,7 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
 
 
-def compare(spark_df, data_dir: str, sql: str, float_tol: float = 1e-6):
+def compare(spark_df, data_dir: str, sql: str, float_tol: float = 1e-9):
     """Return a list of differences (empty when the multisets of rows agree)."""
     cols, expected = duckdb_rows(data_dir, sql)
     got = spark_df.select(*cols).collect() if cols else spark_df.collect()
@@ -83,7 +83,7 @@ def _rows_close(a, b, tol):
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+            if not math.isclose(x, y, rel_tol=tol, abs_tol=1e-12):
                 return False
         elif isinstance(x, float) or isinstance(y, float):
             try:
