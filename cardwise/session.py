@@ -17,10 +17,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "cardwise",
+def build_session(master: str | None = "local[*]", app_name: str = "cardwise",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings every operator assumes (UTC, AQE)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create or reuse a session with the settings every operator assumes (UTC,
+    adaptive execution). With ``master=None`` the master comes from the launcher
+    (``spark-submit`` or the cluster's defaults)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
