@@ -3,6 +3,7 @@
 import pytest
 
 from cardwise import jobs
+from cardwise.__main__ import job_names
 from cardwise.operators import lookups, reports, spend
 from cardwise.operators.loading import clean_transactions
 from cardwise.sources.tables import read_table
@@ -13,9 +14,7 @@ STREAMING_OR_WRITING = {"load_branches", "load_customers", "load_transactions",
                         "stream_customer_edits", "stream_monthly_type_totals", "stream_customer_spend_totals",
                         "stream_orphan_alerts", "stream_late_arrival_alerts", "stream_branch_daily_windows",
                         "identity_clusters", "loan_approval_model", "customer_spend_segments"}
-READ_ONLY = sorted(n for n in dir(jobs) if not n.startswith("_") and n not in STREAMING_OR_WRITING
-                   and callable(getattr(jobs, n)) and getattr(jobs, n).__module__ == "cardwise.jobs"
-                   and n not in ("warehouse_for", "raw", "customers", "transactions", "branches"))
+READ_ONLY = sorted(n for n in job_names() if n not in STREAMING_OR_WRITING)
 PYTHON_ALLOWED = {"monthly_spend_forecast"}
 
 
