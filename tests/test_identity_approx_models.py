@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from cardwise import jobs
-from cardwise.operators import approx, identity, models
+from cardwise.operators import approx, identity
 from cardwise.operators.loading import clean_transactions, distinct_transactions
 from cardwise.sources.tables import read_table
 from rows import customer, customers_df

@@ -1,6 +1,5 @@
 """Lookups and reports on hand-made rows."""
 
-import datetime as dt
 
 from cardwise import schemas
 from cardwise.operators import lookups, reports

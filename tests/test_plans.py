@@ -4,7 +4,7 @@ import pytest
 
 from cardwise import jobs
 from cardwise.__main__ import job_names
-from cardwise.operators import lookups, reports, spend
+from cardwise.operators import lookups
 from cardwise.operators.loading import clean_transactions
 from cardwise.sources.tables import read_table
 
