@@ -71,14 +71,22 @@ class Warehouse:
         self._register(name, bool(partition_by))
 
     def _register(self, name: str, partitioned: bool = False) -> None:
-        """Expose the table in the catalog database when that database exists;
-        partitions written since the last registration are recovered."""
-        if self.spark.catalog.databaseExists(self.database):
-            table = f"`{self.database}`.`{name}`"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(name)}'")
-            if partitioned:
-                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-            self.spark.sql(f"REFRESH TABLE {table}")
+        """Expose the table in the catalog database when that database exists.
+        The entry is external (it names the folder), so re-pointing it at a new
+        folder drops only metadata; partitions written since are recovered."""
+        if not self.spark.catalog.databaseExists(self.database):
+            return
+        table = f"`{self.database}`.`{name}`"
+        if self.spark.catalog.tableExists(f"{self.database}.{name}") and not self._points_here(table, name):
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(name)}'")
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {table}")
+
+    def _points_here(self, table: str, name: str) -> bool:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+        return bool(rows) and rows[0].data_type.rstrip("/").endswith(self.path(name).rstrip("/").split(":", 1)[-1])
 
 
 def clustered(df: DataFrame, partition_by, files_per_partition: int | None) -> DataFrame:

@@ -70,3 +70,13 @@ def test_clustered_write_caps_files_per_partition(spark, scratch):
     for p in range(3):
         files = [f for f in os.listdir(os.path.join(wh.path("t"), f"part={p}")) if f.endswith(".parquet")]
         assert 1 <= len(files) <= 2
+
+
+def test_catalog_entry_follows_a_moved_warehouse(spark, scratch):
+    first = Warehouse(spark, tempfile.mkdtemp(prefix="wh1-", dir=scratch), database="cardwise_move_test")
+    first.ensure_namespace()
+    first.overwrite(branches_df(spark, [branch(1)]), "branches")
+    second = Warehouse(spark, tempfile.mkdtemp(prefix="wh2-", dir=scratch), database="cardwise_move_test")
+    second.overwrite(branches_df(spark, [branch(1), branch(2)]), "branches")
+    assert spark.table("cardwise_move_test.branches").count() == 2
+    assert first.read("branches").count() == 1
