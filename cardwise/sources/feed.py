@@ -9,11 +9,13 @@ a rejected one, so nothing is dropped silently.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from cardwise.schemas import LOAN_APPLICATION, LOAN_FIELDS
 
 FETCH_SCHEMA = "url string, fetched_at timestamp, status int, body string, error string"
 
+# The fetch functions run in Python workers; shipping them by value means the
+# workers need no copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def http_get(url: str, timeout: float = 30.0) -> tuple[int | None, str | None, str | None]:
     """GET ``url`` and return (status, body, error). Works for http(s) and file URLs."""
