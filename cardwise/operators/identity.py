@@ -11,16 +11,18 @@ from cardwise.functions import rules
 from cardwise.session import cut_lineage
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
+def _symmetric(edges: DataFrame, dedupe: bool = True) -> DataFrame:
     e = edges.where(F.col("u") != F.col("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.distinct() if dedupe else both
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     m = edges.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m"))
     out = edges.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _symmetric(out)
+    # Repeated edges change no minimum; the small-star step removes them.
+    return _symmetric(out, dedupe=False)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
