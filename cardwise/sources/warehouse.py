@@ -35,11 +35,20 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     def exists(self, name: str) -> bool:
+        """Whether table ``name`` holds at least one data file (success markers
+        are not relied on; some clusters do not write them)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = path.getFileSystem(conf)
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        if not fs.exists(path):
+            return False
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            leaf = files.next().getPath().getName()
+            if not leaf.startswith(("_", ".")):
+                return True
+        return False
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
