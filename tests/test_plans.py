@@ -69,3 +69,9 @@ def test_spend_rank_uses_no_single_partition_window(spark, data_root):
     for line in plan.splitlines():
         if "Window [" in line and "rank(total_value" in line:
             assert "_range" in line
+
+
+def test_range_lookup_joins_on_card_and_month(spark, data_root):
+    import re
+    plan = _plan(jobs.transactions_between_dates(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"(HashJoin|SortMergeJoin) \[card_no#\d+, YEAR#\d+, MONTH#\d+\]", plan), plan
