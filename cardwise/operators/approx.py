@@ -32,17 +32,46 @@ def approx_value_quantiles_by_type(transactions: DataFrame, accuracy: int = 1000
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_heavy_cards(transactions: DataFrame, support: float = 0.001) -> DataFrame:
-    """Cards with at least ``support`` of all transactions (distinct ids).
+def _hash_unit(seed: int, col: str):
+    """A repeatable uniform number in [0, 1) per value of ``col``."""
+    return (F.xxhash64(F.lit(seed), F.col(col)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
+            / float(1 << 53))
 
-    Counts per card are exact and come from partial aggregation, so a hot card
-    is combined inside each map task; exact counts meet any stated error bound.
-    The threshold needs the total, a single number.
+
+def approx_heavy_cards(transactions: DataFrame, support: float = 0.001, min_expected: int = 400,
+                       seed: int = 17) -> DataFrame:
+    """Cards with at least ``support`` of all transactions (distinct ids), with
+    their transaction count.
+
+    Counting every card exactly would shuffle one row per card from every task,
+    which at scale is nearly the whole table. Instead:
+
+    1. ``N`` is estimated with HyperLogLog++ over the ids (1% relative error).
+    2. A hash sample of ids keeps a fraction ``f`` chosen so that a card at the
+       support threshold expects ``min_expected`` sampled rows; cards reaching
+       half of that are candidates. A card at the threshold falls below half its
+       expectation with probability about ``exp(-min_expected / 8)``.
+    3. Only the candidates are counted exactly, and those with at least
+       ``0.9 * support * N`` (estimated) are returned. For an estimate within 10%
+       of ``N`` (ten standard errors) this keeps every card at ``support * N`` or
+       above and none below half of it.
+
+    Small inputs get ``f = 1``, so the candidates come from exact counts.
     """
-    txn = distinct_transactions(transactions).select("TRANSACTION_ID", "CUST_CC_NO")
-    per_card = txn.groupBy("CUST_CC_NO").agg(F.count("*").alias("est_count"))
-    total = per_card.agg(F.sum("est_count")).first()[0] or 0
-    return per_card.where(F.col("est_count") >= F.lit(support * total))
+    ids = transactions.select("TRANSACTION_ID", "CUST_CC_NO")
+    stats = ids.agg(F.count("*").alias("rows"), F.approx_count_distinct("TRANSACTION_ID", 0.01).alias("n")).first()
+    rows, n_est = stats["rows"] or 0, stats["n"] or 0
+    if rows == 0:
+        return ids.select("CUST_CC_NO", F.lit(0).cast("bigint").alias("est_count")).where(F.lit(False))
+    fraction = min(1.0, min_expected / (support * rows))
+    kept = ids.where(_hash_unit(seed, "TRANSACTION_ID") < fraction) if fraction < 1.0 else ids
+    sampled = distinct_transactions(kept)
+    candidates = (sampled.groupBy("CUST_CC_NO").agg(F.count("*").alias("_s"))
+                  .where(F.col("_s") >= 0.5 * support * rows * fraction)
+                  .select("CUST_CC_NO"))
+    exact = (distinct_transactions(ids.join(candidates, "CUST_CC_NO", "left_semi"))
+             .groupBy("CUST_CC_NO").agg(F.count("*").alias("est_count")))
+    return exact.where(F.col("est_count") >= 0.9 * support * n_est)
 
 
 def stratified_transaction_sample(transactions: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -53,5 +82,4 @@ def stratified_transaction_sample(transactions: DataFrame, fraction: float = 0.0
     and the same seed always picks the same rows. Copies of an id hash alike,
     so de-duplication runs on the sample only.
     """
-    u = F.xxhash64(F.lit(seed), F.col("TRANSACTION_ID")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-    return distinct_transactions(transactions.where(u < fraction))
+    return distinct_transactions(transactions.where(_hash_unit(seed, "TRANSACTION_ID") < fraction))
