@@ -14,7 +14,8 @@ import sys
 from cardwise import jobs
 from cardwise.session import build_session
 
-_HELPERS = {"warehouse_for", "raw", "customers", "transactions", "branches", "files_per_partition"}
+_HELPERS = {"warehouse_for", "raw", "customers", "transactions", "branches", "files_per_partition",
+            "stream_buckets"}
 
 
 def job_names() -> list[str]:

@@ -408,7 +408,15 @@ def monthly_spend_forecast(spark, data_dir):
 
 # Version of the streams' stored layout; a new layout starts new state instead
 # of resuming from state written in an older one.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
+
+
+def stream_buckets(spark: SparkSession) -> int:
+    """``spark.cardwise.streamBuckets``: hash buckets of streamed customer and
+    loan tables (default 16); a batch rewrites only the buckets it touches. The
+    count is part of a store's layout: keep it fixed for the store's lifetime
+    and raise it with the table (for example one bucket per million rows)."""
+    return int(spark.conf.get("spark.cardwise.streamBuckets", "16"))
 
 
 def _stream_setup(spark, job, data_dir):
@@ -483,7 +491,7 @@ def stream_customer_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardwise.sources.tables import stream_table
     from cardwise.streaming.edits import CustomerEditStream
     wh, progress = _stream_setup(spark, "stream_customer_edits", data_dir)
-    job = CustomerEditStream(wh, customers(spark, data_dir))
+    job = CustomerEditStream(wh, customers(spark, data_dir), stream_buckets(spark))
     job.start(stream_table(spark, data_dir, "customer_edits"), progress)
     return job.customers(spark).select(*schemas.CLEAN_CUSTOMER.fieldNames())
 
@@ -492,7 +500,7 @@ def stream_loan_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardwise.sources.tables import stream_table
     from cardwise.streaming.loans import LoanFeedStream
     wh, progress = _stream_setup(spark, "stream_loan_feed_ingest", data_dir)
-    job = LoanFeedStream(wh, raw(spark, data_dir, "loan_applications"))
+    job = LoanFeedStream(wh, raw(spark, data_dir, "loan_applications"), stream_buckets(spark))
     job.start(stream_table(spark, data_dir, "loan_feed_pages"), progress)
     return job.loans(spark)
 

@@ -27,7 +27,7 @@ from cardwise.operators.edits import apply_edits_sql
 class CustomerEditStream:
     """Applies an edit stream to a base customer table stored in ``warehouse``."""
 
-    def __init__(self, warehouse: Warehouse, base_customers: DataFrame, buckets: int = 64):
+    def __init__(self, warehouse: Warehouse, base_customers: DataFrame, buckets: int = 16):
         self.wh = warehouse
         self.base = base_customers.withColumn(BUCKET, bucket_of("CREDIT_CARD_NO", buckets))
         self.buckets = buckets

@@ -27,7 +27,7 @@ from cardwise.operators.loans import UPSERT_LOAN_FEED_SQL
 
 
 class LoanFeedStream:
-    def __init__(self, warehouse: Warehouse, stored_loans: DataFrame, buckets: int = 64):
+    def __init__(self, warehouse: Warehouse, stored_loans: DataFrame, buckets: int = 16):
         self.wh = warehouse
         self.stored = stored_loans
         self.buckets = buckets
