@@ -218,7 +218,10 @@ def branch_daily_windows(stream: DataFrame, branches: DataFrame, lateness: str =
     watermark, so state stays bounded.
     """
     txn = clean_transactions(stream).where(date_problem("YEAR", "MONTH", "DAY").isNull())
-    timed = (txn.withColumn("event_time", F.make_date("YEAR", "MONTH", "DAY").cast("timestamp"))
+    # Midnight UTC of the date: one-day windows align to UTC midnights, whatever
+    # the session's time zone.
+    midnight = F.timestamp_seconds(F.unix_date(F.make_date("YEAR", "MONTH", "DAY")).cast("bigint") * 86400)
+    timed = (txn.withColumn("event_time", midnight)
              .withWatermark("event_time", lateness)
              .dropDuplicatesWithinWatermark(["TRANSACTION_ID"]))
     agg = (timed.groupBy(F.window("event_time", "1 day").alias("w"), "BRANCH_CODE")
@@ -227,7 +230,8 @@ def branch_daily_windows(stream: DataFrame, branches: DataFrame, lateness: str =
     names = (branches.groupBy("BRANCH_CODE")
              .agg(F.max_by(F.struct("BRANCH_CITY", "BRANCH_STATE"), "LAST_UPDATED").alias("_b"))
              .select("BRANCH_CODE", "_b.BRANCH_CITY", "_b.BRANCH_STATE"))
-    return (agg.select(F.to_date(F.col("w.start")).alias("txn_date"), "BRANCH_CODE", "transaction_count",
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
+    return (agg.select(day.alias("txn_date"), "BRANCH_CODE", "transaction_count",
                        cents("_s").alias("total_value"))
             .join(names, "BRANCH_CODE", "left"))
 

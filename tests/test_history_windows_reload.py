@@ -36,6 +36,14 @@ def test_history_has_one_version_per_applied_edit(spark):
 
 
 def test_daily_windows_drop_rows_after_the_allowance(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        _windows_case(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _windows_case(spark, scratch):
     src = tempfile.mkdtemp(prefix="win-", dir=scratch)
     out = tempfile.mkdtemp(prefix="winout-", dir=scratch)
     table = os.path.join(src, "card_transactions.parquet")
