@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwise.llm import near_duplicates
+from cardwise.llm import byte_pairs, near_duplicates
 from cardwise.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on two-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode all documents; digests of the ids and of the decoded texts."""
+    vocabulary = byte_pairs.read_vocabulary()
+    coded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    return byte_pairs.decode_tokens(coded, vocabulary).select(
+        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
