@@ -40,8 +40,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the folder the session already names (``spark.checkpoint.dir`` or one
-    set on the context). Only when neither exists does it fall back to a
-    folder beside the SQL warehouse, which on a cluster is shared storage.
+    set on the context). Without one, a session whose executors run in this
+    process uses a folder beside its SQL warehouse; a cluster needs a folder that
+    all its machines share, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
