@@ -191,7 +191,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     # The block of a document meets every block of its group once: (low, high).
     meets = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
                         lambda other: F.struct(F.least(other, block).alias("low"), F.greatest(other, block).alias("high")))
-    links = (docs.join(sized, "doc_id").select("doc_id", "text", "cluster", "cluster_size")
+    # The candidates grow with the corpus, so they are not for broadcasting.
+    links = (docs.join(sized.hint("merge"), "doc_id").select("doc_id", "text", "cluster", "cluster_size")
              .mapInArrow(_candidate_sets(shingle_words), "doc_id long, cluster long, cluster_size long, items binary")
              .select("doc_id", "cluster", "items", F.explode(meets).alias("pair"),
                      F.when(blocks > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), F.lit(bins))).alias("bin"))
