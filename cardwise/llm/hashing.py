@@ -35,6 +35,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Every ASCII character that is neither a letter nor a digit.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -83,11 +85,12 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split and hash the words of every text; ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """Split and hash the words of every text; ``lower`` folds A-Z first, and
+    ``between`` tells for each byte value whether it separates words."""
     flat, offsets = text_bytes(texts)
     inside = np.zeros(len(flat) + 1, bool)
-    inside[:-1] = ~_SPACE[flat]
+    inside[:-1] = ~between[flat]
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     begins = offsets[:-1][offsets[:-1] < len(flat)]

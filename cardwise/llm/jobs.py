@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import byte_pairs, near_duplicates
+from cardwise.llm import byte_pairs, decontamination, near_duplicates
 from cardwise.sources.tables import read_table
 
 
@@ -21,3 +21,9 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_pairs.decode_tokens(coded, vocabulary).select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain passages of the benchmark, with the items found."""
+    return decontamination.benchmark_matches(read_table(spark, data_dir, "documents"),
+                                             read_table(spark, data_dir, "benchmark"))
