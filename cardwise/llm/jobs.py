@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import byte_pairs, decontamination, near_duplicates
+from cardwise.llm import byte_pairs, decontamination, licenses, near_duplicates, pseudonyms, quality
 from cardwise.sources.tables import read_table
 
 
@@ -27,3 +27,26 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain passages of the benchmark, with the items found."""
     return decontamination.benchmark_matches(read_table(spark, data_dir, "documents"),
                                              read_table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of all documents and whether the quality rules keep them."""
+    return quality.judge_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_boilerplate_words")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal values replaced by pseudonyms."""
+    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret under which pseudonyms are made: ``spark.cardwise.pseudonymKey``.
+    Set it for real data; the default is public and serves for trials only."""
+    return spark.conf.get("spark.cardwise.pseudonymKey", "trial key")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are, or name on a line, a known licence."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
