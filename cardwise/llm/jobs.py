@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import byte_pairs, decontamination, licenses, near_duplicates, pseudonyms, quality
+from cardwise.llm import byte_pairs, decontamination, licenses, near_duplicates, pseudonyms, quality, repeated_passages
 from cardwise.sources.tables import read_table
 
 
@@ -29,6 +29,12 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                                              read_table(spark, data_dir, "benchmark"))
 
 
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier one has; digests of the rest."""
+    return repeated_passages.without_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "n_repeats")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of all documents and whether the quality rules keep them."""
     return quality.judge_documents(read_table(spark, data_dir, "documents")).select(
