@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import byte_pairs, decontamination, licenses, near_duplicates, pseudonyms, quality, repeated_passages
+from cardwise.llm import byte_pairs, decontamination, language_model, licenses, near_duplicates, pseudonyms, quality, repeated_passages
 from cardwise.sources.tables import read_table
 
 
@@ -35,6 +35,14 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "n_repeats")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all documents under a model of nine tenths of them. The other tenth is
+    held out, chosen by a checksum of the doc_id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of all documents and whether the quality rules keep them."""
     return quality.judge_documents(read_table(spark, data_dir, "documents")).select(

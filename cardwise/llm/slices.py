@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm import hashing
@@ -25,12 +25,12 @@ BUCKET_BYTES = 32 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
-def sliced(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id, text, slice`` of all rows, kept together by slice, and the number of
-    buckets that suits the size of the texts."""
+def sliced(docs: DataFrame, *more: Column) -> tuple[DataFrame, int]:
+    """``doc_id, text``, the columns ``more`` and ``slice`` of all rows, kept together by
+    slice, and the number of buckets that suits the size of the texts."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slice_of = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SLICE_BYTES + 1))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("slice", slice_of)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *more, slice_of.alias("slice"))
     return rows.repartition("slice"), size // BUCKET_BYTES + 1
 
 
