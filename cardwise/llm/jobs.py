@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import byte_pairs, decontamination, language_model, licenses, near_duplicates, pseudonyms, quality, repeated_passages
+from cardwise.llm import (byte_pairs, decontamination, language_model, licenses, near_duplicates, page_archives, pseudonyms,
+                          quality, repeated_passages)
+from cardwise.llm.storage import shared_path
 from cardwise.sources.tables import read_table
 
 
@@ -43,6 +45,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all web pages and read the archives back, payloads included."""
+    path = shared_path(spark, "page-archives")
+    page_archives.archive_pages(read_table(spark, data_dir, "pages"), path)
+    return page_archives.archived_pages(spark, path).select(
+        "page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        "payload_digest", "record_type", "refers_to")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of all documents and whether the quality rules keep them."""
     return quality.judge_documents(read_table(spark, data_dir, "documents")).select(
