@@ -57,7 +57,7 @@ def _count_grams(order: int, buckets: int):
         at, keys, which = _grams(tokens, offsets, order)
         training = np.repeat(table["training"].to_numpy(), np.diff(offsets))
         counts = np.bincount(which, np.concatenate([training[a] for a in at]), len(keys)).astype(np.int64)
-        return slices.to_buckets(key[0].as_py(), keys, buckets, keys=keys, counts=counts)
+        return slices.to_buckets(key[0].as_py(), keys, buckets, counts=counts)
     return run
 
 
@@ -68,7 +68,7 @@ def _total(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _sum_counts(table: pa.Table) -> pa.Table:
-    keys, offsets = slices.unpacked(table["keys"], np.uint64)
+    keys, offsets = slices.unpacked_keys(table)
     return slices.answers(table, _total(keys, slices.unpacked(table["counts"], np.int64)[0]), offsets)
 
 
@@ -102,9 +102,10 @@ class Automaton:
                 self.next[number] = rest
             arcs.append((history * self.size + self.words[start + n], number))
         self.arcs = {k: v for keys, numbers in arcs for k, v in zip(keys.tolist(), numbers.tolist())}
-        self.weight = np.log10(chance).tolist()
-        self.failure = np.log10(prior / (np.append(counts, 0) + prior)).tolist()
-        self.next, self.shorter = self.next.tolist(), self.shorter.tolist()
+        # Memory views give Python numbers quickly and take less room than lists.
+        self.weight = memoryview(np.log10(chance))
+        self.failure = memoryview(np.log10(prior / (np.append(counts, 0) + prior)))
+        self.next, self.shorter = memoryview(self.next), memoryview(self.shorter)
 
     def score(self, state: int, words: list[int]) -> float:
         """The log10 probability of ``words`` from ``state`` on."""
@@ -150,12 +151,12 @@ def _distinct_tokens(buckets: int):
                 tokens, offsets = _tokens(pa.Table.from_batches([part]))
                 tokens = np.delete(tokens, offsets[:-1])
                 keys, counts = np.unique(tokens, return_counts=True)
-                yield from slices.to_buckets(0, keys, buckets, keys=keys, counts=counts.astype(np.int64)).to_batches()
+                yield from slices.to_buckets(0, keys, buckets, counts=counts.astype(np.int64)).to_batches()
     return run
 
 
 def _bucket_totals(table: pa.Table) -> pa.Table:
-    keys, _ = slices.unpacked(table["keys"], np.uint64)
+    keys, _ = slices.unpacked_keys(table)
     counts, _ = slices.unpacked(table["counts"], np.int64)
     return pa.table({"total": [int(counts.sum())], "distinct": [len(np.unique(keys))]})
 
@@ -171,6 +172,7 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, prior: fl
     """
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(True)).alias("training"))
     texts, buckets = slices.sliced(docs, F.col("training"))
+    buckets *= order  # so many more hashes come from each text
     packed = "bucket long, slice long, keys binary, counts binary"
     totals = (docs.where("training").select("text").mapInArrow(_distinct_tokens(buckets), packed)
               .groupBy("bucket").applyInArrow(_bucket_totals, "total long, distinct long")

@@ -51,7 +51,7 @@ def _ask_anchors(buckets: int):
 
 def _probe_anchors(table: pa.Table) -> pa.Table:
     """For every hash that slices asked about: is it an anchor, and not its only place?"""
-    keys, offsets = slices.unpacked(table["keys"], np.uint32)
+    keys, offsets = slices.unpacked_keys(table, np.uint32)
     flags, _ = slices.unpacked(table["flags"], np.uint8)
     order = np.argsort(keys)
     new = np.r_[True, keys[order][1:] != keys[order][:-1]]
@@ -89,7 +89,7 @@ def _extend_hits(buckets: int):
         order = np.lexsort((owners, windows))
         windows, owners = windows[order], owners[order]
         first = np.flatnonzero(np.r_[True, windows[1:] != windows[:-1]][:len(windows)])
-        return slices.to_buckets(key[0].as_py(), windows[first], buckets, keys=windows[first], owners=owners[first])
+        return slices.to_buckets(key[0].as_py(), windows[first], buckets, owners=owners[first])
     return run
 
 
@@ -105,7 +105,7 @@ def _later(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 def _earlier_elsewhere(table: pa.Table) -> pa.Table:
     """Tell each slice which of its windows start in an earlier document elsewhere."""
-    keys, offsets = slices.unpacked(table["keys"], np.uint64)
+    keys, offsets = slices.unpacked_keys(table)
     later = _later(keys, slices.unpacked(table["owners"], np.int64)[0])
     return slices.answers(table, keys[later], np.r_[0, np.cumsum(later)][offsets])
 
