@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.llm import (byte_pairs, decontamination, language_model, licenses, near_duplicates, page_archives, pseudonyms,
-                          quality, repeated_passages)
+                          quality, repeated_passages, repeated_strings)
 from cardwise.llm.storage import shared_path
 from cardwise.sources.tables import read_table
 
@@ -54,6 +54,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_digest", "record_type", "refers_to")
 
 
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the long strings that occur earlier; digests of the rest."""
+    return repeated_strings.without_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of all documents and whether the quality rules keep them."""
     return quality.judge_documents(read_table(spark, data_dir, "documents")).select(

@@ -57,14 +57,14 @@ def bucket_cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) * width), len(keys))
 
 
-def _pack(values: np.ndarray) -> bytes:
+def packed(values: np.ndarray) -> bytes:
     """The array's first bytes, then its second ones and so on: those of small numbers
     are mostly zeros, which Spark's compression of shuffled data then removes."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
-def _unpack(packed: bytes, kind) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+def unpacked_value(value: bytes, kind) -> np.ndarray:
+    planes = np.frombuffer(value, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
@@ -78,13 +78,13 @@ def to_buckets(slice_id: int, sorted_keys: np.ndarray, buckets: int, keys: np.nd
     steps = keys - np.r_[keys[:1] * 0, keys[:-1]]
     steps[cuts[used]] = keys[cuts[used]]
     return pa.table({"bucket": pa.array(used, pa.int64()), "slice": pa.array(np.full(len(used), slice_id), pa.int64())}
-                    | {name: pa.array([_pack(values[cuts[k]:cuts[k + 1]]) for k in used], pa.binary())
+                    | {name: pa.array([packed(values[cuts[k]:cuts[k + 1]]) for k in used], pa.binary())
                        for name, values in ({"keys": steps} | columns).items()})
 
 
 def unpacked(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
     """The packed arrays of all rows as one, and where each row's part starts."""
-    parts = [_unpack(value.as_py(), kind) for value in column]
+    parts = [unpacked_value(value.as_py(), kind) for value in column]
     return np.concatenate(parts or [np.zeros(0, kind)]), np.cumsum([0, *map(len, parts)])
 
 
@@ -98,7 +98,7 @@ def unpacked_keys(table: pa.Table, kind=np.uint64) -> tuple[np.ndarray, np.ndarr
 def answers(table: pa.Table, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
     """Send each asking row its part of ``values``."""
     return pa.table({"bucket": table["bucket"], "slice": table["slice"], "answer": pa.array(
-        [_pack(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
+        [packed(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
 
 
 ANSWER = "bucket long, slice long, answer binary"
