@@ -28,7 +28,7 @@ SEED = 32
 #: hash, so that no bucket has to hold all places of a very frequent string.
 CROWDED = 20_000
 #: Texts are hashed and windows compared in pieces of about this many bytes.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _CODES = hashing.mix(np.arange(1, 257, dtype=np.uint64))
 _FACTOR = 0xD1342543DE82EF95
@@ -274,6 +274,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     doc_id comes after all others.
     """
     texts, buckets = slices.sliced(docs)
+    buckets *= 4  # suffixes take more room than hashes
     counts = (texts.groupBy("slice").applyInArrow(_ask_seeds(buckets), "bucket long, slice long, keys binary, counts binary")
               .groupBy("bucket").applyInArrow(_count_seeds, slices.ANSWER))
     repeats = (slices.with_answers(texts, counts, _sort_suffixes(buckets), RUNS)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cardwise.llm import hashing
 
 SLICE_BYTES = 8 << 20
+#: Work on a slice goes through its texts in batches of about this many bytes.
+PIECE_BYTES = 1 << 20
 #: A bucket gets the hashes of about this much text.
 BUCKET_BYTES = 32 << 20
 #: Stands for a null doc_id, which comes after all others.
@@ -38,7 +40,7 @@ def doc_ids(table: pa.Table) -> np.ndarray:
     return table["doc_id"].fill_null(NO_ID).to_numpy()
 
 
-def pieces(table: pa.Table, size: int = hashing.SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def pieces(table: pa.Table, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The table's rows in order, in batches of about ``size`` bytes of text."""
     for batch in table.combine_chunks().to_batches():
         yield from hashing.slices(batch, size=size)
@@ -72,6 +74,7 @@ def to_buckets(slice_id: int, sorted_keys: np.ndarray, buckets: int, keys: np.nd
                **columns: np.ndarray) -> pa.Table:
     """One row for each bucket that the sorted hashes reach: its share of ``keys`` (by
     default the hashes), as steps from one to the next, and of the other arrays."""
+    pa.default_memory_pool().release_unused()  # workers keep what earlier groups needed
     cuts = bucket_cuts(sorted_keys, buckets)
     used = np.flatnonzero(np.diff(cuts))
     keys = sorted_keys if keys is None else keys
