@@ -36,6 +36,14 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
+def _computed(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with ``names`` as the output of a generator. Spark would otherwise move a
+    later filter on them below the steps that compute them, by copying each step into the
+    next one's loops, which takes a power of the text's length."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in names]
+    return docs.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def with_text_statistics(docs: DataFrame) -> DataFrame:
     """Add ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of each
     ``text``; a null text counts as empty.
@@ -59,7 +67,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
         after, before = F.get("_sorted", i + 1), F.get("_sorted", F.when(i > 0, i - 1))
         return F.coalesce(same_window(item, after), F.lit(False)) | F.coalesce(same_window(item, before), F.lit(False))
 
-    return (docs.withColumn("_words", _words(text))
+    counted = (docs.withColumn("_words", _words(text))
             .withColumn("n_words", F.size("_words").cast("long"))
             .withColumn("_windows", F.slice(F.transform("_words", window_hash), F.lit(1), F.greatest(F.col("n_words").cast("int") - 2, F.lit(0))))
             .drop("_words")
@@ -72,6 +80,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
             .withColumn("word_chars", F.length(F.translate(text, _SPACES, "")).cast("long"))
             .withColumn("n_symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"))
             .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")))
+    return _computed(counted, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _line_key(line: Column) -> Column:
@@ -113,7 +122,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
     removed = _sum(F.transform("_lines", lambda line, i: F.when(is_boilerplate(i), line["words"]).otherwise(0).cast("long")))
     left = F.col("n_words") - F.col("n_boilerplate_words")
-    return (with_text_statistics(keyed)
+    judged = (with_text_statistics(keyed)
             .join(boilerplate.withColumnRenamed("row", "_row"), "_row", "left")
             .withColumn("n_boilerplate_words", removed)
             .withColumn("clean_text", F.when(F.size(known) == 0, F.col("text")).otherwise(
@@ -122,3 +131,4 @@ def judge_documents(docs: DataFrame) -> DataFrame:
                         | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_WORDS) & (left >= LEAST_LEFT * F.col("n_words")))
             .drop("_row", "_lines", "_boilerplate"))
+    return _computed(judged, *own)

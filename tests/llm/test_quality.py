@@ -48,3 +48,10 @@ def test_boilerplate_lines(spark):
 
 def test_empty_table(spark):
     assert quality.judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_filter_on_the_verdict_is_not_copied_into_the_statistics(spark):
+    docs = spark.createDataFrame([(1, prose(1, 4000), "shop"), (2, "short", "shop")], "doc_id long, text string, source string")
+    assert [r.doc_id for r in quality.judge_documents(docs).where("kept").collect()] == [1]
+    plan = quality.judge_documents(docs).where("kept")._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("split(" in line for line in plan.split("\n") if line.lstrip(" :+-").startswith("Filter"))
