@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -175,7 +176,7 @@ def _neighbours(runs: list[tuple[list[int], list[bytes]]], befores: list[list[by
     the next on either side to have any window in common."""
     group: list[tuple[int, int]] = []
     waiting, before_it = None, 0
-    for run, place, shared in [*suffix_runs.merged(runs), (-1, 0, 0)]:
+    for run, place, shared in chain(suffix_runs.merged(runs), [(-1, 0, 0)]):
         if waiting is not None and max(before_it, shared) >= 8 + WINDOW - len(befores[waiting[0]][waiting[1]]):
             group.append(waiting)
         if shared < 8 + SEED and group:
@@ -274,7 +275,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     doc_id comes after all others.
     """
     texts, buckets = slices.sliced(docs)
-    buckets *= 4  # suffixes take more room than hashes
+    buckets *= 8  # suffixes take more room than hashes
     counts = (texts.groupBy("slice").applyInArrow(_ask_seeds(buckets), "bucket long, slice long, keys binary, counts binary")
               .groupBy("bucket").applyInArrow(_count_seeds, slices.ANSWER))
     repeats = (slices.with_answers(texts, counts, _sort_suffixes(buckets), RUNS)
