@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwise.operators.loading import distinct_transactions
 from cardwise.operators.spend import type_key
+from cardwise.session import cut_lineage
 
 
 def approx_distinct_cards_by_branch(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -38,40 +39,17 @@ def _hash_unit(seed: int, col: str):
             / float(1 << 53))
 
 
-def approx_heavy_cards(transactions: DataFrame, support: float = 0.001, min_expected: int = 400,
-                       seed: int = 17) -> DataFrame:
-    """Cards with at least ``support`` of all transactions (distinct ids), with
-    their transaction count.
+def approx_heavy_cards(transactions: DataFrame, support: float = 0.001) -> DataFrame:
+    """Cards with at least ``support`` of all transactions, with their transaction count.
 
-    Counting every card exactly would shuffle one row per card from every task,
-    which at scale is nearly the whole table. Instead:
-
-    1. ``N`` is estimated with HyperLogLog++ over the ids (1% relative error).
-    2. A hash sample of ids keeps a fraction ``f`` chosen so that a card at the
-       support threshold expects ``min_expected`` sampled rows; cards reaching
-       half of that are candidates. A card at the threshold falls below half its
-       expectation with probability about ``exp(-min_expected / 8)``.
-    3. Only the candidates are counted exactly, and those with at least
-       ``0.9 * support * N`` (estimated) are returned. For an estimate within 10%
-       of ``N`` (ten standard errors) this keeps every card at ``support * N`` or
-       above and none below half of it.
-
-    Small inputs get ``f = 1``, so the candidates come from exact counts.
+    Each id counts once, however often it was delivered, both for a card and for the
+    total. The counts, one row per card, are kept in the shared checkpoint folder, and
+    the total is their sum.
     """
-    ids = transactions.select("TRANSACTION_ID", "CUST_CC_NO")
-    stats = ids.agg(F.count("*").alias("rows"), F.approx_count_distinct("TRANSACTION_ID", 0.01).alias("n")).first()
-    rows, n_est = stats["rows"] or 0, stats["n"] or 0
-    if rows == 0:
-        return ids.select("CUST_CC_NO", F.lit(0).cast("bigint").alias("est_count")).where(F.lit(False))
-    fraction = min(1.0, min_expected / (support * rows))
-    kept = ids.where(_hash_unit(seed, "TRANSACTION_ID") < fraction) if fraction < 1.0 else ids
-    sampled = distinct_transactions(kept)
-    candidates = (sampled.groupBy("CUST_CC_NO").agg(F.count("*").alias("_s"))
-                  .where(F.col("_s") >= 0.5 * support * rows * fraction)
-                  .select("CUST_CC_NO"))
-    exact = (distinct_transactions(ids.join(candidates, "CUST_CC_NO", "left_semi"))
-             .groupBy("CUST_CC_NO").agg(F.count("*").alias("est_count")))
-    return exact.where(F.col("est_count") >= 0.9 * support * n_est)
+    counts = cut_lineage(distinct_transactions(transactions.select("TRANSACTION_ID", "CUST_CC_NO"))
+                         .groupBy("CUST_CC_NO").agg(F.count("*").alias("est_count")))
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.where(F.col("est_count") >= support * total)
 
 
 def stratified_transaction_sample(transactions: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

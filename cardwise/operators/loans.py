@@ -20,9 +20,9 @@ def ingest_loan_feed(pages: DataFrame):
 
 
 def newest_feed_records(records: DataFrame) -> DataFrame:
-    """One record per Application_ID: the latest ``fetched_at``, then the later
-    element of a page, then the larger url. NULL ids are never merged."""
-    order = F.struct("fetched_at", "element", "url")
+    """One record per Application_ID: the latest ``fetched_at``, then the larger
+    url, then the later element of a page. NULL ids are never merged."""
+    order = F.struct("fetched_at", "url", "element")
     return (records.where(F.col("Application_ID").isNotNull())
             .groupBy("Application_ID")
             .agg(F.max_by(F.struct(*LOAN_FIELDS[1:]), order).alias("_r"))
@@ -158,7 +158,7 @@ SELECT t.url, t.fetched_at, 200, t.element, 'record' FROM typed t WHERE NOT t.re
 
 _NEWEST = """newest AS (
   SELECT * FROM good WHERE Application_ID IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY Application_ID ORDER BY fetched_at DESC, element DESC, url DESC) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY Application_ID ORDER BY fetched_at DESC, url DESC, element DESC) = 1)"""
 
 UPSERT_LOAN_FEED_SQL = f"""WITH {_ELEMENTS}, {_NEWEST}
 SELECT {', '.join(LOAN_FIELDS)} FROM newest

@@ -102,7 +102,10 @@ def explode_feed(pages: DataFrame) -> DataFrame:
     element (``element`` is its 1-based position, ``elem`` the variant value)."""
     v = F.try_parse_json("body")
     arr = F.try_variant_get(v, "$", "array<variant>")
-    page_ok = (F.col("status") == 200) & F.col("_arr").isNotNull()
+    # The parser stops after the first value; text behind it breaks one of these wrappers.
+    whole = (F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"a":'), "body", F.lit("}"))).isNotNull())
+    page_ok = (F.col("status") == 200) & F.col("_arr").isNotNull() & whole
     return (pages
             .withColumn("_arr", F.when(F.col("status") == 200, arr))
             .withColumn("page_ok", F.coalesce(page_ok, F.lit(False)))

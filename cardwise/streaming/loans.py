@@ -41,7 +41,7 @@ class LoanFeedStream:
             rejects = rejects.join(prior.select(*_REJECT_KEY), [
                 rejects[k].eqNullSafe(prior[k]) for k in _REJECT_KEY], "left_anti")
         write_epoch(rejects, self.wh.path("loan_feed_rejects"), epoch_id)
-        order = F.struct("fetched_at", "element", "url")
+        order = F.struct("fetched_at", "url", "element")
         newest = (records.where(F.col("Application_ID").isNotNull()).groupBy("Application_ID")
                   .agg(F.max_by(F.struct(*records.columns), order).alias("_r")).select("_r.*"))
         newest = newest.withColumn(BUCKET, bucket_of("Application_ID", self.buckets))

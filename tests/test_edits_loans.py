@@ -63,6 +63,25 @@ def test_feed_rejects_and_good_records(spark):
                    ("u4", None, "status")]
 
 
+def test_text_behind_the_array_rejects_the_page(spark):
+    good = '[{"Application_ID": "A"}]'
+    bodies = [good, f" {good}\n", f"{good} junk", f"{good}[1]", f"{good},", f"{good}, 1"]
+    pages = spark.createDataFrame([(str(k), T0, 200, b) for k, b in enumerate(bodies)],
+                                  "url string, fetched_at timestamp, status int, body string")
+    records, rejects = loans.parse_feed(pages)
+    assert sorted(r.url for r in records.collect()) == ["0", "1"]
+    assert sorted((r.url, r.reason) for r in rejects.collect()) == [(str(k), "parse") for k in range(2, 6)]
+
+
+def test_larger_url_wins_at_the_same_instant(spark):
+    pages = spark.createDataFrame(
+        [("a", T0, 200, '[{"Application_ID": "X"}, {"Application_ID": "A", "Gender": "Male"}]'),
+         ("b", T0, 200, '[{"Application_ID": "A", "Gender": "Female"}]')],
+        "url string, fetched_at timestamp, status int, body string")
+    newest = loans.newest_feed_records(loans.parse_feed(pages)[0])
+    assert {r.Application_ID: r.Gender for r in newest.collect()} == {"A": "Female", "X": None}
+
+
 def test_upsert_newest_record_wins_and_is_idempotent(spark):
     stored = loans_df(spark, [loan("A1", status="N"), loan("A2"), loan("A2")])
     pages = _pages(spark, [

@@ -118,15 +118,10 @@ def test_approximate_answers_within_stated_error(spark, data_root):
             assert sum(x <= v for x in vals) >= (q - 0.01) * len(vals)
 
 
-def test_heavy_cards_through_the_sampled_path(spark, data_root):
-    tx = clean_transactions(read_table(spark, f"{data_root}/sf0.1", "card_transactions"))
-    d = distinct_transactions(tx)
-    n = d.count()
-    counts = {r.CUST_CC_NO: r["count"] for r in d.groupBy("CUST_CC_NO").count().collect()}
-    # min_expected=20 samples about 5% of the ids at this size
-    heavy = {r.CUST_CC_NO: r.est_count for r in approx.approx_heavy_cards(tx, 0.001, min_expected=20).collect()}
-    assert {c for c, k in counts.items() if k >= 0.001 * n} <= set(heavy)
-    assert all(counts[c] >= 0.0005 * n and abs(e - counts[c]) <= 0.0005 * n for c, e in heavy.items())
+def test_heavy_cards_when_every_id_is_delivered_three_times(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS TRANSACTION_ID", "CAST(id % 1000 % 40 AS STRING) AS CUST_CC_NO")
+    heavy = {r.CUST_CC_NO: r.est_count for r in approx.approx_heavy_cards(rows, 0.02).collect()}
+    assert heavy == {str(k): 25 for k in range(40)}
 
 
 def test_stratified_sample_size_and_repeatability(spark, data_root):
