@@ -9,6 +9,7 @@ so independent jobs never replace each other's files.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,12 @@ from cardwise.sources.warehouse import ROOT_CONF, Warehouse
 
 
 def warehouse_for(spark: SparkSession, job: str, data_dir: str) -> Warehouse:
-    """The warehouse folder of one job over one data folder."""
+    """The warehouse folder of one job over one data folder. A hash of the whole path
+    tells folders of the same name apart."""
     base = spark.conf.get(ROOT_CONF, None) or (
         spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cardwise")
     tag = os.path.basename(data_dir.rstrip("/")).replace(".", "_")
+    tag += "_" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return Warehouse(spark, f"{base}/{job}/{tag}", database=f"cardwise_{job}")
 
 
@@ -124,8 +127,11 @@ def match_customers(spark, data_dir):
 
 
 def customer_login(spark, data_dir):
-    results, _ = lookups.customer_login(raw(spark, data_dir, "identity_requests"),
-                                        customers(spark, data_dir), transactions(spark, data_dir))
+    """Matches of the accepted requests; the rejected ones are stored with their
+    errors in the job's ``rejected_requests`` table."""
+    results, rejected = lookups.customer_login(raw(spark, data_dir, "identity_requests"),
+                                               customers(spark, data_dir), transactions(spark, data_dir))
+    warehouse_for(spark, "customer_login", data_dir).overwrite(rejected, "rejected_requests")
     return results
 
 
@@ -408,7 +414,7 @@ def monthly_spend_forecast(spark, data_dir):
 
 # Version of the streams' stored layout; a new layout starts new state instead
 # of resuming from state written in an older one.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 
 
 def stream_buckets(spark: SparkSession) -> int:
@@ -461,8 +467,7 @@ def stream_orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     log = st.TransactionLog(wh.path("transactions"), [st.orphan_alerts(
         alerts, raw(spark, data_dir, "card_customers"), raw(spark, data_dir, "bank_branches"))])
     log.start(stream_table(spark, data_dir, "card_transactions"), progress)
-    return st.read_alerts(spark, alerts, "TRANSACTION_ID bigint, card_known boolean, ssn_known boolean, "
-                                         "branch_known boolean")
+    return st.read_alerts(spark, alerts, st.ORPHANS)
 
 
 def stream_late_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,7 +477,7 @@ def stream_late_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = wh.path("late_alerts")
     log = st.TransactionLog(wh.path("transactions"), [st.late_arrival_alerts(alerts, 7)])
     log.start(stream_table(spark, data_dir, "card_transactions"), progress)
-    return st.read_latest_alerts(spark, alerts, "TRANSACTION_ID bigint, txn_date date, high_date date, days_late int")
+    return st.read_latest_alerts(spark, alerts)
 
 
 def stream_branch_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``u, v`` string
     pairs, by alternating large-star and small-star rounds (Kiveris et al.,
     2014), which converge in a logarithmic number of rounds.
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     a node to its component's centre: a star forest.
     """
     e = cut_lineage(_symmetric(edges.select("u", "v")))
-    for _ in range(max_rounds):
+    while True:
         # Each star step reads its input twice; the large-star result is kept
         # for the small-star step so that neither recomputes the other.
         large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
@@ -65,8 +65,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         large.unpersist()
         if _is_star_forest(e):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     leaves = e.where(F.col("u") > F.col("v")).select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = e.where(F.col("u") < F.col("v")).select(F.col("u").alias("node"), F.col("u").alias("component"))
     return leaves.unionByName(centres).distinct()

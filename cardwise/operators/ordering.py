@@ -26,7 +26,7 @@ def with_ranges(df: DataFrame, col: str, n_ranges: int | None = None,
     NULL value). Equal values always share a range."""
     n = _range_count(df, n_ranges)
     probs = [i / n for i in range(1, n)]
-    cuts = df.select(F.col(col).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001) if probs else []
+    cuts = df.select(F.col(col).cast("double").alias("_v")).approxQuantile("_v", probs, min(0.001, 0.25 / n)) if probs else []
     splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
     tmp = df.withColumn("_rv", F.col(col).cast("double"))
     if len(splits) < 3:

@@ -57,9 +57,9 @@ class Warehouse:
                   reads_itself: bool = False, files_per_partition: int | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored rows.
 
-        With ``partition_by`` and ``files_per_partition``, rows are first
-        clustered by the partition columns and a hash bucket, so each stored
-        partition gets at most that many files however many tasks write.
+        With ``partition_by``, rows are first clustered by those columns, so that
+        not every task writes a file for every partition; ``files_per_partition``
+        fixes the most files a partition gets.
         """
         if reads_itself:
             df = cut_lineage(df)
@@ -102,9 +102,12 @@ def clustered(df: DataFrame, partition_by, files_per_partition: int | None) -> D
     """Shuffle rows by the partition columns plus a deterministic hash bucket of
     the whole row, so a partition's rows are written by at most
     ``files_per_partition`` tasks (a hot partition still spreads over that
-    many). A no-op without both arguments."""
-    if not partition_by or not files_per_partition:
+    many). Without that number, adaptive execution gives each partition as many
+    tasks as its size needs. A no-op without ``partition_by``."""
+    if not partition_by:
         return df
+    if not files_per_partition:
+        return df.hint("rebalance", *partition_by)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
     return df.repartition(*[F.col(c) for c in partition_by], bucket)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 EPOCH = "_epoch"
 
@@ -14,6 +15,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that the table at ``path`` was written in full once. Spark creates a
+    table's folder as soon as a write begins, so the folder alone proves nothing."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_complete")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path.rstrip("/") + "/_complete")
+
+
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by=()) -> None:
     """Write ``df`` as epoch ``epoch_id`` of the table at ``path``, replacing
     whatever an earlier attempt of the same epoch wrote."""
@@ -22,16 +35,16 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by=()) -> Non
      .partitionBy(*partition_by, EPOCH).parquet(path))
 
 
-def read_epochs(spark: SparkSession, path: str, schema=None, before: int | None = None,
-                upto: int | None = None) -> DataFrame | None:
-    """The rows of all epochs (or those before / up to an epoch); None when the
-    table does not exist yet."""
+def read_epochs(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None,
+                upto: int | None = None) -> DataFrame:
+    """The rows of all epochs (or those before / up to an epoch) with their
+    ``_epoch``. The schema is declared because a table can lack data files: it has
+    no rows before its first write, after a write without rows or a stopped one."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    declared = StructType([f for f in declared.fields if f.name != EPOCH]).add(EPOCH, IntegerType())
     if not path_exists(spark, path):
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
+        return spark.createDataFrame([], declared)
+    df = spark.read.schema(declared).parquet(path)
     if before is not None:
         df = df.where(F.col(EPOCH) < before)
     if upto is not None:
@@ -39,18 +52,6 @@ def read_epochs(spark: SparkSession, path: str, schema=None, before: int | None
     return df
 
 
-def partition_filter(pairs: list[tuple], cols: list[str]) -> Column:
-    """``OR`` of NULL-safe equalities on partition columns, so a scan reads only
-    the partitions a micro-batch touches."""
-    cond = F.lit(False)
-    for values in pairs:
-        term = F.lit(True)
-        for c, v in zip(cols, values):
-            term = term & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
-        cond = cond | term
-    return cond
-
-
 def run_to_end(writer, checkpoint: str, trigger_once: bool = True):
     """Start ``writer`` with its checkpoint and, with ``trigger_once``, process
     everything available now and wait for the end."""

@@ -18,12 +18,11 @@ from cardwise.operators.edits import PATCH_KEY, accepted_edits, apply_patches, f
 from cardwise.operators.validation import validate_customer_edits
 from cardwise.schemas import EDITABLE_FIELDS
 from cardwise.sources.warehouse import Warehouse
-from cardwise.streaming.common import (BUCKET, EPOCH, bucket_of, path_exists, read_epochs, rewrite_buckets,
-                                       run_to_end, touched_buckets, write_epoch)
+from cardwise.streaming.common import (BUCKET, EPOCH, bucket_of, is_complete, mark_complete, read_epochs,
+                                       rewrite_buckets, run_to_end, touched_buckets, write_epoch)
 from cardwise.operators.edits import apply_edits_sql
 
 
-
 class CustomerEditStream:
     """Applies an edit stream to a base customer table stored in ``warehouse``."""
 
@@ -32,55 +31,52 @@ class CustomerEditStream:
         self.base = base_customers.withColumn(BUCKET, bucket_of("CREDIT_CARD_NO", buckets))
         self.buckets = buckets
 
-    def _prior(self, spark, name, epoch_id):
-        return read_epochs(spark, self.wh.path(name), before=epoch_id)
+    def _write_unseen(self, rows: DataFrame, name: str, epoch_id: int) -> DataFrame:
+        """Store the rows whose ``change_id`` no earlier epoch of the table has."""
+        spark, path = rows.sparkSession, self.wh.path(name)
+        seen = read_epochs(spark, path, rows.schema, before=epoch_id).select("change_id")
+        write_epoch(rows.join(seen, "change_id", "left_anti"), path, epoch_id)
+        return read_epochs(spark, path, rows.schema).where(F.col(EPOCH) == epoch_id)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         checked = validate_customer_edits(batch).dropDuplicates(["change_id"])
-        rejected = checked.where(~F.col("accepted"))
-        seen = self._prior(spark, "rejected_edits", epoch_id)
-        if seen is not None:
-            rejected = rejected.join(seen.select("change_id"), "change_id", "left_anti")
-        write_epoch(rejected, self.wh.path("rejected_edits"), epoch_id)
-
-        acc = accepted_edits(batch)
-        done = self._prior(spark, "accepted_edits", epoch_id)
-        if done is not None:
-            acc = acc.join(done.select("change_id"), "change_id", "left_anti")
-        write_epoch(acc.select("change_id", "changed_at", "card_no", "field", "new_value",
-                               "first_key", "last_key", "zip_key"),
-                    self.wh.path("accepted_edits"), epoch_id)
-        delta = fold_edits(read_epochs(spark, self.wh.path("accepted_edits")).where(F.col(EPOCH) == epoch_id),
-                           with_versions=True).withColumn(BUCKET, bucket_of("card_no", self.buckets))
+        self._write_unseen(checked.where(~F.col("accepted")), "rejected_edits", epoch_id)
+        accepted = self._write_unseen(
+            accepted_edits(batch).select("change_id", "changed_at", "card_no", "field", "new_value",
+                                         "first_key", "last_key", "zip_key"), "accepted_edits", epoch_id)
+        delta = fold_edits(accepted, with_versions=True).withColumn(BUCKET, bucket_of("card_no", self.buckets))
         write_epoch(delta, self.wh.path("patch_deltas"), epoch_id, partition_by=[BUCKET])
-        first = not path_exists(spark, self.wh.path("customers"))
-        touched = None if first else touched_buckets(
-            read_epochs(spark, self.wh.path("patch_deltas")).where(F.col(EPOCH) == epoch_id))
+        deltas = read_epochs(spark, self.wh.path("patch_deltas"), delta.schema)
+        first = not is_complete(spark, self.wh.path("customers"))
+        touched = None if first else touched_buckets(deltas.where(F.col(EPOCH) == epoch_id))
         if touched == []:
             return
         base = self.base if touched is None else self.base.where(F.col(BUCKET).isin(touched))
-        patches = current_patches(spark, self.wh.path("patch_deltas"), touched)
+        patches = current_patches(deltas, touched)
         patched = apply_patches(base.drop(BUCKET), patches).withColumn(BUCKET, bucket_of("CREDIT_CARD_NO", self.buckets))
         rewrite_buckets(patched, self.wh.path("customers"), touched)
+        if first:
+            mark_complete(spark, self.wh.path("customers"))
 
     def start(self, stream: DataFrame, checkpoint: str, trigger_once: bool = True):
         return run_to_end(stream.writeStream.foreachBatch(self.process), checkpoint, trigger_once)
 
     def customers(self, spark: SparkSession) -> DataFrame:
-        """The current customer table."""
-        return spark.read.parquet(self.wh.path("customers")).drop(BUCKET)
+        """The current customer table; the given one before the first batch."""
+        if not is_complete(spark, self.wh.path("customers")):
+            return self.base.drop(BUCKET)
+        return spark.read.schema(self.base.schema).parquet(self.wh.path("customers")).drop(BUCKET)
 
 
-def current_patches(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+def current_patches(deltas: DataFrame, buckets: list[int] | None = None) -> DataFrame:
     """Merge patch deltas: for each field the value with the greatest version.
     With ``buckets``, only the patches of those card buckets are read."""
-    d = read_epochs(spark, path)
     if buckets is not None:
-        d = d.where(F.col(BUCKET).isin(buckets))
+        deltas = deltas.where(F.col(BUCKET).isin(buckets))
     aggs = [F.max_by(F.col(f), F.col(f + "__at")).alias(f) for f in EDITABLE_FIELDS]
     aggs += [F.sum("edit_count").alias("edit_count"), F.max("last_changed_at").alias("last_changed_at")]
-    return d.groupBy(*PATCH_KEY).agg(*aggs)
+    return deltas.groupBy(*PATCH_KEY).agg(*aggs)
 
 
 # Reference SQL (DuckDB): the final table equals applying all edits at once,

@@ -3,8 +3,8 @@
 :class:`TransactionLog` is the exactly-once core: each micro-batch is cleaned,
 de-duplicated by ``TRANSACTION_ID`` within itself and against earlier epochs,
 and the rows never seen before are appended under ``YEAR/MONTH/_epoch``. The
-check against earlier epochs reads only the year and month partitions the
-batch touches, so a late delivery costs one partition scan, not a table scan.
+check against earlier epochs reads only ids between the batch's smallest and
+largest, which Parquet statistics let the scan skip to.
 Listeners then turn each epoch's new rows into their own epoch outputs.
 """
 
@@ -23,11 +23,18 @@ from cardwise.operators.quality import LATE_TRANSACTIONS_SQL, ORPHAN_TRANSACTION
 from cardwise.operators.spend import (CUSTOMER_SPEND_SUMMARY_SQL, MONTHLY_SPEND_BY_TYPE_SQL, card_holders,
                                       type_key)
 from cardwise.schemas import CLEAN_TRANSACTION
-from cardwise.streaming.common import EPOCH, partition_filter, read_epochs, write_epoch
+from cardwise.streaming.common import EPOCH, read_epochs, run_to_end, write_epoch
 
 Listener = Callable[[DataFrame, int, "TransactionLog"], None]
 
-
+# What the listeners store.
+TYPE_DELTAS = "Y int, M int, type string, n long, s decimal(38,6)"
+SPEND_DELTAS = "SSN long, n long, s decimal(38,6)"
+ORPHANS = "TRANSACTION_ID long, card_known boolean, ssn_known boolean, branch_known boolean"
+LATE = "TRANSACTION_ID long, txn_date date, high_date date, days_late int"
+BLOCKS = "block long, max_date date"
+WINDOWS = ("txn_date date, BRANCH_CODE long, transaction_count long, total_value double, "
+           "BRANCH_CITY string, BRANCH_STATE string")
 
 class TransactionLog:
     """A de-duplicated transaction table maintained from a stream."""
@@ -37,39 +44,33 @@ class TransactionLog:
         self.listeners = list(listeners or [])
 
     def stored(self, spark: SparkSession, before: int | None = None, upto: int | None = None):
-        return read_epochs(spark, self.path, before=before, upto=upto)
+        return read_epochs(spark, self.path, CLEAN_TRANSACTION, before=before, upto=upto)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The stored rows, one per transaction id, in the cleaned layout."""
-        df = self.stored(spark)
-        if df is None:
-            return spark.createDataFrame([], CLEAN_TRANSACTION)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_TRANSACTION.fields])
+        return self.stored(spark).select(*CLEAN_TRANSACTION.fieldNames())
 
     def new_rows(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """Rows of ``batch`` whose id no earlier epoch stored."""
         spark = batch.sparkSession
         rows = clean_transactions(batch).dropDuplicates(["TRANSACTION_ID"])
-        prior = self.stored(spark, before=epoch_id)
-        if prior is None:
-            return rows
-        # The months of one batch form a small set, bounded by the calendar.
-        months = [(r[0], r[1]) for r in rows.select("YEAR", "MONTH").distinct().collect()]
-        if not months:
-            return rows
-        seen = prior.where(partition_filter(months, ["YEAR", "MONTH"])).select("TRANSACTION_ID")
+        low, high = batch.agg(F.min("TRANSACTION_ID"), F.max("TRANSACTION_ID")).first()
+        seen = (self.stored(spark, before=epoch_id).where(F.col("TRANSACTION_ID").between(low, high))
+                .select("TRANSACTION_ID"))
         return rows.join(seen, "TRANSACTION_ID", "left_anti")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = self.new_rows(batch, epoch_id)
+        fresh = self.new_rows(batch, epoch_id).select(
+            *[F.col(f.name).cast(f.dataType) for f in CLEAN_TRANSACTION.fields])
+        # One file per month, more for months with many rows.
+        fresh = fresh.hint("rebalance", "YEAR", "MONTH")
         write_epoch(fresh, self.path, epoch_id, partition_by=["YEAR", "MONTH"])
         written = self.stored(spark, upto=epoch_id).where(F.col(EPOCH) == epoch_id).drop(EPOCH)
         for listener in self.listeners:
             listener(written, epoch_id, self)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger_once: bool = True):
-        from cardwise.streaming.common import run_to_end
         return run_to_end(stream.writeStream.foreachBatch(self.process), checkpoint, trigger_once)
 
 
@@ -86,9 +87,7 @@ def monthly_type_deltas(path: str) -> Listener:
 
 def monthly_type_totals(spark: SparkSession, path: str) -> DataFrame:
     """Current totals from the epoch deltas (NULL value when every value was NULL)."""
-    d = read_epochs(spark, path)
-    if d is None:
-        return spark.createDataFrame([], "YEAR int, MONTH int, type string, transaction_count bigint, total_value double")
+    d = read_epochs(spark, path, TYPE_DELTAS)
     return (d.groupBy("Y", "M", "type").agg(F.sum("n").alias("transaction_count"), F.sum("s").alias("s"))
             .select(F.col("Y").cast("int").alias("YEAR"), F.col("M").cast("int").alias("MONTH"), "type",
                     F.col("transaction_count").cast("bigint"), cents("s").alias("total_value")))
@@ -109,10 +108,7 @@ def customer_spend_deltas(path: str, customers: DataFrame) -> Listener:
 def customer_spend_totals(spark: SparkSession, path: str, customers: DataFrame) -> DataFrame:
     """Every SSN of the customer table with its running count and exact total."""
     ssns = customers.select("SSN").distinct()
-    d = read_epochs(spark, path)
-    if d is None:
-        return ssns.select("SSN", F.lit(0).cast("bigint").alias("transaction_count"),
-                           F.lit(None).cast("double").alias("total_value"))
+    d = read_epochs(spark, path, SPEND_DELTAS)
     sums = d.groupBy("SSN").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     return (ssns.join(sums, "SSN", "left")
             .select("SSN", F.coalesce("n", F.lit(0)).cast("bigint").alias("transaction_count"),
@@ -132,12 +128,12 @@ _BLOCK_BITS = 20
 
 
 def late_arrival_alerts(path: str, lateness_days: int = 7) -> Listener:
-    """Per epoch: alerts for transactions that became late with this epoch.
+    """Per epoch: one alert for each transaction that became late with it.
 
     Lateness only grows as rows with smaller ids arrive (the running maximum
-    can only rise), so a transaction once late stays late; an epoch re-issues
-    its alert only when its ``high_date`` rose, and :func:`read_latest_alerts`
-    keeps the newest version, one row per transaction.
+    can only rise), so a transaction once late stays late and is alerted once.
+    Its ``high_date`` can still rise; the values are kept apart from the alerts,
+    in ``<path>_values``, and :func:`read_latest_alerts` reads the newest.
 
     Only rows with an id at or above the smallest new id can change. The rows
     below it are summarised by their greatest date: whole blocks of 2^20 ids
@@ -145,7 +141,7 @@ def late_arrival_alerts(path: str, lateness_days: int = 7) -> Listener:
     the smallest new id is scanned, with a filter on the id that Parquet
     statistics can skip row groups with.
     """
-    summary_path = path.rstrip("/") + "_blocks"
+    summary_path, values_path = path.rstrip("/") + "_blocks", path.rstrip("/") + "_values"
 
     def listen(new: DataFrame, epoch_id: int, log: TransactionLog) -> None:
         spark = new.sparkSession
@@ -156,13 +152,11 @@ def late_arrival_alerts(path: str, lateness_days: int = 7) -> Listener:
                     summary_path, epoch_id)
         lowest = dated.agg(F.min("TRANSACTION_ID")).first()[0]
         if lowest is None:
-            write_epoch(spark.createDataFrame([], "TRANSACTION_ID bigint, txn_date date, high_date date, days_late int"),
-                        path, epoch_id)
             return
         low_block = lowest >> _BLOCK_BITS
         stored = log.stored(spark, upto=epoch_id).where(valid).select(
             "TRANSACTION_ID", F.make_date("YEAR", "MONTH", "DAY").alias("txn_date"))
-        blocks_below = (read_epochs(spark, summary_path, upto=epoch_id)
+        blocks_below = (read_epochs(spark, summary_path, BLOCKS, upto=epoch_id)
                         .where(F.col("block") < low_block).agg(F.max("max_date")).first()[0])
         in_block = (stored.where((F.col("TRANSACTION_ID") >= (low_block << _BLOCK_BITS))
                                  & (F.col("TRANSACTION_ID") < lowest))
@@ -174,13 +168,15 @@ def late_arrival_alerts(path: str, lateness_days: int = 7) -> Listener:
             sentinel = spark.createDataFrame([(lowest - 1, below)], "TRANSACTION_ID bigint, txn_date date")
             suffix = suffix.unionByName(sentinel)
         late = late_from_dated(suffix, lateness_days).where(F.col("TRANSACTION_ID") >= lowest)
-        earlier = read_epochs(spark, path, before=epoch_id)
-        if earlier is not None:
-            known = latest_per_key(earlier, "TRANSACTION_ID").select(
-                "TRANSACTION_ID", F.col("high_date").alias("_known_high"))
-            late = (late.join(known, "TRANSACTION_ID", "left")
-                    .where(~F.col("high_date").eqNullSafe(F.col("_known_high"))).drop("_known_high"))
-        write_epoch(late, path, epoch_id)
+        earlier = read_epochs(spark, values_path, LATE, before=epoch_id)
+        known = latest_per_key(earlier, "TRANSACTION_ID").select(
+            "TRANSACTION_ID", F.col("high_date").alias("_known_high"))
+        write_epoch(late.join(known, "TRANSACTION_ID", "left")
+                    .where(~F.col("high_date").eqNullSafe(F.col("_known_high"))).drop("_known_high"),
+                    values_path, epoch_id)
+        changed = read_epochs(spark, values_path, LATE).where(F.col(EPOCH) == epoch_id).drop(EPOCH)
+        alerted = read_epochs(spark, path, LATE, before=epoch_id).select("TRANSACTION_ID")
+        write_epoch(changed.join(alerted, "TRANSACTION_ID", "left_anti"), path, epoch_id)
     return listen
 
 
@@ -192,18 +188,12 @@ def latest_per_key(df: DataFrame, key: str) -> DataFrame:
 
 def read_alerts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All alerts of all epochs."""
-    d = read_epochs(spark, path)
-    if d is None:
-        return spark.createDataFrame([], schema)
-    return d.drop(EPOCH)
+    return read_epochs(spark, path, schema).drop(EPOCH)
 
 
-def read_latest_alerts(spark: SparkSession, path: str, schema: str, key: str = "TRANSACTION_ID") -> DataFrame:
-    """One alert per key, its newest version."""
-    d = read_epochs(spark, path)
-    if d is None:
-        return spark.createDataFrame([], schema)
-    return latest_per_key(d, key).drop(EPOCH)
+def read_latest_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The late-arrival alerts, each with its newest ``high_date`` and ``days_late``."""
+    return latest_per_key(read_epochs(spark, path.rstrip("/") + "_values", LATE), "TRANSACTION_ID").drop(EPOCH)
 
 
 # ---------------------------------------------------------------------------------- event-time windows
@@ -245,10 +235,7 @@ def window_sink(path: str):
 
 
 def latest_windows(spark: SparkSession, path: str) -> DataFrame:
-    d = read_epochs(spark, path)
-    if d is None:
-        return spark.createDataFrame([], "txn_date date, BRANCH_CODE bigint, transaction_count bigint, "
-                                         "total_value double, BRANCH_CITY string, BRANCH_STATE string")
+    d = read_epochs(spark, path, WINDOWS)
     w = Window.partitionBy("txn_date", "BRANCH_CODE").orderBy(F.col(EPOCH).desc())
     return (d.withColumn("_r", F.row_number().over(w)).where("_r = 1")
             .select("txn_date", "BRANCH_CODE", "transaction_count", "total_value", "BRANCH_CITY", "BRANCH_STATE"))

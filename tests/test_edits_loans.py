@@ -73,6 +73,14 @@ def test_text_behind_the_array_rejects_the_page(spark):
     assert sorted((r.url, r.reason) for r in rejects.collect()) == [(str(k), "parse") for k in range(2, 6)]
 
 
+def test_a_record_with_a_repeated_field_costs_only_itself(spark):
+    body = '[{"Application_ID": "A"}, {"Application_ID": "B", "Application_ID": "C"}, {"Application_ID": "D"}]'
+    pages = spark.createDataFrame([("u", T0, 200, body)], "url string, fetched_at timestamp, status int, body string")
+    records, rejects = loans.parse_feed(pages)
+    assert sorted(r.Application_ID for r in records.collect()) == ["A", "D"]
+    assert [(r.element, r.reason) for r in rejects.collect()] == [(2, "record")]
+
+
 def test_larger_url_wins_at_the_same_instant(spark):
     pages = spark.createDataFrame(
         [("a", T0, 200, '[{"Application_ID": "X"}, {"Application_ID": "A", "Gender": "Male"}]'),

@@ -5,9 +5,10 @@ import os
 import tempfile
 
 import pytest
+import rows
 from pyspark.sql import functions as F
 
-from cardwise import schemas
+from cardwise import jobs, schemas
 from cardwise.operators import edits, loans, quality, spend
 from cardwise.operators.loading import clean_customers, clean_transactions, distinct_transactions
 from cardwise.sources.tables import read_table, stream_table
@@ -64,7 +65,7 @@ def test_transaction_log_and_listeners(spark, data_root, scratch, src):
     assert _rows(st.monthly_type_totals(spark, os.path.join(wh, "types"))) == _rows(spend.monthly_spend_by_type(clean))
     summary = spend.customer_spend_summary(clean, clean_customers(cust)).select("SSN", "transaction_count", "total_value")
     assert _rows(st.customer_spend_totals(spark, os.path.join(wh, "spend"), cust)) == _rows(summary)
-    alerts = st.read_latest_alerts(spark, os.path.join(wh, "late"), "")
+    alerts = st.read_latest_alerts(spark, os.path.join(wh, "late"))
     assert alerts.groupBy("TRANSACTION_ID").count().where("count > 1").count() == 0
     assert _rows(alerts.select("TRANSACTION_ID", "txn_date", "high_date", "days_late")) == \
         _rows(quality.late_transactions(clean, 7))
@@ -97,3 +98,63 @@ def test_loan_stream_matches_upsert(spark, data_root, scratch, src):
         _rows(loans.upsert_loan_feed(stored, pages))
     _, rejects = loans.ingest_loan_feed(pages)
     assert _rows(wh.read("loan_feed_rejects").drop("_epoch")) == _rows(rejects)
+
+
+def _edits(spark, data, accepted):
+    """The edits of the table that pass validation, or those that fail it."""
+    e = read_table(spark, data, "customer_edits")
+    good = edits.accepted_edits(e).select("change_id").distinct()
+    return e.join(good, "change_id", "left_semi" if accepted else "left_anti")
+
+
+def test_edit_stream_survives_a_stopped_first_write_and_one_sided_batches(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    base = clean_customers(read_table(spark, data, "card_customers"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="edits-", dir=scratch))
+    job = CustomerEditStream(wh, base)
+    assert job.customers(spark).count() == base.count()
+    os.makedirs(wh.path("customers"))  # a write that stopped leaves an empty folder
+    job.process(_edits(spark, data, accepted=False), 0)
+    assert job.customers(spark).count() == base.count()
+    job.process(_edits(spark, data, accepted=True), 1)
+    patches = edits.fold_edits(edits.accepted_edits(read_table(spark, data, "customer_edits")), with_versions=True)
+    columns = schemas.CLEAN_CUSTOMER.fieldNames()
+    assert _rows(job.customers(spark).select(*columns)) == _rows(edits.apply_patches(base, patches).select(*columns))
+
+
+def test_loan_stream_survives_a_stopped_first_write_and_empty_batches(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    pages, stored = (read_table(spark, data, n) for n in ("loan_feed_pages", "loan_applications"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="loans-", dir=scratch))
+    job = LoanFeedStream(wh, stored)
+    os.makedirs(wh.path("loan_applications"))
+    job.process(pages.limit(0), 0)
+    assert _rows(job.loans(spark)) == _rows(stored.distinct())
+    job.process(pages, 1)
+    assert _rows(job.loans(spark)) == _rows(loans.upsert_loan_feed(stored, pages))
+
+
+def test_transaction_streams_without_alerts_and_after_a_stopped_first_write(spark, scratch):
+    wh = tempfile.mkdtemp(prefix="log-", dir=scratch)
+    path, late, orphans = (os.path.join(wh, name) for name in ("transactions", "late", "orphans"))
+    os.makedirs(path)
+    log = st.TransactionLog(path, [st.late_arrival_alerts(late, 7), st.orphan_alerts(
+        orphans, rows.customers_df(spark, [rows.customer()]), rows.branches_df(spark, [rows.branch()]))])
+    log.process(rows.transactions_df(spark, [rows.txn(10, day=3), rows.txn(11, day=4)]), 0)
+    log.process(rows.transactions_df(spark, [rows.txn(11, day=4)]), 1)
+    assert log.table(spark).count() == 2
+    assert st.read_latest_alerts(spark, late).count() == st.read_alerts(spark, orphans, st.ORPHANS).count() == 0
+
+
+def test_a_late_transaction_is_alerted_once_while_its_high_date_rises(spark, scratch):
+    wh = tempfile.mkdtemp(prefix="log-", dir=scratch)
+    late = os.path.join(wh, "late")
+    log = st.TransactionLog(os.path.join(wh, "transactions"), [st.late_arrival_alerts(late, 7)])
+    log.process(rows.transactions_df(spark, [rows.txn(10, day=20), rows.txn(11, day=3)]), 0)
+    log.process(rows.transactions_df(spark, [rows.txn(9, day=25)]), 1)
+    assert [r.TRANSACTION_ID for r in st.read_alerts(spark, late, st.LATE).collect()] == [11]
+    assert [(r.TRANSACTION_ID, r.days_late) for r in st.read_latest_alerts(spark, late).collect()] == [(11, 22)]
+
+
+def test_folders_of_one_name_keep_their_own_state(spark):
+    assert jobs.warehouse_for(spark, "load", "/a/data").root != jobs.warehouse_for(spark, "load", "/b/data").root
