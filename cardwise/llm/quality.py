@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 LEAST_WORDS = 50
 #: Documents fail if more than this share of their words lies in repeated windows.
 REPEATED_PERCENT = 50
-#: A line is boilerplate if at least so many different texts of its host have it ...
+#: A line is boilerplate if at least so many different texts of its host have it,
+#: however large the host is.
 LINE_TEXTS = 10
-#: ... and more than this share of them.
-LINE_SHARE = 0.1
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
 
@@ -100,35 +99,34 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     own = ["base_failed", "n_boilerplate_words", "clean_text", "kept"]
     host = F.coalesce("source", F.lit(""))
-    keyed = (docs.drop(*own).withColumn("_row", F.xxhash64("doc_id", "text"))
-             .withColumn("_lines", F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.struct(
-                 _line_key(line).alias("key"), F.size(_words(line)).alias("words")))))
+    keyed = docs.drop(*own).withColumn("_row", F.xxhash64("doc_id", "text"))
     lines = (docs.select("doc_id", host.alias("host"), F.xxhash64("text").alias("text_key"),
                          F.xxhash64("doc_id", "text").alias("row"),
                          F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
              .where("line is not null"))
-    hosts = docs.groupBy(host.alias("host")).agg(F.countDistinct(F.xxhash64("text")).alias("host_texts"))
     # Copies fold into one row per text before texts are counted per line.
     frequent = (lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("first_id"))
                 .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("first_id").alias("first_id"))
-                .where(F.col("texts") >= LINE_TEXTS).join(hosts, "host")
-                .where(F.col("texts") > LINE_SHARE * F.col("host_texts")).select("host", "line", "first_id"))
+                .where(F.col("texts") >= LINE_TEXTS).select("host", "line", "first_id"))
     boilerplate = (lines.join(frequent, ["host", "line"]).where("doc_id is null or doc_id > first_id")
                    .groupBy("row").agg(F.collect_set("line").alias("_boilerplate")))
     known = F.coalesce("_boilerplate", F.array().cast("array<bigint>"))
 
-    def is_boilerplate(i: Column) -> Column:
-        return F.coalesce(F.array_contains(known, F.get("_lines", i)["key"]), F.lit(False))
+    def is_boilerplate(line: Column) -> Column:
+        return F.coalesce(F.array_contains(known, _line_key(line)), F.lit(False))
 
-    removed = _sum(F.transform("_lines", lambda line, i: F.when(is_boilerplate(i), line["words"]).otherwise(0).cast("long")))
+    # Only texts with such lines are split again, after the exchange.
+    text_lines = F.split("text", "\n")
+    removed = F.when(F.size(known) == 0, F.lit(0).cast("long")).otherwise(_sum(F.transform(
+        F.filter(text_lines, is_boilerplate), lambda line: F.size(_words(line)).cast("long"))))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     judged = (with_text_statistics(keyed)
             .join(boilerplate.withColumnRenamed("row", "_row"), "_row", "left")
             .withColumn("n_boilerplate_words", removed)
             .withColumn("clean_text", F.when(F.size(known) == 0, F.col("text")).otherwise(
-                F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~is_boilerplate(i)), "\n")))
+                F.array_join(F.filter(text_lines, lambda line: ~is_boilerplate(line)), "\n")))
             .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                         | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_WORDS) & (left >= LEAST_LEFT * F.col("n_words")))
-            .drop("_row", "_lines", "_boilerplate"))
+            .drop("_row", "_boilerplate"))
     return _computed(judged, *own)

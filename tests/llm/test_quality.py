@@ -46,6 +46,14 @@ def test_boilerplate_lines(spark):
     assert not any(got[i].kept for i in range(300, 304)) and all(got[i].base_failed for i in range(300, 304))
 
 
+def test_shared_line_of_a_large_host(spark):
+    """Twelve of 300 texts share a line: few of the host's, but enough to be boilerplate."""
+    rows = [(i, prose(i, 60) + ("\nRead our other pages" if i % 25 == 0 else ""), "large") for i in range(300)]
+    got = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in got.where("n_boilerplate_words = 4").collect()} == set(range(25, 300, 25))
+    assert got.where("n_boilerplate_words not in (0, 4)").count() == 0
+
+
 def test_empty_table(spark):
     assert quality.judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
 
