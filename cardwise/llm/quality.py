@@ -24,7 +24,6 @@ LEAST_LEFT = 0.3
 #: Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 _SPACES = " \t\n\x0b\f\r"
 _GAP = r"[\x20\x09-\x0D]+"
-_INDEX_BITS = 24
 
 
 def _words(text: Column) -> Column:
@@ -48,31 +47,24 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     ``text``; a null text counts as empty.
 
     Repeated three-word windows are found by sorting the text's window hashes, each
-    joined with its position in one integer; neighbours are then compared by their
-    complete hashes.
+    with its position, and comparing neighbours.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    low = (1 << _INDEX_BITS) - 1
 
     def window_hash(word: Column, i: Column) -> Column:
         return F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2))
 
-    def same_window(item: Column, other: Column) -> Column:
-        return ((F.shiftright(item, _INDEX_BITS) == F.shiftright(other, _INDEX_BITS))
-                & (F.get("_windows", item.bitwiseAND(F.lit(low))) == F.get("_windows", other.bitwiseAND(F.lit(low)))))
-
     def repeated(item: Column, i: Column) -> Column:
         after, before = F.get("_sorted", i + 1), F.get("_sorted", F.when(i > 0, i - 1))
-        return F.coalesce(same_window(item, after), F.lit(False)) | F.coalesce(same_window(item, before), F.lit(False))
+        return F.coalesce(item["hash"] == after["hash"], F.lit(False)) | F.coalesce(item["hash"] == before["hash"], F.lit(False))
 
     counted = (docs.withColumn("_words", _words(text))
             .withColumn("n_words", F.size("_words").cast("long"))
             .withColumn("_windows", F.slice(F.transform("_words", window_hash), F.lit(1), F.greatest(F.col("n_words").cast("int") - 2, F.lit(0))))
             .drop("_words")
-            .withColumn("_sorted", F.sort_array(F.transform("_windows", lambda h, i: F.shiftleft(
-                F.shiftright(h, _INDEX_BITS), _INDEX_BITS).bitwiseOR(i.cast("long")))))
-            .withColumn("_found", F.sort_array(F.transform(F.filter("_sorted", repeated), lambda x: x.bitwiseAND(F.lit(low)))))
+            .withColumn("_sorted", F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at")))))
+            .withColumn("_found", F.sort_array(F.transform(F.filter("_sorted", repeated), lambda window: window["at"])))
             .withColumn("n_repeat_words", _sum(F.transform("_found", lambda at, i: F.least(
                 F.lit(3).cast("long"), F.coalesce(F.get("_found", i + 1) - at, F.lit(3).cast("long"))))))
             .drop("_windows", "_sorted", "_found")

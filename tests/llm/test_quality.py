@@ -29,6 +29,13 @@ def test_statistics_equal_brute_force(spark, documents, corpus):
         assert got == {i: brute_force(t) for i, t in texts}
 
 
+def test_repeated_windows_with_similar_hashes(spark):
+    """The hashes of "w1325644 b c" and "w1355751 b c" agree in their upper 40 bits."""
+    text = "w1325644 b c 1 w1355751 b c 2 w1325644 b c 3 w1355751 b c 4"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert quality.with_text_statistics(docs).first().n_repeat_words == brute_force(text)[-1] == 12
+
+
 def test_boilerplate_lines(spark):
     notice = "Subscribe to our   newsletter today"
     rows = [(i, prose(i, 90) + "\n" + (notice if i % 2 else notice.upper()), "shop") for i in range(30)]
