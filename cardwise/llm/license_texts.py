@@ -1,4 +1,26 @@
-"""Well-known licence texts and notices, by identifier."""
+"""Well-known licence texts and notices, by identifier.
+
+Long licences are stored whole in ``license_files``, each under its identifier.
+"""
+
+import re
+from importlib.resources import files
+
+_END = "END OF TERMS AND CONDITIONS"
+#: The Free Software Foundation has moved; older copies name the second address.
+_ADDRESSES = (r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301,?\s+USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA")
+
+
+def _long_licenses() -> list[tuple[str, str]]:
+    """Each stored licence, with and without the appendix on how to apply it."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda file: file.name):
+        text = file.read_text("utf-8")
+        for copy in dict.fromkeys([text, re.sub(*_ADDRESSES, text)]):
+            terms, end, _ = copy.partition(_END)
+            found += [(file.name.removesuffix(".txt"), t) for t in dict.fromkeys([copy, terms + end, terms])]
+    return found
+
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
 NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
@@ -72,4 +94,5 @@ products derived from this software without specific prior written permission.
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("all-rights-reserved", "All rights reserved."),
+    *_long_licenses(),
 ]

@@ -33,7 +33,7 @@ def canonical_lines(text: Column) -> Column:
     anything but letters and digits as single spaces; blank lines are left out."""
     lines = F.filter(F.split(F.lower(text), "\n"), lambda line: ~line.rlike(COPYRIGHT_LINE))
     plain = F.regexp_replace(F.array_join(lines, "\n"), r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:

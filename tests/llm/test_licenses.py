@@ -21,3 +21,12 @@ def test_every_known_text_finds_itself(spark):
     docs = spark.createDataFrame(list(enumerate(t for _, t in LICENSES)), "doc_id long, text string")
     got = {(r.doc_id, r.license_id) for r in scan_licenses(docs).where("whole_text").collect()}
     assert got == {(i, name) for i, (name, _) in enumerate(LICENSES)}
+
+
+def test_long_licenses_are_recognised_whole(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC-BY-SA-4.0", "CC0-1.0", "Unlicense"]
+    texts = [max((text for known, text in LICENSES if known == name), key=len, default="") for name in names]
+    assert all(len(text) > 1000 for text in texts)
+    copies = [text.replace("\n", "\r\n").replace("http:", "https:").upper() for text in texts]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert {(r.doc_id, r.license_id) for r in scan_licenses(docs).where("whole_text").collect()} == set(enumerate(names))
