@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardwise.llm import hashing, slices
 
 #: Longest n-gram.
-ORDER = 2
+ORDER = 3
 #: Weight of the shorter history, in words seen.
 PRIOR = 100.0
 #: Added to every word's count; unseen words share one such count.

@@ -53,6 +53,12 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert all(r.score > r.base_score for r in got.collect())
 
 
+def test_two_words_before_count(spark):
+    rows = [(i, "red stone falls" if i % 2 else "blue stone rolls") for i in range(40)] + [(100, "red stone falls"), (101, "red stone rolls")]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert got[100] > got[101] + 0.01
+
+
 def test_no_training_texts_and_empty_table(spark):
     schema = "doc_id long, text string"
     assert score_texts(spark.createDataFrame([], schema), F.lit(True)).collect() == []
