@@ -20,8 +20,12 @@ CARD = r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|\d{4}[ -]?\d{6}[ -]?\d{5}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-DATE = r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4}"
-PATTERN = (rf"{EMAIL}|(?<![\p{{L}}\p{{N}}])(?<!\d\.)(?:{PHONE}|{SOCIAL}|{DATE}|{ADDRESS}|{CARD})(?![\p{{L}}\p{{N}}]|\.\d)")
+DATE = r"\d{4}-\d{1,2}-\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4}"
+_BEFORE, _AFTER = r"(?<![\p{L}\p{N}])(?<!\d\.)", r"(?![\p{L}\p{N}]|\.\d)"
+#: Matches nothing, so that the search goes on at the next group of digits.
+CARD_AHEAD = rf"{_BEFORE}(?=({CARD}){_AFTER})"
+#: The pattern for a text is these two around its cards. A time may follow a date after a T.
+PATTERN = (rf"{EMAIL}|{_BEFORE}(?:(?:{DATE})(?=[Tt]\d{{2}})|(?:{PHONE}|{SOCIAL}|{DATE}|{ADDRESS}", rf"){_AFTER})")
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -113,8 +117,10 @@ def _social(value: Column, key: str) -> Column:
 def _date(value: Column, key: str) -> Column:
     """Dates move within 1901-2000 (36,525 days, 75 x 487) or 2001-2099 (36,159 days,
     51 x 709). Day or month may come first in the slash form; the second is tried first."""
+    padded = F.regexp_replace(value, r"(?<!\d)(\d)(?!\d)", "0$1")
+
     def moved(pattern: str) -> Column:
-        day = F.try_to_timestamp(value, F.lit(pattern)).cast("date")
+        day = F.try_to_timestamp(padded, F.lit(pattern)).cast("date")
         early = day < F.lit("2001-01-01").cast("date")
         first = F.when(early, F.lit("1901-01-01")).otherwise(F.lit("2001-01-01")).cast("date")
         wide = F.when(early, 487).otherwise(709)
@@ -122,8 +128,10 @@ def _date(value: Column, key: str) -> Column:
         pair = feistel(F.floor(days / wide), days % wide, F.when(early, 75).otherwise(51), wide, key, "date")
         made = F.get(F.transform(F.array(pair), lambda p: F.date_format(F.date_add(first, (p["x"] * wide + p["y"]).cast("int")), pattern)), F.lit(0))
         return F.when(day.between(F.lit("1901-01-01"), F.lit("2099-12-31")), made)
-    return (F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("dd.MM.yyyy"))
+    made = (F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("dd.MM.yyyy"))
             .otherwise(F.coalesce(moved("MM/dd/yyyy"), moved("dd/MM/yyyy"))))
+    # A date with a one-digit part is written without leading zeros.
+    return F.get(F.transform(F.array(made), lambda m: F.when(F.length(value) < 10, F.regexp_replace(m, r"(?<!\d)0", "")).otherwise(m)), F.lit(0))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -160,6 +168,14 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(matches(ADDRESS), _address(value, key)).otherwise(_card(value, key)))
 
 
+def _pattern(text: Column) -> Column:
+    """What to look for in ``text``: its cards are those candidates, starting at any group
+    of digits, whose check digit is right."""
+    cards = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(CARD_AHEAD), F.lit(1))),
+                     lambda value: _check_sum(_digits(value)) % 10 == 0)
+    return F.concat(F.lit(PATTERN[0]), F.array_join(F.transform(cards, lambda value: F.concat(F.lit("|"), value)), ""), F.lit(PATTERN[1]))
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and ``n_pseudonyms``.
 
@@ -168,11 +184,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     as they are. A null text stays null and counts none. Rows are treated where they
     are, each alike; the other columns pass through.
     """
-    found = F.transform(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)), lambda value: F.struct(
+    found = F.transform(F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)), lambda value: F.struct(
         value.alias("old"), pseudonym(value, key).alias("new")))
-    return (docs.withColumn("_found", found)
+    return (docs.withColumn("_pattern", _pattern(F.col("text"))).withColumn("_found", found)
             .withColumn("n_pseudonyms", F.coalesce(F.size(F.filter("_found", lambda v: v["new"].isNotNull())), F.lit(0)).cast("long"))
             .withColumn("text", F.when(F.col("n_pseudonyms") <= 0, F.col("text")).otherwise(F.array_join(F.transform(
-                F.split("text", PATTERN), lambda piece, i: F.concat(piece, F.coalesce(
+                F.split("text", F.col("_pattern")), lambda piece, i: F.concat(piece, F.coalesce(
                     F.get("_found", i)["new"], F.get("_found", i)["old"], F.lit("")))), "")))
-            .withColumn("n_pseudonyms", F.greatest("n_pseudonyms", F.lit(0).cast("long"))).drop("_found"))
+            .withColumn("n_pseudonyms", F.greatest("n_pseudonyms", F.lit(0).cast("long"))).drop("_found", "_pattern"))

@@ -56,3 +56,17 @@ def test_invalid_values_and_odd_texts_stay(spark):
     docs = spark.createDataFrame([(1, None, 7)], "doc_id long, text string, n_chars long")
     assert pseudonymise(docs, KEY).collect()[0].asDict() == {"doc_id": 1, "text": None, "n_chars": 7, "n_pseudonyms": 0}
     assert pseudonymise(docs.limit(0), KEY).collect() == []
+
+
+def test_cards_behind_other_numbers(spark):
+    card, short = "4111 1111 1111 1111", "378282246310005"
+    alone, short_alone, *got = mapped(spark, [card, short, f"order 1234 {card}", f"2024 {short}.", f"7 {card} {card} 12 a", f"{card} 2nd"])
+    assert alone != card and short_alone != short
+    assert got == [f"order 1234 {alone}", f"2024 {short_alone}.", f"7 {alone} {alone} 12 a", f"{alone} 2nd"]
+
+
+def test_dates_with_times_and_short_parts(spark):
+    plain, *got = mapped(spark, ["1985-03-07", "at 1985-03-07T00:00:00Z", "3/7/1985", "7.3.1985"])
+    day = datetime.strptime(plain, "%Y-%m-%d")
+    assert plain != "1985-03-07"
+    assert got == [f"at {plain}T00:00:00Z", f"{day.month}/{day.day}/{day.year}", f"{day.day}.{day.month}.{day.year}"]
