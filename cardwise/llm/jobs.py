@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import (byte_pairs, decontamination, language_model, licenses, near_duplicates, page_archives, pseudonyms,
-                          quality, repeated_passages, repeated_strings)
+from cardwise.llm import (byte_pairs, decontamination, infilling, language_model, licenses, near_duplicates,
+                          page_archives, pseudonyms, quality, repeated_passages, repeated_strings)
 from cardwise.llm.storage import shared_path
 from cardwise.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def pseudonym_key(spark: SparkSession) -> str:
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that are, or name on a line, a known licence."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle forms of all documents; digests of the outputs and of the texts
+    restored from them."""
+    return infilling.round_trip(read_table(spark, data_dir, "documents")).withColumnRenamed("n_chars", "n")
