@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.llm import (byte_pairs, decontamination, infilling, language_model, licenses, near_duplicates,
-                          page_archives, pseudonyms, quality, repeated_passages, repeated_strings)
+                          near_vectors, page_archives, pseudonyms, quality, repeated_passages, repeated_strings)
 from cardwise.llm.storage import shared_path
 from cardwise.sources.tables import read_table
 
@@ -87,3 +87,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill-in-the-middle forms of all documents; digests of the outputs and of the texts
     restored from them."""
     return infilling.round_trip(read_table(spark, data_dir, "documents")).withColumnRenamed("n_chars", "n")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embedding vectors, whatever their labels."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
