@@ -41,6 +41,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def lowered(flat: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[flat]
+
+
 def powers(factor: np.uint64, n: int) -> np.ndarray:
     """``factor`` to the powers 0 to n - 1, modulo 2**64."""
     out = np.full(n, factor, np.uint64)

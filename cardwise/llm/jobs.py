@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import (byte_pairs, decontamination, infilling, language_model, licenses, near_duplicates,
-                          near_vectors, page_archives, pseudonyms, quality, repeated_passages, repeated_strings)
+from cardwise.llm import (byte_pairs, collocations, decontamination, infilling, language_model, licenses,
+                          near_duplicates, near_vectors, page_archives, pseudonyms, quality, repeated_passages, repeated_strings)
 from cardwise.llm.storage import shared_path
 from cardwise.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embedding vectors, whatever their labels."""
     return near_vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest word combinations of each language over all documents."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
