@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,9 +163,10 @@ def _spell_out(bits, longer_bits):
                     at = np.flatnonzero(_runs(pairs, n))
                     at = at[in_map(longer_bits.value, keys[at])]
                 keys, first = np.unique(keys[at], return_index=True)
-                new = ~np.isin(keys, known)
+                place = np.searchsorted(known, keys)
+                new = known[np.minimum(place, len(known) - 1)] != keys if len(known) else np.ones(len(keys), bool)
                 if new.any():
-                    known = np.concatenate([known, keys[new]])
+                    known = np.insert(known, place[new], keys[new])
                     yield part.spelled(at[first[new]], n)
     return run
 
@@ -237,15 +239,24 @@ class PhraseTrie:
             yield states
 
 
-def _walk(shared):
+def _built(table: pa.Table) -> pa.Table:
+    """The states of a shard's phrases; its first row carries the trie."""
+    trie = PhraseTrie(table)
+    states, trie.ends = trie.ends, None
+    return pa.table({"shard": table["shard"], "lang": table["lang"], "phrase": table["phrase"], "state": states,
+                     "trie": pa.array([cloudpickle.dumps(trie)] + [None] * (table.num_rows - 1), pa.binary())})
+
+
+def _walk(shared, shard: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
+        trie = cloudpickle.loads(shared.value)
         counts = np.zeros(len(trie.trie.check), np.int64)
         for part in _parts(batches):
             for states in trie.arrivals(part):
                 counts += np.bincount(states, minlength=len(counts))
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["state", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), shard)), pa.array(used), pa.array(counts[used])],
+                                         names=["shard", "state", "n"])
     return run
 
 
@@ -253,18 +264,17 @@ def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """``lang, phrase, n``: how often each phrase occurs. An empty phrase stands for all
     words of its language."""
     spark = docs.sparkSession
-    parts = phrases.count() // TRIE_PHRASES + 1
-    found = spark.createDataFrame([], "lang string, phrase string, n long")
-    for k in range(parts):
-        part = phrases.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)) == k).toArrow()
-        if not part.num_rows:
-            continue
-        trie = PhraseTrie(part)
-        states = spark.createDataFrame(part.append_column("state", pa.array(trie.ends)))
-        sums = (docs.mapInArrow(_walk(spark.sparkContext.broadcast(trie)), "state long, n long")
-                .groupBy("state").agg(F.sum("n").alias("n")))
-        found = found.unionByName(stored(states.join(sums, "state").select("lang", "phrase", "n"), "phrase-counts"))
-    return found
+    shards = phrases.count() // TRIE_PHRASES + 1
+    tries = stored(phrases.withColumn("shard", F.pmod(F.xxhash64("lang", "phrase"), F.lit(shards)))
+                   .groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase string, state long, trie binary"),
+                   "phrase-tries")
+    sums = spark.createDataFrame([], "shard long, state long, n long")
+    for row in tries.where("trie is not null").select("shard").collect():
+        trie = tries.where((F.col("shard") == row.shard) & F.col("trie").isNotNull()).first().trie
+        shared = spark.sparkContext.broadcast(bytes(trie))
+        sums = sums.unionByName(docs.mapInArrow(_walk(shared, row.shard), "shard long, state long, n long"))
+    sums = sums.groupBy("shard", "state").agg(F.sum("n").alias("n"))
+    return tries.drop("trie").join(sums, ["shard", "state"]).select("lang", "phrase", "n")
 
 
 def _words(phrase: str, start, length):
