@@ -74,8 +74,7 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, "load_transactions", data_dir)
     wh.overwrite(transactions(spark, data_dir), "transactions", partition_by=["YEAR", "MONTH"],
                  files_per_partition=files_per_partition(spark))
-    return spark.read.schema(schemas.CLEAN_TRANSACTION).parquet(wh.path("transactions")).select(
-        *schemas.CLEAN_TRANSACTION.fieldNames())
+    return wh.read("transactions", schemas.CLEAN_TRANSACTION).select(*schemas.CLEAN_TRANSACTION.fieldNames())
 
 
 def ingest_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:

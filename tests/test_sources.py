@@ -33,7 +33,7 @@ def test_warehouse_overwrite_and_append(spark, scratch):
     assert wh.overwrite(df, "branches").count() == 2      # a rerun replaces
     wh.append(df, "branches")
     assert wh.read("branches").count() == 4               # append keeps repeats
-    rebuilt = wh.overwrite(wh.read("branches").distinct(), "branches", reads_itself=True)
+    rebuilt = wh.overwrite(wh.read("branches").distinct(), "branches")  # reads what it replaces
     assert rebuilt.count() == 2
 
 
@@ -62,13 +62,12 @@ def test_feed_schema_matches_declared_loan_fields(spark):
 
 
 def test_clustered_write_caps_files_per_partition(spark, scratch):
-    from cardwise.sources.warehouse import Warehouse
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="files-", dir=scratch), database="cardwise_files_test")
     df = spark.range(0, 2000).selectExpr("id", "id % 3 AS part").repartition(16)
     stored = wh.overwrite(df, "t", partition_by=["part"], files_per_partition=2)
     assert stored.count() == 2000
     for p in range(3):
-        files = [f for f in os.listdir(os.path.join(wh.path("t"), f"part={p}")) if f.endswith(".parquet")]
+        files = [f for f in os.listdir(os.path.join(wh.folders("t")[0], f"part={p}")) if f.endswith(".parquet")]
         assert 1 <= len(files) <= 2
 
 
