@@ -15,7 +15,7 @@ from cardwise import jobs
 from cardwise.session import build_session
 
 _HELPERS = {"warehouse_for", "raw", "customers", "transactions", "branches", "files_per_partition",
-            "stream_buckets"}
+            "stream_buckets", "mart_buckets"}
 
 
 def job_names() -> list[str]:

@@ -9,15 +9,17 @@ so independent jobs never replace each other's files.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise import schemas
-from cardwise.operators import (approx, edits, identity, loading, loans, lookups, models, quality,
-                                reports, spend, validation)
+from cardwise.operators import (approx, churn, edits, identity, loading, loans, lookups, models, publishing, quality,
+                                records, reports, spend, validation)
 from cardwise.session import cut_lineage
 from cardwise.sources.tables import read_table
 from cardwise.sources.warehouse import ROOT_CONF, Warehouse
@@ -521,3 +523,56 @@ def customer_contact_issues(spark, data_dir):
 
 def transaction_type_spellings(spark, data_dir):
     return quality.transaction_type_spellings(transactions(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------- current records, publishing
+
+def consolidate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the master customer table, one row per person."""
+    wh = warehouse_for(spark, "consolidate_customers", data_dir)
+    return wh.overwrite(records.consolidate_customers(customers(spark, data_dir)), "master_customers")
+
+
+def mart_buckets(spark: SparkSession) -> int:
+    """``spark.cardwise.martBuckets``: files of the transaction mart, by default as many as
+    the session's shuffles have partitions."""
+    return int(spark.conf.get("spark.cardwise.martBuckets", None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def transaction_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the wide transaction table, stored in buckets by TRANSACTION_ID."""
+    wh = warehouse_for(spark, "transaction_mart", data_dir)
+    buckets = mart_buckets(spark)
+    mart = records.transaction_mart(transactions(spark, data_dir), raw(spark, data_dir, "card_customers"),
+                                    raw(spark, data_dir, "bank_branches"), buckets)
+    return wh.overwrite(mart, "transaction_mart", bucket_by="TRANSACTION_ID", buckets=buckets)
+
+
+def multi_state_card_days(spark, data_dir):
+    return records.multi_state_card_days(transactions(spark, data_dir), raw(spark, data_dir, "bank_branches"))
+
+
+def card_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return churn scores."""
+    wh = warehouse_for(spark, "card_churn_scores", data_dir)
+    return wh.overwrite(churn.card_churn_scores(transactions(spark, data_dir)), "card_churn_scores")
+
+
+@functools.cache
+def _drawn_secret() -> str:
+    return secrets.token_hex(32)
+
+
+def deidentify_warehouse(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Write transactions and customers with tokens for card and social security numbers;
+    returns the transactions.
+
+    The secret comes from ``secret`` or ``spark.cardwise.tokenSecret`` and is stored
+    nowhere. Without either, one is drawn for the life of this process, so that nobody can
+    trace the tokens of its tables afterwards.
+    """
+    secret = secret or spark.conf.get("spark.cardwise.tokenSecret", None) or _drawn_secret()
+    tokens = publishing.Tokens(spark, secret)
+    wh = warehouse_for(spark, "deidentify_warehouse", data_dir)
+    wh.overwrite(publishing.deidentified_customers(raw(spark, data_dir, "card_customers"), tokens), "customers")
+    return wh.overwrite(publishing.deidentified_transactions(transactions(spark, data_dir), tokens), "transactions")

@@ -99,13 +99,11 @@ def _field_ok(elem: Column, name: str, dtype) -> Column:
 
 def explode_feed(pages: DataFrame) -> DataFrame:
     """One row per fetch with ``page_ok`` and, for good pages, one row per array
-    element (``element`` is its 1-based position, ``elem`` the variant value)."""
+    element (``element`` is its 1-based position, ``elem`` the variant value).
+    Where a record repeats a field name, its last value counts."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    # A field name repeated in one record makes the variant parser refuse the whole
-    # array. Its elements are then parsed one by one, and only that record is lost.
-    parts = F.from_json("body", "array<string>", strict)
-    arr = F.coalesce(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"),
-                     F.transform(parts, F.try_parse_json))
+    arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
     # The parser stops after the first value; text behind it breaks one of these wrappers.
     whole = (F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<array<string>>", strict).isNotNull()
              & F.from_json(F.concat(F.lit('{"a":'), "body", F.lit("}")), "a array<string>", strict)["a"].isNotNull())

@@ -124,7 +124,8 @@ class Warehouse:
         With ``partition_by``, rows are first clustered by those columns, so that
         not every task writes a file for every partition; ``files_per_partition``
         fixes the most files a partition gets. With ``bucket_by``, rows are stored
-        in ``buckets`` files by a hash of that column, sorted by it.
+        in ``buckets`` buckets by a hash of that column, sorted by it. They should come
+        in as many partitions by it, or every task writes a file for every bucket.
         """
         part = self._write(df, name, partition_by, files_per_partition, bucket_by, buckets)
         Snapshots(self.spark, self.path(name)).commit(lambda parts: [part])
@@ -167,9 +168,7 @@ class Warehouse:
         part = {"folder": f"{WRITE}=w{uuid.uuid4().hex}", "batches": []}
         if bucket_by:
             part |= {"bucket_by": bucket_by, "buckets": buckets, "columns": df.schema.toDDL()}
-            self._bucketed(name, part)
-            rows = df.repartition(buckets, bucket_by)
-            rows.write.insertInto(self._bucketed(name, part))
+            df.write.insertInto(self._bucketed(name, part))
             return part
         writer = clustered(df, partition_by, files_per_partition).write
         if partition_by:

@@ -73,12 +73,15 @@ def test_text_behind_the_array_rejects_the_page(spark):
     assert sorted((r.url, r.reason) for r in rejects.collect()) == [(str(k), "parse") for k in range(2, 6)]
 
 
-def test_a_record_with_a_repeated_field_costs_only_itself(spark):
-    body = '[{"Application_ID": "A"}, {"Application_ID": "B", "Application_ID": "C"}, {"Application_ID": "D"}]'
-    pages = spark.createDataFrame([("u", T0, 200, body)], "url string, fetched_at timestamp, status int, body string")
+def test_last_value_of_a_repeated_field_counts(spark):
+    bodies = ['[{"Application_ID": "A"}, {"Application_ID": "B", "Application_ID": "C"}, {"Application_ID": "D"}]',
+              '[{"a":1,"a":2}, "{\\"Application_ID\\":\\"x\\"}"]', '[{"z":1,"z":2,"Application_ID":"A1"}]']
+    pages = spark.createDataFrame([(str(k), T0, 200, b) for k, b in enumerate(bodies)],
+                                  "url string, fetched_at timestamp, status int, body string")
     records, rejects = loans.parse_feed(pages)
-    assert sorted(r.Application_ID for r in records.collect()) == ["A", "D"]
-    assert [(r.element, r.reason) for r in rejects.collect()] == [(2, "record")]
+    got = sorted((r.url, r.element, r.Application_ID) for r in records.collect())
+    assert got == [("0", 1, "A"), ("0", 2, "C"), ("0", 3, "D"), ("1", 1, None), ("2", 1, "A1")]
+    assert [(r.url, r.element, r.reason) for r in rejects.collect()] == [("1", 2, "record")]
 
 
 def test_larger_url_wins_at_the_same_instant(spark):

@@ -1,5 +1,7 @@
 """Physical plans: the shapes that matter at scale."""
 
+import re
+
 import pytest
 
 from cardwise import jobs
@@ -13,7 +15,8 @@ STREAMING_OR_WRITING = {"load_branches", "load_customers", "load_transactions",
                         "customer_history_versions", "incremental_transaction_load", "stream_loan_feed_ingest",
                         "stream_customer_edits", "stream_monthly_type_totals", "stream_customer_spend_totals",
                         "stream_orphan_alerts", "stream_late_arrival_alerts", "stream_branch_daily_windows",
-                        "identity_clusters", "loan_approval_model", "customer_spend_segments"}
+                        "identity_clusters", "loan_approval_model", "customer_spend_segments", "transaction_mart",
+                        "consolidate_customers", "deidentify_warehouse", "card_churn_scores"}
 READ_ONLY = sorted(n for n in job_names() if n not in STREAMING_OR_WRITING)
 PYTHON_ALLOWED = {"monthly_spend_forecast"}
 
@@ -71,7 +74,11 @@ def test_spend_rank_uses_no_single_partition_window(spark, data_root):
             assert "_range" in line
 
 
-def test_range_lookup_joins_on_card_and_month(spark, data_root):
-    import re
-    plan = _plan(jobs.transactions_between_dates(spark, f"{data_root}/sf0.001"))
-    assert re.search(r"(HashJoin|SortMergeJoin) \[card_no#\d+, YEAR#\d+, MONTH#\d+\]", plan), plan
+def test_range_lookup_joins_once_on_card_and_month(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = _plan(jobs.transactions_between_dates(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"SortMergeJoin \[card_no#\d+, month_key#\d+\]", plan), plan
+    assert plan.count("card_transactions.parquet") == plan.count("card_customers.parquet") == 1

@@ -80,7 +80,7 @@ def test_partitions_and_nulls_survive(spark, wh):
 
 def test_buckets_join_without_a_shuffle(spark, wh):
     for name in ("a", "b"):
-        wh.overwrite(spark.range(500).withColumn("x", F.col("id") * 2), name, bucket_by="id", buckets=4)
+        wh.overwrite(spark.range(500).withColumn("x", F.col("id") * 2).repartition(4, "id"), name, bucket_by="id", buckets=4)
     again = Warehouse(spark, wh.root, wh.database)
     joined = again.read("a").hint("merge").join(again.read("b"), "id")
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
