@@ -415,7 +415,7 @@ def monthly_spend_forecast(spark, data_dir):
 
 # Version of the streams' stored layout; a new layout starts new state instead
 # of resuming from state written in an older one.
-STREAM_LAYOUT = "v4"
+STREAM_LAYOUT = "v5"
 
 
 def stream_buckets(spark: SparkSession) -> int:

@@ -13,7 +13,9 @@ from cardwise.operators import edits, loans, quality, spend
 from cardwise.operators.loading import clean_customers, clean_transactions, distinct_transactions
 from cardwise.sources.tables import read_table, stream_table
 from cardwise.sources.warehouse import Warehouse
+from cardwise.streaming import common
 from cardwise.streaming import transactions as st
+from cardwise.streaming.common import read_epochs, write_epoch
 from cardwise.streaming.edits import CustomerEditStream
 from cardwise.streaming.loans import LoanFeedStream
 
@@ -82,7 +84,7 @@ def test_edit_stream_matches_batch(spark, data_root, scratch, src):
     patches = edits.fold_edits(edits.accepted_edits(e), with_versions=True)
     expected = edits.apply_patches(base, patches)
     assert _rows(job.customers(spark).select(*schemas.CLEAN_CUSTOMER.fieldNames())) == _rows(expected)
-    rejected = wh.read("rejected_edits")
+    rejected = read_epochs(spark, wh.path("rejected_edits"), "change_id long")
     assert rejected.groupBy("change_id").count().where("count > 1").count() == 0
 
 
@@ -97,7 +99,7 @@ def test_loan_stream_matches_upsert(spark, data_root, scratch, src):
     assert _rows(job.loans(spark)) == \
         _rows(loans.upsert_loan_feed(stored, pages))
     _, rejects = loans.ingest_loan_feed(pages)
-    assert _rows(wh.read("loan_feed_rejects").drop("_epoch")) == _rows(rejects)
+    assert _rows(read_epochs(spark, wh.path("loan_feed_rejects"), rejects.schema).drop("_epoch")) == _rows(rejects)
 
 
 def _edits(spark, data, accepted):
@@ -158,3 +160,41 @@ def test_a_late_transaction_is_alerted_once_while_its_high_date_rises(spark, scr
 
 def test_folders_of_one_name_keep_their_own_state(spark):
     assert jobs.warehouse_for(spark, "load", "/a/data").root != jobs.warehouse_for(spark, "load", "/b/data").root
+
+
+def _files(folder):
+    return [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+
+
+def test_merges_keep_few_files_and_all_rows_over_100_batches(spark, scratch):
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-", dir=scratch), "t")
+    most = 0
+    for epoch in range(101):
+        write_epoch(spark.range(epoch, epoch + 2, 1, 1).selectExpr("id", "id % 2 AS half"), path, epoch, ["half"])
+        most = max(most, len(_files(os.path.dirname(path))))
+    found = read_epochs(spark, path, "id long, half long")
+    assert _rows(found.select("_epoch", "id")) == sorted([(e, e + k) for e in range(101) for k in (0, 1)], key=lambda t: (str(t[0]), str(t[1])))
+    assert read_epochs(spark, path, "id long, half long", before=37).count() == 74
+    assert most < 90  # 202 without merges
+
+
+def test_a_stop_during_a_merge_loses_nothing(spark, scratch, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-", dir=scratch), "t")
+    monkeypatch.setattr(common, "MERGED_AT_ONCE", 3)
+    one = spark.range(1)
+    for epoch in range(3):
+        write_epoch(one, path, epoch)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*_):
+        raise Stopped
+    with monkeypatch.context() as m:
+        m.setattr(common.Snapshots, "commit", stop)  # the merged rows are written, but not yet named
+        with pytest.raises(Stopped):
+            write_epoch(one, path, 3)
+    assert read_epochs(spark, path, "id long").count() == 4
+    for epoch in range(3, 12):  # the stopped batch comes again
+        write_epoch(one, path, epoch)
+        assert _rows(read_epochs(spark, path, "id long").select("_epoch")) == sorted([(e,) for e in range(epoch + 1)], key=lambda t: str(t[0]))
