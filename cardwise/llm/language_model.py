@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,21 +44,25 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tokens, wide
 
 
-def _grams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Where the n-grams of each length start, the distinct hashes of all of them,
-    and for each n-gram, shortest ones first, which hash it has."""
-    at = [hashing.gram_starts(offsets, n)[0] for n in range(1, order + 1)]
-    keys, which = np.unique(np.concatenate([hashing.grams(tokens, n)[a] for n, a in enumerate(at, 1)]), return_inverse=True)
-    return at, keys, which
+def _grams(tokens: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the ``n``-grams start, their distinct hashes, and which of them each has."""
+    at = hashing.gram_starts(offsets, n)[0]
+    return at, *np.unique(hashing.grams(tokens, n)[at], return_inverse=True)
 
 
 def _count_grams(order: int, buckets: int):
+    """Send the counts of one length after another, each to buckets of its own."""
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         tokens, offsets = _tokens(table)
-        at, keys, which = _grams(tokens, offsets, order)
         training = np.repeat(table["training"].to_numpy(), np.diff(offsets))
-        counts = np.bincount(which, np.concatenate([training[a] for a in at]), len(keys)).astype(np.int64)
-        return slices.to_buckets(key[0].as_py(), keys, buckets, counts=counts)
+        sent = []
+        for n in range(1, order + 1):
+            at, keys, which = _grams(tokens, offsets, n)
+            counts = np.bincount(which, training[at], len(keys)).astype(np.int64)
+            del at, which
+            part = slices.to_buckets(key[0].as_py(), keys, buckets, counts=counts)
+            sent.append(part.set_column(0, "bucket", pc.add(part["bucket"], (n - 1) * buckets)))
+        return pa.concat_tables(sent)
     return run
 
 
@@ -126,8 +131,14 @@ class Automaton:
 def _score(order: int, total: int, distinct: int, prior: float):
     def run(table: pa.Table, replies: pa.Table) -> pa.Table:
         tokens, offsets = _tokens(table)
-        at, keys, which = _grams(tokens, offsets, order)
         counts = slices.answered(replies, np.int64)
+        at, which, size = [], [], 0
+        for n in range(1, order + 1):
+            starts, keys, own = _grams(tokens, offsets, n)
+            at.append(starts)
+            which.append(own + size)
+            size += len(keys)
+        which = np.concatenate(which)
         automaton = Automaton(at, which, counts, len(tokens), total, distinct, prior)
         of_token = counts[automaton.words[:-1]]
         of_token[offsets[:-1]] = 0
@@ -172,7 +183,7 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, prior: fl
     """
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(True)).alias("training"))
     texts, buckets = slices.sliced(docs, F.col("training"))
-    buckets *= order  # so many more hashes come from each text
+    buckets *= 2  # long n-grams have more distinct hashes than a text has words
     packed = "bucket long, slice long, keys binary, counts binary"
     totals = (docs.where("training").select("text").mapInArrow(_distinct_tokens(buckets), packed)
               .groupBy("bucket").applyInArrow(_bucket_totals, "total long, distinct long")
