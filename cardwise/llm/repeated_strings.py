@@ -166,23 +166,40 @@ def _sort_suffixes(buckets: int):
     return run
 
 
-def _cut(data: bytes, sizes: np.ndarray) -> list[bytes]:
-    ends = np.cumsum(sizes).tolist()
-    return [data[a:b] for a, b in zip([0, *ends], ends)]
+class Run:
+    """One slice's sorted suffixes of a bucket, spelled out as they are read."""
 
+    def __init__(self, row: dict):
+        self.row = row
+        self.numbers = {n: slices.unpacked_value(row[n], np.int64)
+                        for n in ("shared", "sizes", "before_sizes", "docs", "rows", "places")}
+        self.before_ends = np.cumsum(self.numbers["before_sizes"])
 
-def _neighbours(runs: list[tuple[list[int], list[bytes]]], befores: list[list[bytes]]) -> Iterator[list[tuple[int, int]]]:
-    """Suffixes of one seed after another, without those that share too little with
-    the next on either side to have any window in common."""
-    group: list[tuple[int, int]] = []
+    def before(self, k: int) -> bytes:
+        end = int(self.before_ends[k])
+        return self.row["befores"][end - int(self.numbers["before_sizes"][k]):end]
+
+    def __iter__(self) -> Iterator[tuple[int, bytes]]:
+        ends = np.cumsum(self.numbers["sizes"])
+        rests = (self.row["rests"][end - size:end] for end, size in zip(map(int, ends), map(int, self.numbers["sizes"])))
+        return suffix_runs.decoded(map(int, self.numbers["shared"]), rests)
+
+
+def _neighbours(runs: list[Run]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Suffixes of one seed after another, as run, place and string, without those that
+    share too little with the next on either side to have any window in common."""
+    group: list[tuple[int, int, bytes]] = []
     waiting, before_it = None, 0
-    for run, place, shared in chain(suffix_runs.merged(runs), [(-1, 0, 0)]):
-        if waiting is not None and max(before_it, shared) >= 8 + WINDOW - len(befores[waiting[0]][waiting[1]]):
+    places = [0] * len(runs)
+    for run, shared, string in chain(suffix_runs.merged([iter(r) for r in runs]), [(-1, 0, b"")]):
+        if waiting is not None and max(before_it, shared) >= 8 + WINDOW - int(runs[waiting[0]].numbers["before_sizes"][waiting[1]]):
             group.append(waiting)
         if shared < 8 + SEED and group:
             yield group
             group = []
-        waiting, before_it = (run, place), shared
+        if run >= 0:
+            waiting, before_it = (run, places[run], string), shared
+            places[run] += 1
 
 
 def _repeats(units: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,26 +221,23 @@ def _repeats(units: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[
 
 def _merge_runs(table: pa.Table) -> pa.Table:
     forwarded = table.filter(pc.is_valid(table["settled"])).select(["bucket", "slice", "settled"])
-    rows = table.filter(pc.is_null(table["settled"])).to_pylist()
-    numbers = [{n: slices.unpacked_value(r[n], np.int64) for n in ("shared", "sizes", "before_sizes", "docs", "rows", "places")}
-               for r in rows]
-    runs = [(n["shared"].tolist(), suffix_runs.decoded(n["shared"].tolist(), _cut(r["rests"], n["sizes"]))) for r, n in zip(rows, numbers)]
-    befores = [_cut(r["befores"], n["before_sizes"]) for r, n in zip(rows, numbers)]
+    runs = [Run(row) for row in table.filter(pc.is_null(table["settled"])).to_pylist()]
     found: list[np.ndarray] = []
-    waiting: list[tuple[int, int]] = []
+    waiting: list[tuple[int, int, bytes]] = []
     size = 0
 
     def compare() -> None:
-        units = [befores[r][k] + runs[r][1][k][8:] for r, k in waiting]
-        docs = np.array([numbers[r]["docs"][k] for r, k in waiting])
-        starts = np.array([numbers[r]["places"][k] - len(befores[r][k]) for r, k in waiting])
+        befores = [runs[r].before(k) for r, k, _ in waiting]
+        units = [before + suffix[8:] for before, (_, _, suffix) in zip(befores, waiting)]
+        docs = np.array([runs[r].numbers["docs"][k] for r, k, _ in waiting])
+        starts = np.array([runs[r].numbers["places"][k] - len(before) for before, (r, k, _) in zip(befores, waiting)])
         unit, start, number = _repeats(units, docs, starts)
-        own = np.array([(r, numbers[r]["rows"][k]) for r, k in waiting])[unit]
+        own = np.array([(r, runs[r].numbers["rows"][k]) for r, k, _ in waiting])[unit]
         found.append(np.column_stack([own, start, number]))
 
-    for group in _neighbours(runs, befores):
+    for group in _neighbours(runs):
         waiting += group
-        size += sum(len(runs[r][1][k]) for r, k in group)
+        size += sum(len(string) for _, _, string in group)
         if size > PIECE_BYTES:
             compare()
             waiting, size = [], 0
@@ -231,10 +245,10 @@ def _merge_runs(table: pa.Table) -> pa.Table:
         compare()
     repeats = np.concatenate(found or [np.zeros((0, 4), np.int64)])
     repeats = repeats[np.argsort(repeats[:, 0], kind="stable")]
-    cuts = np.searchsorted(repeats[:, 0], np.arange(len(rows) + 1))
+    cuts = np.searchsorted(repeats[:, 0], np.arange(len(runs) + 1))
     answers = [slices.packed(repeats[a:b, 1:].reshape(-1)) for a, b in zip(cuts[:-1], cuts[1:])]
     return pa.concat_tables([forwarded.rename_columns(["bucket", "slice", "answer"]), pa.table({
-        "bucket": pa.array([r["bucket"] for r in rows], pa.int64()), "slice": pa.array([r["slice"] for r in rows], pa.int64()),
+        "bucket": pa.array([r.row["bucket"] for r in runs], pa.int64()), "slice": pa.array([r.row["slice"] for r in runs], pa.int64()),
         "answer": pa.array(answers, pa.binary())})])
 
 

@@ -8,7 +8,7 @@ shared is read again (Ng and Kakehi, 2008).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -24,22 +24,23 @@ def front_coded(strings: list[bytes]) -> tuple[list[int], list[bytes]]:
     return shared, [s[n:] for s, n in zip(strings, shared)]
 
 
-def decoded(shared: list[int], rests: list[bytes]) -> list[bytes]:
-    out, last = [], b""
+def decoded(shared: Iterable[int], rests: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Each string and its shared prefix length, built up from the one before."""
+    last = b""
     for n, rest in zip(shared, rests):
         last = last[:n] + rest
-        out.append(last)
-    return out
+        yield n, last
 
 
-def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int, int]]:
-    """Merge runs of ``(shared prefix lengths, strings)``. Yields each string's run, its
-    place there, and the length of the prefix it shares with the one yielded before."""
+def merged(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int, bytes]]:
+    """Merge runs of shared prefix lengths and strings, reading each only as far as the
+    merge has come. Yields each string's run, the length of the prefix it shares with the
+    one yielded before, and the string."""
     leaves = 1 << max(0, len(runs) - 1).bit_length()
-    strings = [run[1] for run in runs] + [[]] * (leaves - len(runs))
-    places = [0] * leaves
-    heads = [s[0] if s else b"" for s in strings]
-    known = [0 if s else -1 for s in strings]  # shared with the last winner; -1 once a run has ended
+    ended = (-1, b"")
+    firsts = [next(run, ended) for run in runs] + [ended] * (leaves - len(runs))
+    heads = [string for _, string in firsts]
+    known = [min(n, 0) for n, _ in firsts]  # shared with the last winner; -1 once a run has ended
 
     def play(a: int, b: int) -> tuple[int, int]:
         """The winner and the loser."""
@@ -61,13 +62,8 @@ def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int
         winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
     best = winners[1] if leaves > 1 else 0
     while known[best] >= 0:
-        place = places[best]
-        yield best, place, known[best]
-        places[best] = place = place + 1
-        if place < len(strings[best]):
-            heads[best], known[best] = strings[best][place], runs[best][0][place]
-        else:
-            known[best] = -1
+        yield best, known[best], heads[best]
+        known[best], heads[best] = next(runs[best], ended)
         node = (best + leaves) >> 1
         while node:
             other = losers[node]

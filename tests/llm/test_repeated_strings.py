@@ -48,11 +48,12 @@ def test_merge_gives_order_and_shared_prefixes():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choice(b"ab") for _ in range(rng.randrange(9))) for _ in range(rng.randrange(30))) for _ in range(11)]
     coded = [suffix_runs.front_coded(run) for run in runs]
-    assert [suffix_runs.decoded(*c) for c in coded] == runs
-    order = list(suffix_runs.merged([(c[0], run) for c, run in zip(coded, runs)]))
-    strings = [runs[r][k] for r, k, _ in order]
+    assert [[string for _, string in suffix_runs.decoded(*c)] for c in coded] == runs
+    order = list(suffix_runs.merged([suffix_runs.decoded(*c) for c in coded]))
+    strings = [string for *_, string in order]
     assert strings == sorted(sum(runs, []))
-    assert [n for *_, n in order[1:]] == [suffix_runs.common_prefix(a, b) for a, b in zip(strings, strings[1:])]
+    assert [[string for r, _, string in order if r == k] for k in range(len(runs))] == runs
+    assert [n for _, n, _ in order[1:]] == [suffix_runs.common_prefix(a, b) for a, b in zip(strings, strings[1:])]
 
 
 def test_empty_table_and_null_or_repeated_ids(spark):
