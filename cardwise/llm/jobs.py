@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,10 +75,15 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
 
 
+@functools.cache
+def _drawn_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret under which pseudonyms are made: ``spark.cardwise.pseudonymKey``.
-    Set it for real data; the default is public and serves for trials only."""
-    return spark.conf.get("spark.cardwise.pseudonymKey", "trial key")
+    """The secret under which pseudonyms are made: ``spark.cardwise.pseudonymKey``. Without
+    it one is drawn for the life of this process; set it to link tables made at different times."""
+    return spark.conf.get("spark.cardwise.pseudonymKey", None) or _drawn_key()
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,17 @@ All steps are built-in Spark functions.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-#: What is looked for, in order of precedence. Neither digits nor letters may adjoin.
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# What is looked for, in order of precedence. Neither digits nor letters may adjoin.
+#: An e-mail name starts where no character of a name comes before and gives none back, so
+#: that a long run of letters is read once.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 CARD = r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|\d{4}[ -]?\d{6}[ -]?\d{5}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
@@ -114,9 +118,32 @@ def _social(value: Column, key: str) -> Column:
     return F.when(valid, F.get(F.transform(F.array(pair), text), F.lit(0)))
 
 
+#: The days of a year, without 29 February, that can only be read day first.
+DAY_FIRST = [f"{day:02}/{month:02}" for month in range(1, 13) for day in range(13, calendar.monthrange(2001, month)[1] + 1)]
+
+
+def _day_first(padded: Column, key: str) -> Column:
+    """Dates with the day before the month and above 12 stay such dates, in their century;
+    those on 29 February stay on it."""
+    year = F.right(padded, F.lit(4)).cast("int")
+    early = year <= 2000
+    first = F.when(early, 1901).otherwise(2001)
+    days = F.array(*map(F.lit, DAY_FIRST))
+    usual = feistel(F.array_position(days, F.left(padded, F.lit(5))) - 1, year - first, F.lit(len(DAY_FIRST)),
+                    F.when(early, 100).otherwise(99), key, "day first")
+    leap_years = F.when(early, 5).otherwise(4), F.when(early, 5).otherwise(6)
+    leap = feistel(F.floor((year - first) / 4 / leap_years[1]), F.floor((year - first) / 4) % leap_years[1],
+                   *leap_years, key, "leap day")
+    made = F.when(F.array_contains(days, F.left(padded, F.lit(5))), F.transform(F.array(usual), lambda p: F.concat(
+        F.get(days, p["x"].cast("int")), F.lit("/"), (first + p["y"]).cast("string")))).when(
+        padded.startswith("29/02/") & (year % 4 == 0), F.transform(F.array(leap), lambda p: F.concat(
+            F.lit("29/02/"), (first + 3 + 4 * (p["x"] * leap_years[1] + p["y"])).cast("string"))))
+    return F.when(year.between(1901, 2099), F.get(made, F.lit(0)))
+
+
 def _date(value: Column, key: str) -> Column:
     """Dates move within 1901-2000 (36,525 days, 75 x 487) or 2001-2099 (36,159 days,
-    51 x 709). Day or month may come first in the slash form; the second is tried first."""
+    51 x 709). In the slash form the month comes first, unless it can only be a day."""
     padded = F.regexp_replace(value, r"(?<!\d)(\d)(?!\d)", "0$1")
 
     def moved(pattern: str) -> Column:
@@ -129,7 +156,7 @@ def _date(value: Column, key: str) -> Column:
         made = F.get(F.transform(F.array(pair), lambda p: F.date_format(F.date_add(first, (p["x"] * wide + p["y"]).cast("int")), pattern)), F.lit(0))
         return F.when(day.between(F.lit("1901-01-01"), F.lit("2099-12-31")), made)
     made = (F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("dd.MM.yyyy"))
-            .otherwise(F.coalesce(moved("MM/dd/yyyy"), moved("dd/MM/yyyy"))))
+            .otherwise(F.coalesce(moved("MM/dd/yyyy"), _day_first(padded, key))))
     # A date with a one-digit part is written without leading zeros.
     return F.get(F.transform(F.array(made), lambda m: F.when(F.length(value) < 10, F.regexp_replace(m, r"(?<!\d)0", "")).otherwise(m)), F.lit(0))
 
@@ -184,11 +211,19 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     as they are. A null text stays null and counts none. Rows are treated where they
     are, each alike; the other columns pass through.
     """
-    found = F.transform(F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)), lambda value: F.struct(
+    pattern, found = (unused_name(docs, name) for name in ("_pattern", "_found"))
+    values = F.transform(F.regexp_extract_all("text", F.col(pattern), F.lit(0)), lambda value: F.struct(
         value.alias("old"), pseudonym(value, key).alias("new")))
-    return (docs.withColumn("_pattern", _pattern(F.col("text"))).withColumn("_found", found)
-            .withColumn("n_pseudonyms", F.coalesce(F.size(F.filter("_found", lambda v: v["new"].isNotNull())), F.lit(0)).cast("long"))
+    return (docs.withColumn(pattern, _pattern(F.col("text"))).withColumn(found, values)
+            .withColumn("n_pseudonyms", F.coalesce(F.size(F.filter(found, lambda v: v["new"].isNotNull())), F.lit(0)).cast("long"))
             .withColumn("text", F.when(F.col("n_pseudonyms") <= 0, F.col("text")).otherwise(F.array_join(F.transform(
-                F.split("text", F.col("_pattern")), lambda piece, i: F.concat(piece, F.coalesce(
-                    F.get("_found", i)["new"], F.get("_found", i)["old"], F.lit("")))), "")))
-            .withColumn("n_pseudonyms", F.greatest("n_pseudonyms", F.lit(0).cast("long"))).drop("_found", "_pattern"))
+                F.split("text", F.col(pattern)), lambda piece, i: F.concat(piece, F.coalesce(
+                    F.get(found, i)["new"], F.get(found, i)["old"], F.lit("")))), "")))
+            .withColumn("n_pseudonyms", F.greatest("n_pseudonyms", F.lit(0).cast("long"))).drop(found, pattern))
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores until no column has it."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name

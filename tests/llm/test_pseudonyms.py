@@ -70,3 +70,27 @@ def test_dates_with_times_and_short_parts(spark):
     day = datetime.strptime(plain, "%Y-%m-%d")
     assert plain != "1985-03-07"
     assert got == [f"at {plain}T00:00:00Z", f"{day.month}/{day.day}/{day.year}", f"{day.day}.{day.month}.{day.year}"]
+
+
+def test_long_run_of_letters(spark):
+    """One text of a million letters, such as embedded data, with an address behind it."""
+    text, alone = mapped(spark, ["QUJD" * 250_000 + " jo.day@mail.example.com", "jo.day@mail.example.com"])
+    assert alone != "jo.day@mail.example.com" and text == "QUJD" * 250_000 + " " + alone
+
+
+def test_slash_dates_stay_apart(spark):
+    """Month-first dates and those that can only be read day first keep different pseudonyms."""
+    days = spark.sql("select explode(sequence(date'1995-06-01', date'2006-05-31')) as day").selectExpr(
+        "date_format(day, 'MM/dd/yyyy') as a", "if(day(day) > 12, date_format(day, 'dd/MM/yyyy'), null) as b")
+    docs = days.selectExpr("explode(array(a, b)) as text").where("text is not null").withColumn("doc_id", F.lit(1))
+    made = pseudonymise(docs.withColumn("old", F.col("text")), KEY)
+    row = made.agg(F.count("*"), F.countDistinct("text"), F.count_if(F.coalesce(
+        F.try_to_timestamp("text", F.lit("MM/dd/yyyy")), F.try_to_timestamp("text", F.lit("dd/MM/yyyy"))).isNull()),
+        F.count_if(F.col("old") == F.col("text"))).first()
+    assert row[0] == row[1] and row[2] == 0 and row[3] < 20
+
+
+def test_columns_with_any_name_pass_through(spark):
+    docs = spark.createDataFrame([(1, "10.0.0.1", "a", "b")], "doc_id long, text string, _found string, _PATTERN string")
+    row = pseudonymise(docs, KEY).first()
+    assert (row._found, row._PATTERN, row.n_pseudonyms) == ("a", "b", 1)
