@@ -34,7 +34,8 @@ MAP_BITS = 27
 #: The most phrases in one trie. More phrases take more tries and a walk for each.
 TRIE_PHRASES = 1_000_000
 #: A task adds up hashes of this many positions before it reports them.
-_HELD = 4 << 20
+_HELD = 2 << 20
+_SLICE_BYTES = 1 << 20
 #: Parts of a language that is ranked in steps, so that no task sorts all its phrases.
 _RANK_PARTS = 64
 
@@ -87,7 +88,7 @@ def name_hash(name: str) -> int:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Positions]:
     for batch in batches:
-        for part in hashing.slices(batch):
+        for part in hashing.slices(batch, size=_SLICE_BYTES):
             found = Positions(part)
             if len(found.hashes):
                 yield found
