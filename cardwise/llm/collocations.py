@@ -36,6 +36,7 @@ TRIE_PHRASES = 1_000_000
 #: A task adds up hashes of this many positions before it reports them.
 _HELD = 2 << 20
 _SLICE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 20
 #: Parts of a language that is ranked in steps, so that no task sorts all its phrases.
 _RANK_PARTS = 64
 
@@ -241,11 +242,16 @@ class PhraseTrie:
 
 
 def _built(table: pa.Table) -> pa.Table:
-    """The states of a shard's phrases; its first row carries the trie."""
+    """The states of a shard's phrases. The trie travels in pieces with the first rows,
+    which ``piece`` numbers from 0 on."""
     trie = PhraseTrie(table)
     states, trie.ends = trie.ends, None
+    data, rows = cloudpickle.dumps(trie), table.num_rows
+    size = max(_PIECE_BYTES, -(-len(data) // rows))
+    pieces = [data[at:at + size] for at in range(0, len(data), size)]
     return pa.table({"shard": table["shard"], "lang": table["lang"], "phrase": table["phrase"], "state": states,
-                     "trie": pa.array([cloudpickle.dumps(trie)] + [None] * (table.num_rows - 1), pa.binary())})
+                     "piece": np.where(np.arange(rows) < len(pieces), np.arange(rows), -1),
+                     "trie": pa.array(pieces + [b""] * (rows - len(pieces)), pa.binary())})
 
 
 def _walk(shared, shard: int):
@@ -267,15 +273,16 @@ def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shards = phrases.count() // TRIE_PHRASES + 1
     tries = stored(phrases.withColumn("shard", F.pmod(F.xxhash64("lang", "phrase"), F.lit(shards)))
-                   .groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase string, state long, trie binary"),
+                   .groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase string, state long, piece long, trie binary"),
                    "phrase-tries")
     sums = spark.createDataFrame([], "shard long, state long, n long")
-    for row in tries.where("trie is not null").select("shard").collect():
-        trie = tries.where((F.col("shard") == row.shard) & F.col("trie").isNotNull()).first().trie
-        shared = spark.sparkContext.broadcast(bytes(trie))
-        sums = sums.unionByName(docs.mapInArrow(_walk(shared, row.shard), "shard long, state long, n long"))
+    for shard in range(shards):
+        pieces = tries.where((F.col("shard") == shard) & (F.col("piece") >= 0)).select("piece", "trie").collect()
+        if pieces:
+            shared = spark.sparkContext.broadcast(b"".join(bytes(row.trie) for row in sorted(pieces)))
+            sums = sums.unionByName(docs.mapInArrow(_walk(shared, shard), "shard long, state long, n long"))
     sums = sums.groupBy("shard", "state").agg(F.sum("n").alias("n"))
-    return tries.drop("trie").join(sums, ["shard", "state"]).select("lang", "phrase", "n")
+    return tries.drop("piece", "trie").join(sums, ["shard", "state"]).select("lang", "phrase", "n")
 
 
 def _words(phrase: str, start, length):
