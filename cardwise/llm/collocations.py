@@ -34,7 +34,7 @@ MAP_BITS = 27
 #: The most phrases in one trie. More phrases take more tries and a walk for each.
 TRIE_PHRASES = 1_000_000
 #: A task adds up hashes of this many positions before it reports them.
-_HELD = 2 << 20
+_HELD = 1 << 20
 _SLICE_BYTES = 1 << 20
 _PIECE_BYTES = 1 << 20
 #: Parts of a language that is ranked in steps, so that no task sorts all its phrases.
@@ -93,6 +93,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Positions]:
             found = Positions(part)
             if len(found.hashes):
                 yield found
+        pa.default_memory_pool().release_unused()  # workers keep what earlier batches needed
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
