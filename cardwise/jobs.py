@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise import schemas
-from cardwise.operators import (approx, churn, edits, identity, loading, loans, lookups, models, publishing, quality,
-                                records, reports, spend, validation)
+from cardwise.operators import (approx, churn, edits, erasure, fairness, identity, loading, loans, lookups, models,
+                                publishing, quality, records, repairs, reports, spend, statements, validation)
 from cardwise.session import cut_lineage
 from cardwise.sources.tables import read_table
 from cardwise.sources.warehouse import ROOT_CONF, Warehouse
@@ -576,3 +576,44 @@ def deidentify_warehouse(spark: SparkSession, data_dir: str, secret: str | None
     wh = warehouse_for(spark, "deidentify_warehouse", data_dir)
     wh.overwrite(publishing.deidentified_customers(raw(spark, data_dir, "card_customers"), tokens), "customers")
     return wh.overwrite(publishing.deidentified_transactions(transactions(spark, data_dir), tokens), "transactions")
+
+
+# ---------------------------------------------------------------------------------- statements, repairs, erasure, audits
+
+def card_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the statement lines of all cards."""
+    wh = warehouse_for(spark, "card_statements", data_dir)
+    return wh.overwrite(statements.card_statements(transactions(spark, data_dir)), "card_statements")
+
+
+def repair_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the transaction table with recovered dates and SSNs."""
+    wh = warehouse_for(spark, "repair_transactions", data_dir)
+    repaired = repairs.repair_transactions(raw(spark, data_dir, "card_transactions"), raw(spark, data_dir, "card_customers"))
+    return wh.overwrite(repaired, "transactions")
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write transactions, customers, edits and range requests without the people that the
+    requests identify; returns the transactions.
+
+    Requests that fit nobody or several people are stored in ``unresolved_requests``. The
+    given tables are read only and each written table is replaced as a whole, so a run that
+    stopped part-way can start again.
+    """
+    wh = warehouse_for(spark, "erase_customers", data_dir)
+    stored, txns = customers(spark, data_dir), transactions(spark, data_dir)
+    identified = cut_lineage(erasure.identified_people(raw(spark, data_dir, "identity_requests"), stored, txns))
+    people = erasure.erased_people(identified)
+    cards = cut_lineage(erasure.erased_cards(stored, people))
+    wh.overwrite(identified.where("people <> 1").select("request_id", "people"), "unresolved_requests")
+    wh.overwrite(raw(spark, data_dir, "card_customers").join(people, "SSN", "left_anti")
+                 .select(*schemas.CUSTOMER.fieldNames()), "customers")
+    for name in ("customer_edits", "range_requests"):
+        rows = raw(spark, data_dir, name)
+        wh.overwrite(rows.join(cards, rows["card_no"] == cards["CREDIT_CARD_NO"], "left_anti"), name)
+    return wh.overwrite(erasure.without_people(txns, people, cards), "transactions")
+
+
+def loan_fairness_audit(spark, data_dir):
+    return fairness.loan_fairness_audit(raw(spark, data_dir, "loan_applications"))
