@@ -48,8 +48,9 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _grams(tokens: np.ndarray, offsets: np.ndarray, n: int, spare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the ``n``-grams start, their distinct hashes without the last ``spare`` bits,
     and which of them each has."""
-    at = hashing.gram_starts(offsets, n)[0]
-    return at, *np.unique(hashing.grams(tokens, n)[at] >> np.uint64(spare), return_inverse=True)
+    at = hashing.gram_starts(offsets, n)[0].astype(np.int32)
+    keys, which = np.unique(hashing.grams(tokens, n)[at] >> np.uint64(spare), return_inverse=True)
+    return at, keys, which.astype(np.int32)
 
 
 def _count_grams(order: int, buckets: int, spare: int):
@@ -83,20 +84,21 @@ class Automaton:
     """The states and arcs that one slice of texts can reach.
 
     ``counts`` holds the training count of each distinct n-gram; an n-gram's number is
-    the number of its arc and, unless it has full length, of the state behind it.
+    the number of its arc and, unless it has full length, of the state behind it. ``at`` and
+    ``which`` tell, for each length, where n-grams start and which number each has.
     """
 
-    def __init__(self, at: list[np.ndarray], which: np.ndarray, counts: np.ndarray, n_tokens: int, total: int,
+    def __init__(self, at: list[np.ndarray], which: list[np.ndarray], counts: np.ndarray, n_tokens: int, total: int,
                  distinct: int, prior: float):
         self.size = len(counts)
-        ids = [np.full(n_tokens + 1, -1) for _ in at]  # the n-gram that starts at each token
-        for own, starts, numbers in zip(ids, at, np.split(which, np.cumsum([len(a) for a in at])[:-1])):
+        ids = [np.full(n_tokens + 1, -1, np.int32) for _ in at]  # the n-gram that starts at each token
+        for own, starts, numbers in zip(ids, at, which):
             own[starts] = numbers
         self.words = ids[0]
         chance = (counts + ADDED) / (total + ADDED * (distinct + 1))
         # The last state is the empty history.
-        self.next = np.where((counts > 0) & (len(at) > 1), np.arange(self.size), self.size)
-        self.shorter = np.full(self.size + 1, self.size)
+        self.next = np.where((counts > 0) & (len(at) > 1), np.arange(self.size, dtype=np.int32), np.int32(self.size))
+        self.shorter = np.full(self.size + 1, self.size, np.int32)
         # For each length of history, the arc that reads the token at each place; -1 for none.
         arcs = [self.words]
         for n, starts in enumerate(at[1:], 1):
@@ -107,11 +109,11 @@ class Automaton:
             self.shorter[number] = rest
             if n == len(at) - 1:
                 self.next[number] = rest
-            arcs.append(np.full(n_tokens + 1, -1))
+            arcs.append(np.full(n_tokens + 1, -1, np.int32))
             arcs[-1][start + n] = number
         # Memory views give Python numbers quickly and take less room than lists.
         self.arcs = [memoryview(a) for a in arcs]
-        self.weight = memoryview(np.log10(chance))
+        self.weight = memoryview(np.log10(chance, out=chance))
         self.failure = memoryview(np.log10(prior / (np.append(counts, 0) + prior)))
         self.next, self.shorter = memoryview(self.next), memoryview(self.shorter)
 
@@ -146,8 +148,9 @@ def _score(order: int, spare: int, total: int, distinct: int, prior: float):
             at.append(starts)
             which.append(own + size)
             size += len(keys)
-        which = np.concatenate(which)
+        del starts, keys, own
         automaton = Automaton(at, which, counts, len(tokens), total, distinct, prior)
+        del at, which
         of_token = counts[automaton.words[:-1]]
         of_token[offsets[:-1]] = 0
         base = np.log10((of_token + ADDED) / (total + ADDED * (distinct + 1)))
