@@ -2,13 +2,14 @@
 
 A phrase that occurs often has only parts that occur often (the Apriori property), so
 candidates are found in steps. Words and pairs are counted by hash; then longer phrases
-whose pairs are all frequent; then the phrases of frequent hashes are spelled out. Colliding
-hashes add to counts and never take from them, so no frequent phrase is missed. In
-between, frequent hashes travel as a bitmap of fixed size.
-
-The candidates form double-array tries, each of bounded size. Tasks walk a trie from all
-text positions at once, word by word, and count where the walks arrive; the sums over all
-tasks are exact counts.
+whose pairs are all frequent. Colliding hashes add to counts and never take from them, so no
+frequent phrase is missed. In between, frequent hashes travel as a bitmap of fixed size.
+
+From each position of the texts, the longest candidate is then spelled out, and equal ones
+are added up. Every occurrence of a shorter candidate begins one of them. The distinct ones
+form double-array tries, each of bounded size, and walk them word by word; the sums of what
+arrives at a phrase are exact counts. The texts are read three times, however many phrases
+there are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +31,11 @@ MAX_WORDS = 4
 #: Bits of the map of frequent hashes. Set bits grow with the frequent phrases; a full map
 #: lets more candidates through and loses none.
 MAP_BITS = 27
-#: The most phrases in one trie. More phrases take more tries and a walk for each.
+#: The most phrases in one trie. A task with more of them builds several.
 TRIE_PHRASES = 1_000_000
 #: A task adds up hashes of this many positions before it reports them.
 _HELD = 1 << 20
 _SLICE_BYTES = 1 << 20
-_PIECE_BYTES = 1 << 20
 #: Parts of a language that is ranked in steps, so that no task sorts all its phrases.
 _RANK_PARTS = 64
 
@@ -79,8 +78,8 @@ class Positions:
                                         [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(hashing.lowered(self._flat))])
         words = [strings.take(pa.array(2 * (at + k))).cast(pa.string()) for k in range(n)]
         langs = self.lang_names.dictionary.take(self.lang_names.indices.take(pa.array(self.texts[at])))
-        return pa.RecordBatch.from_arrays([langs.cast(pa.string()), pc.binary_join_element_wise(*words, " ")],
-                                          names=["lang", "phrase"])
+        phrases = pc.binary_join_element_wise(*words, " ") if n else pa.array([""] * len(at), pa.string())
+        return pa.RecordBatch.from_arrays([langs.cast(pa.string()), phrases], names=["lang", "phrase"])
 
 
 def name_hash(name: str) -> int:
@@ -152,30 +151,70 @@ def _runs(pairs: np.ndarray, n: int) -> np.ndarray:
     return np.logical_and.reduce([pairs[k:k + size] for k in range(n - 1)])
 
 
-def _spell_out(bits, longer_bits):
-    """Report each phrase with a frequent hash once a task."""
+def _run_lengths(bits: np.ndarray, longer_bits: np.ndarray, part: Positions) -> np.ndarray:
+    """For each position, the number of words in the longest phrase from there on that may
+    be frequent. All its beginnings may be frequent too."""
+    pairs = _frequent_pairs(bits, part)
+    lengths = in_map(bits, part.keys(1)).astype(np.int64)
+    for n in range(2, MAX_WORDS + 1):
+        at = np.flatnonzero(pairs if n == 2 else _runs(pairs, n))
+        at = at[lengths[at] == n - 1]
+        if n > 2:
+            at = at[in_map(longer_bits, part.keys(n)[at])]
+        lengths[at] = n
+    return lengths
+
+
+class _HeldRuns:
+    """Distinct phrases with their numbers, added up over many slices of text."""
+
+    def __init__(self):
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.counts, self.spelled = np.zeros(0, np.int64), []
+
+    def add(self, part: Positions, at: np.ndarray, n: int) -> None:
+        """Count the ``n``-word phrases from positions ``at`` on; new ones are spelled out."""
+        keys, first, counts = np.unique(part.keys(n)[at] if n else part.langs[at], return_index=True, return_counts=True)
+        place = np.searchsorted(self.keys, keys)
+        old = self.keys[np.minimum(place, len(self.keys) - 1)] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        self.counts[self.rows[place[old]]] += counts[old]
+        if not old.all():
+            new = len(self.counts) + np.arange(np.count_nonzero(~old))
+            self.keys = np.insert(self.keys, place[~old], keys[~old])
+            self.rows = np.insert(self.rows, place[~old], new)
+            self.counts = np.append(self.counts, counts[~old])
+            self.spelled.append(part.spelled(at[first[~old]], n))
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        start = 0
+        for phrases in self.spelled:
+            counts = pa.array(self.counts[start:start + len(phrases)])
+            start += len(phrases)
+            yield pa.RecordBatch.from_arrays([*phrases.columns, counts], names=["lang", "phrase", "n"])
+
+
+def _longest_runs(bits, longer_bits):
+    """Report the longest phrase that may be frequent from each position on, with its number.
+    It is empty where not even the first word is frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.uint64)
+        held = _HeldRuns()
         for part in _parts(batches):
-            pairs = _frequent_pairs(bits.value, part)
-            for n in range(1, MAX_WORDS + 1):
-                keys = part.keys(n)
-                if n < 3:
-                    at = np.flatnonzero(pairs if n == 2 else in_map(bits.value, keys))
-                else:
-                    at = np.flatnonzero(_runs(pairs, n))
-                    at = at[in_map(longer_bits.value, keys[at])]
-                keys, first = np.unique(keys[at], return_index=True)
-                place = np.searchsorted(known, keys)
-                new = known[np.minimum(place, len(known) - 1)] != keys if len(known) else np.ones(len(keys), bool)
-                if new.any():
-                    known = np.insert(known, place[new], keys[new])
-                    yield part.spelled(at[first[new]], n)
+            lengths = _run_lengths(bits.value, longer_bits.value, part)
+            for n in range(MAX_WORDS + 1):
+                at = np.flatnonzero(lengths == n)
+                if len(at):
+                    held.add(part, at, n)
+            if len(held.keys) > _HELD:
+                yield from held.batches()
+                held = _HeldRuns()
+        yield from held.batches()
     return run
 
 
-def candidate_phrases(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang, phrase`` of all phrases of up to four words that may occur ``min_count`` times."""
+def longest_runs(docs: DataFrame, min_count: int) -> DataFrame:
+    """``lang, phrase, n``: from each position of the texts, the longest phrase of up to four
+    words that may occur ``min_count`` times. Each word of a language starts one phrase,
+    which is empty where the word is too rare."""
     def short(part):
         yield part.keys(1)
         yield part.keys(2)[part.together(2)]
@@ -193,97 +232,58 @@ def candidate_phrases(docs: DataFrame, min_count: int) -> DataFrame:
             yield part.keys(n)[_runs(pairs, n)]
 
     longer_bits = broadcast(_bitmap(frequent(longer)))
-    return docs.mapInArrow(_spell_out(bits, longer_bits), "lang string, phrase string").distinct()
-
-
-class PhraseTrie:
-    """A trie over languages and their phrases' words."""
-
-    def __init__(self, phrases: pa.Table):
-        langs = phrases["lang"].combine_chunks().dictionary_encode()
-        texts = phrases["phrase"].combine_chunks()
-        split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
-        words = split.flatten().dictionary_encode()
-        sizes = pc.list_value_length(split).fill_null(0).to_numpy()
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        sequences = np.zeros((len(sizes), MAX_WORDS + 1), np.int64)
-        sequences[:, 0] = langs.indices.to_numpy() + 1
-        sequences[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1] = words.indices.to_numpy() + 1
-        self.trie = DoubleArrayTrie(sequences)
-        self.ends, self.trie.ends = self.trie.ends, None
-        lang_hashes = np.array([name_hash(x) for x in langs.dictionary.to_pylist()], np.uint64)
-        self.lang_order = np.argsort(lang_hashes)
-        self.lang_hashes = lang_hashes[self.lang_order]
-        word_hashes = hashing.split_words(words.dictionary).hashes
-        self.word_order = np.argsort(word_hashes)
-        self.word_hashes = word_hashes[self.word_order]
-
-    @staticmethod
-    def _symbols(hashes, known, order) -> np.ndarray:
-        if not len(known):
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        return np.where(known[place] == hashes, order[place] + 1, 0)
-
-    def arrivals(self, part: Positions) -> Iterator[np.ndarray]:
-        """The states of all walks after the language and after each word."""
-        words = self._symbols(part.hashes, self.word_hashes, self.word_order)
-        langs = self._symbols(part.langs, self.lang_hashes, self.lang_order)
-        at = np.arange(len(words))
-        states = self.trie.step(np.full(len(at), ROOT), langs)
-        for n in range(MAX_WORDS + 1):
-            if n:
-                inside = at + n - 1 < len(words)
-                at, states = at[inside], states[inside]
-                inside = part.piece[at] == part.piece[at + n - 1]
-                at, states = at[inside], states[inside]
-                states = self.trie.step(states, words[at + n - 1])
-            at, states = at[states > 0], states[states > 0]
-            yield states
-
-
-def _built(table: pa.Table) -> pa.Table:
-    """The states of a shard's phrases. The trie travels in pieces with the first rows,
-    which ``piece`` numbers from 0 on."""
-    trie = PhraseTrie(table)
-    states, trie.ends = trie.ends, None
-    data, rows = cloudpickle.dumps(trie), table.num_rows
-    size = max(_PIECE_BYTES, -(-len(data) // rows))
-    pieces = [data[at:at + size] for at in range(0, len(data), size)]
-    return pa.table({"shard": table["shard"], "lang": table["lang"], "phrase": table["phrase"], "state": states,
-                     "piece": np.where(np.arange(rows) < len(pieces), np.arange(rows), -1),
-                     "trie": pa.array(pieces + [b""] * (rows - len(pieces)), pa.binary())})
-
-
-def _walk(shared, shard: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = cloudpickle.loads(shared.value)
-        counts = np.zeros(len(trie.trie.check), np.int64)
-        for part in _parts(batches):
-            for states in trie.arrivals(part):
-                counts += np.bincount(states, minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), shard)), pa.array(used), pa.array(counts[used])],
-                                         names=["shard", "state", "n"])
-    return run
+    return (docs.mapInArrow(_longest_runs(bits, longer_bits), "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+
+
+def _walked(runs: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Walk a trie of the languages and words of ``runs`` with each of them, and report how
+    many occurrences arrive at each state, with the phrase that leads there."""
+    langs = runs["lang"].combine_chunks().dictionary_encode()
+    texts = runs["phrase"].combine_chunks()
+    split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+    words = split.flatten().dictionary_encode()
+    sizes = pc.list_value_length(split).fill_null(0).to_numpy()
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    sequences = np.zeros((len(sizes), MAX_WORDS + 1), np.int64)
+    sequences[:, 0] = langs.indices.to_numpy() + 1
+    sequences[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1] = words.indices.to_numpy() + 1
+    trie = DoubleArrayTrie(sequences)
+    at, states, n = np.arange(len(sizes)), np.full(len(sizes), ROOT), runs["n"].to_numpy()
+    for length in range(MAX_WORDS + 1):
+        going = sequences[at, length] > 0
+        at, states = at[going], trie.step(states[going], sequences[at[going], length])
+        if not len(at):
+            return
+        _, first, which = np.unique(states, return_index=True, return_inverse=True)
+        counts = np.zeros(len(first), np.int64)
+        np.add.at(counts, which, n[at])
+        some = pa.array(at[first])
+        phrases = (pc.binary_join(pc.list_slice(split.take(some), 0, length), " ") if length
+                   else pa.array([""] * len(some), pa.string()))
+        yield pa.RecordBatch.from_arrays([runs["lang"].combine_chunks().take(some), phrases, pa.array(counts)],
+                                         names=["lang", "phrase", "n"])
+
+
+def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, rows = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, TRIE_PHRASES):
+            part = batch.slice(start, TRIE_PHRASES)
+            if held and rows + part.num_rows > TRIE_PHRASES:
+                yield from _walked(pa.Table.from_batches(held))
+                held, rows = [], 0
+            held.append(part)
+            rows += part.num_rows
+    if held:
+        yield from _walked(pa.Table.from_batches(held))
 
 
-def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``lang, phrase, n``: how often each phrase occurs. An empty phrase stands for all
-    words of its language."""
-    spark = docs.sparkSession
-    shards = phrases.count() // TRIE_PHRASES + 1
-    tries = stored(phrases.withColumn("shard", F.pmod(F.xxhash64("lang", "phrase"), F.lit(shards)))
-                   .groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase string, state long, piece long, trie binary"),
-                   "phrase-tries")
-    sums = spark.createDataFrame([], "shard long, state long, n long")
-    for shard in range(shards):
-        pieces = tries.where((F.col("shard") == shard) & (F.col("piece") >= 0)).select("piece", "trie").collect()
-        if pieces:
-            shared = spark.sparkContext.broadcast(b"".join(bytes(row.trie) for row in sorted(pieces)))
-            sums = sums.unionByName(docs.mapInArrow(_walk(shared, shard), "shard long, state long, n long"))
-    sums = sums.groupBy("shard", "state").agg(F.sum("n").alias("n"))
-    return tries.drop("piece", "trie").join(sums, ["shard", "state"]).select("lang", "phrase", "n")
+def phrase_counts(runs: DataFrame) -> DataFrame:
+    """``lang, phrase, n``: how often each phrase occurs that begins one of ``runs``. The
+    empty phrase counts all words of its language."""
+    return (runs.mapInArrow(_arrivals, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
 def _words(phrase: str, start, length):
@@ -329,10 +329,7 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, percent:
     null text is empty and a null language is ``und``; repeated rows count each time.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    phrases = stored(candidate_phrases(docs, min_count), "phrases")
-    totals = phrases.select("lang", F.lit("").alias("phrase")).distinct()
-    counts = stored(phrase_counts(docs, stored(phrases.unionByName(totals), "trie-phrases")).where(F.col("n") >= min_count),
-                    "counted-phrases")
+    counts = stored(phrase_counts(longest_runs(docs, min_count)).where(F.col("n") >= min_count), "counted-phrases")
     found = counts.where(F.contains("phrase", F.lit(" "))).select("lang", "phrase", F.col("n").alias("a"))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     best = _scored(_without_fragments(found, percent), counts)

@@ -17,8 +17,8 @@ class DoubleArrayTrie:
     def __init__(self, sequences: np.ndarray):
         """``sequences`` has a row of symbols from 1 on for each sequence, filled up with 0."""
         self.symbols = int(sequences.max(initial=0)) + 1
-        self.base = np.zeros(self.symbols + 2, np.int32)
-        self.check = np.full(self.symbols + 2, -1, np.int32)
+        self.base = np.zeros(2 * self.symbols + 2, np.int32)
+        self.check = np.full(2 * self.symbols + 2, -1, np.int32)
         self._random = np.random.default_rng(0)
         #: the state in which each sequence ends
         self.ends = np.full(len(sequences), ROOT, np.int64)

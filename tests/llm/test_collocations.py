@@ -62,6 +62,17 @@ def test_several_tries_full_map_and_short_lists(spark, rows, monkeypatch):
     assert result(spark, rows, 12, 7) == brute_force(rows, 12, 7)
 
 
+def test_texts_are_read_equally_often_however_many_tries(spark, rows, monkeypatch):
+    read = []
+    mapped = type(spark.range(0)).mapInArrow
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow",
+                        lambda self, *args: read.append("text" in self.columns) or mapped(self, *args))
+    few = result(spark, rows), sum(read)
+    read.clear()
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 40)
+    assert (result(spark, rows), sum(read)) == few
+
+
 def test_no_phrases(spark):
     assert result(spark, []) == result(spark, [(None, None), ("too few words", "en")]) == []
 
@@ -77,3 +88,7 @@ def test_trie_holds_exactly_its_sequences():
     for n in range(4):
         states = trie.step(states, asked[:, n])
         assert ((states > 0) == [tuple(r[:n + 1]) in known for r in asked.tolist()]).all()
+
+
+def test_trie_of_one_sequence():
+    assert DoubleArrayTrie(np.array([[1, 0]])).ends.tolist() != [ROOT]
