@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwise import jobs
 from cardwise.__main__ import job_names
-from cardwise.operators import lookups
+from cardwise.operators import loading, lookups
 from cardwise.operators.loading import clean_transactions
 from cardwise.sources.tables import read_table
 
@@ -82,3 +83,13 @@ def test_range_lookup_joins_once_on_card_and_month(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.search(r"SortMergeJoin \[card_no#\d+, month_key#\d+\]", plan), plan
     assert plan.count("card_transactions.parquet") == plan.count("card_customers.parquet") == 1
+
+
+def test_large_tables_are_deduplicated_in_more_tasks(spark, data_root, monkeypatch):
+    txn = jobs.transactions(spark, f"{data_root}/sf0.001")
+    rows = txn.count()
+    monkeypatch.setattr(loading, "TASK_ROWS", 100)
+    few = loading.distinct_transactions(txn)
+    sizes = few.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 200 and len(sizes) > rows // 200
+    assert few.count() == txn.select("TRANSACTION_ID").distinct().count()
