@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cardwise import jobs
 from cardwise.__main__ import job_names
-from cardwise.operators import loading, lookups
+from cardwise.operators import loading, lookups, spend
 from cardwise.operators.loading import clean_transactions
 from cardwise.sources.tables import read_table
+from rows import transactions_df, txn
 
 STREAMING_OR_WRITING = {"load_branches", "load_customers", "load_transactions", "ingest_loan_feed",
                         "upsert_loan_feed", "reload_warehouse", "apply_customer_edits",
@@ -85,11 +86,23 @@ def test_range_lookup_joins_once_on_card_and_month(spark, data_root):
     assert plan.count("card_transactions.parquet") == plan.count("card_customers.parquet") == 1
 
 
-def test_large_tables_are_deduplicated_in_more_tasks(spark, data_root, monkeypatch):
-    txn = jobs.transactions(spark, f"{data_root}/sf0.001")
-    rows = txn.count()
+def _many_transactions(spark):
+    """3000 made-up transactions on 50 cards and 28 days, each delivered twice."""
+    rows = [txn(i, card=f"{i % 50:016d}", day=i % 28 + 1, value=float(i)) for i in range(3000)]
+    return clean_transactions(transactions_df(spark, rows * 2))
+
+
+def test_large_tables_are_deduplicated_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(loading, "TASK_ROWS", 100)
+    once = loading.distinct_transactions(_many_transactions(spark))
+    sizes = [n for _, n in once.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 200 and sum(sizes) == once.select("TRANSACTION_ID").distinct().count() == 3000
+
+
+def test_running_balance_of_a_large_table_uses_more_tasks(spark, monkeypatch):
+    rows = _many_transactions(spark)
+    expected = sorted(spend.card_running_balance(rows).collect())
     monkeypatch.setattr(loading, "TASK_ROWS", 100)
-    few = loading.distinct_transactions(txn)
-    sizes = few.groupBy(F.spark_partition_id()).count().collect()
-    assert max(size for _, size in sizes) < 200 and len(sizes) > rows // 200
-    assert few.count() == txn.select("TRANSACTION_ID").distinct().count()
+    balance = spend.card_running_balance(rows)
+    assert sorted(balance.collect()) == expected
+    assert balance.select(F.spark_partition_id()).distinct().count() > 20
