@@ -106,3 +106,9 @@ def test_running_balance_of_a_large_table_uses_more_tasks(spark, monkeypatch):
     balance = spend.card_running_balance(rows)
     assert sorted(balance.collect()) == expected
     assert balance.select(F.spark_partition_id()).distinct().count() > 20
+
+
+@pytest.mark.parametrize("name", ["transactions_between_dates"])
+def test_answers_of_lookups_are_spelled_out_after_the_last_shuffle(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert 0 < plan.index("Generate inline") < plan.index("Exchange"), plan
