@@ -47,6 +47,18 @@ def test_range_bounds_inclusive_reversed_and_other_formats(spark):
     assert sorted(got[5]) == [1, 2, 3, 4]  # odd bounds take the exact path
 
 
+def test_zip_month_answers_hold_every_copy_latest_day_first(spark):
+    cust = clean_customers(customers_df(spark, [customer(), customer(first="Bo")]))
+    tx = clean_transactions(transactions_df(spark, [txn(3, day=2), txn(1, day=None), txn(2, day=2), txn(2, day=2),
+                                                    txn(4, day=9), txn(5, month=11)]))
+    req = spark.createDataFrame([(1, "01824", "10", "2018"), (2, "01824", "10", "2018"), (3, "01824", "12", "2018"),
+                                 (4, "01824", "13", "2018")], schemas.PERIOD_REQUEST)
+    got = [(r.request_id, r.FIRST_NAME, r.TRANSACTION_ID) for r in lookups.transactions_by_zip_month(req, cust, tx).collect()]
+    for request in (1, 2):
+        assert [n for r, name, n in got if r == request and name == "Bo"] == [4, 2, 2, 3, 1]
+    assert len(got) == 20
+
+
 def test_monthly_bill_all_lines(spark):
     cust = clean_customers(customers_df(spark, [customer()]))
     tx = clean_transactions(transactions_df(spark, [txn(i, day=1 + i % 28) for i in range(25)]

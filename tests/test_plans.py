@@ -108,7 +108,29 @@ def test_running_balance_of_a_large_table_uses_more_tasks(spark, monkeypatch):
     assert balance.select(F.spark_partition_id()).distinct().count() > 20
 
 
-@pytest.mark.parametrize("name", ["transactions_between_dates"])
+@pytest.mark.parametrize("name", ["transactions_between_dates", "transactions_by_zip_month"])
 def test_answers_of_lookups_are_spelled_out_after_the_last_shuffle(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert 0 < plan.index("Generate inline") < plan.index("Exchange"), plan
+
+
+def _one_card(spark):
+    """1000 made-up transactions of one card, which nobody holds, and 1000 without an SSN."""
+    return clean_transactions(transactions_df(spark, [txn(i, card="9999000000000009") for i in range(1000)]
+                                              + [txn(1000 + i, ssn=None, card=f"{i:016d}") for i in range(1000)]))
+
+
+def _largest_task(rows):
+    return max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_frequent_cards_are_joined_in_several_tasks(spark, monkeypatch):
+    rows = _one_card(spark)
+    keyed = spark.createDataFrame([("9999000000000009", "a"), ("9999000000000009", "b")], "CUST_CC_NO string, mark string")
+    expected = sorted(map(str, rows.join(keyed, "CUST_CC_NO", "left").collect()))
+    monkeypatch.setattr(loading, "TASK_ROWS", 100)
+    joined = loading.join_evenly(rows, keyed, "CUST_CC_NO", rows)
+    assert sorted(map(str, joined.collect())) == expected and len(expected) == 3000
+    unknown = loading.join_evenly(rows, spark.createDataFrame([(1, "a")], "CUST_SSN long, mark string"), "CUST_SSN", rows)
+    assert _largest_task(joined) < 1000 and unknown.where("CUST_SSN is null").count() == 1000
+    assert _largest_task(unknown.where("CUST_SSN is null")) < 300
