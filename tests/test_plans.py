@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cardwise import jobs
 from cardwise.__main__ import job_names
-from cardwise.operators import loading, lookups, spend
+from cardwise.operators import loading, lookups, quality, spend
 from cardwise.operators.loading import clean_transactions
 from cardwise.sources.tables import read_table
-from rows import transactions_df, txn
+from rows import branch, branches_df, customer, customers_df, transactions_df, txn
 
 STREAMING_OR_WRITING = {"load_branches", "load_customers", "load_transactions", "ingest_loan_feed",
                         "upsert_loan_feed", "reload_warehouse", "apply_customer_edits",
@@ -134,3 +134,12 @@ def test_frequent_cards_are_joined_in_several_tasks(spark, monkeypatch):
     unknown = loading.join_evenly(rows, spark.createDataFrame([(1, "a")], "CUST_SSN long, mark string"), "CUST_SSN", rows)
     assert _largest_task(joined) < 1000 and unknown.where("CUST_SSN is null").count() == 1000
     assert _largest_task(unknown.where("CUST_SSN is null")) < 300
+
+
+def test_orphans_of_a_frequent_card_are_found_in_several_tasks(spark, monkeypatch):
+    known = customers_df(spark, [customer()]), branches_df(spark, [branch()])
+    expected = sorted(quality.orphan_transactions(_one_card(spark), *known).collect())
+    monkeypatch.setattr(loading, "TASK_ROWS", 100)
+    orphans = quality.orphan_transactions(_one_card(spark), *known)
+    assert sorted(orphans.collect()) == expected and len(expected) == 2000
+    assert _largest_task(orphans) < 300
