@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardwise.functions import sql_fragments as _q
 from cardwise.functions.calendar import date_problem
 from cardwise.functions.money import as_money, cents, exact_sum
-from cardwise.operators.loading import clean_transactions
+from cardwise.operators.loading import clean_transactions, distinct_transactions
 from cardwise.operators.quality import LATE_TRANSACTIONS_SQL, ORPHAN_TRANSACTIONS_SQL, late_from_dated
 from cardwise.operators.spend import (CUSTOMER_SPEND_SUMMARY_SQL, MONTHLY_SPEND_BY_TYPE_SQL, card_holders,
                                       type_key)
@@ -53,7 +53,7 @@ class TransactionLog:
     def new_rows(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """Rows of ``batch`` whose id no earlier epoch stored."""
         spark = batch.sparkSession
-        rows = clean_transactions(batch).dropDuplicates(["TRANSACTION_ID"])
+        rows = distinct_transactions(clean_transactions(batch))
         low, high = batch.agg(F.min("TRANSACTION_ID"), F.max("TRANSACTION_ID")).first()
         seen = (self.stored(spark, before=epoch_id).where(F.col("TRANSACTION_ID").between(low, high))
                 .select("TRANSACTION_ID"))

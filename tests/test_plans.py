@@ -10,6 +10,7 @@ from cardwise.__main__ import job_names
 from cardwise.operators import loading, lookups, quality, spend
 from cardwise.operators.loading import clean_transactions
 from cardwise.sources.tables import read_table
+from cardwise.streaming.transactions import TransactionLog
 from rows import branch, branches_df, customer, customers_df, transactions_df, txn
 
 STREAMING_OR_WRITING = {"load_branches", "load_customers", "load_transactions", "ingest_loan_feed",
@@ -143,3 +144,10 @@ def test_orphans_of_a_frequent_card_are_found_in_several_tasks(spark, monkeypatc
     orphans = quality.orphan_transactions(_one_card(spark), *known)
     assert sorted(orphans.collect()) == expected and len(expected) == 2000
     assert _largest_task(orphans) < 300
+
+
+def test_large_batches_of_a_stream_are_deduplicated_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(loading, "TASK_ROWS", 100)
+    batch = transactions_df(spark, [txn(i) for i in range(3000)] * 2)
+    fresh = TransactionLog(f"{scratch}/large_batch").new_rows(batch, 0)
+    assert fresh.count() == 3000 and _largest_task(fresh) < 200
