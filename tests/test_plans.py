@@ -151,3 +151,14 @@ def test_large_batches_of_a_stream_are_deduplicated_in_more_tasks(spark, scratch
     batch = transactions_df(spark, [txn(i) for i in range(3000)] * 2)
     fresh = TransactionLog(f"{scratch}/large_batch").new_rows(batch, 0)
     assert fresh.count() == 3000 and _largest_task(fresh) < 200
+
+
+@pytest.mark.parametrize("summary, keys", [
+    (spend.branch_customer_reach, "BRANCH_CODE#[^,]+, is_card#[^,]+, holder#[^,]+")])
+def test_long_summaries_are_made_in_more_tasks(spark, monkeypatch, summary, keys):
+    rows = _many_transactions(spark)
+    expected = sorted(map(str, summary(rows).collect()))
+    monkeypatch.setattr(loading, "TASK_ROWS", 100)
+    large = summary(rows)
+    assert sorted(map(str, large.collect())) == expected
+    assert int(re.search(rf"hashpartitioning\({keys}, (\d+)\)", _plan(large))[1]) > 50
