@@ -13,7 +13,7 @@ from cardwise.functions import rules
 from cardwise.functions import sql_fragments as _q
 from cardwise.functions.calendar import valid_date
 from cardwise.functions.money import money_total
-from cardwise.operators.loading import distinct_transactions
+from cardwise.operators.loading import distinct_transactions, join_evenly
 from cardwise.operators.spend import type_key
 from cardwise.schemas import CLEAN_CUSTOMER
 
@@ -42,16 +42,17 @@ def transaction_mart(transactions: DataFrame, customers: DataFrame, branches: Da
     ``customers`` and ``branches`` are the raw rows. Cards and branches are unique before
     the joins, which therefore neither lose nor multiply transactions. The result comes in
     ``partitions`` partitions by TRANSACTION_ID, where repeated deliveries meet, ready to
-    be stored in as many buckets.
+    be stored in as many buckets. There are few branches, so their records go to every task.
     """
     holders = newest(customers, "CREDIT_CARD_NO", "SSN", "CUST_ZIP", "CUST_STATE").select(
         F.col("CREDIT_CARD_NO").alias("CUST_CC_NO"), F.col("SSN").alias("holder_ssn"), F.col("CUST_ZIP").alias("home_zip"),
         F.upper(rules.strip("CUST_STATE")).alias("home_state"))
     places = newest(branches, "BRANCH_CODE", "BRANCH_CITY", "BRANCH_STATE").select(
         "BRANCH_CODE", F.col("BRANCH_CITY").alias("branch_city"), F.upper(rules.strip("BRANCH_STATE")).alias("branch_state"))
-    return (transactions.select("TRANSACTION_ID", valid_date().alias("txn_date"), type_key().alias("type"),
-                                "TRANSACTION_VALUE", "CUST_CC_NO", "BRANCH_CODE")
-            .join(places, "BRANCH_CODE", "left").join(holders, "CUST_CC_NO", "left")
+    placed = (transactions.select("TRANSACTION_ID", valid_date().alias("txn_date"), type_key().alias("type"),
+                                  "TRANSACTION_VALUE", "CUST_CC_NO", "BRANCH_CODE")
+              .join(F.broadcast(places), "BRANCH_CODE", "left"))
+    return (join_evenly(placed, holders, "CUST_CC_NO", transactions)
             .repartition(partitions, "TRANSACTION_ID").dropDuplicates(["TRANSACTION_ID"])
             .select("TRANSACTION_ID", "txn_date", "type", "TRANSACTION_VALUE", "CUST_CC_NO", "holder_ssn", "home_zip",
                     "home_state", "BRANCH_CODE", "branch_city", "branch_state"))

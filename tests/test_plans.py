@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwise import jobs
 from cardwise.__main__ import job_names
-from cardwise.operators import loading, lookups, quality, spend
+from cardwise.operators import loading, lookups, quality, records, spend
 from cardwise.operators.loading import clean_transactions
 from cardwise.sources.tables import read_table
 from cardwise.streaming.transactions import TransactionLog
@@ -153,6 +153,16 @@ def test_large_batches_of_a_stream_are_deduplicated_in_more_tasks(spark, scratch
     assert fresh.count() == 3000 and _largest_task(fresh) < 200
 
 
+def test_mart_of_a_large_table_gets_more_buckets(spark, monkeypatch):
+    rows = _many_transactions(spark)
+    known = customers_df(spark, [customer()]), branches_df(spark, [branch()])
+    expected = sorted(map(str, records.transaction_mart(rows, *known, 8).collect()))
+    monkeypatch.setattr(loading, "TASK_ROWS", 100)
+    buckets = jobs.mart_buckets(spark, rows)
+    mart = records.transaction_mart(rows, *known, buckets)
+    assert buckets > 50 and sorted(map(str, mart.collect())) == expected and _largest_task(mart) < 200
+
+
 @pytest.mark.parametrize("summary, keys", [
     (spend.branch_customer_reach, "BRANCH_CODE#[^,]+, is_card#[^,]+, holder#[^,]+")])
 def test_long_summaries_are_made_in_more_tasks(spark, monkeypatch, summary, keys):
