@@ -164,7 +164,9 @@ def test_mart_of_a_large_table_gets_more_buckets(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("summary, keys", [
-    (spend.branch_customer_reach, "BRANCH_CODE#[^,]+, is_card#[^,]+, holder#[^,]+")])
+    (spend.branch_customer_reach, "BRANCH_CODE#[^,]+, is_card#[^,]+, holder#[^,]+"),
+    (lambda rows: spend.zip_month_activity(rows, customers_df(rows.sparkSession, [customer(card=f"{7:016d}")])),
+     "CUST_CC_NO#[^,]+, YEAR#[^,]+, MONTH#[^,]+")])
 def test_long_summaries_are_made_in_more_tasks(spark, monkeypatch, summary, keys):
     rows = _many_transactions(spark)
     expected = sorted(map(str, summary(rows).collect()))
