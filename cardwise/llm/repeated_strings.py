@@ -127,6 +127,17 @@ RUNS = ("bucket long, slice long, shared binary, sizes binary, rests binary, bef
         "docs binary, rows binary, places binary, settled binary")
 
 
+def _by_window(texts: list[bytes], crowded: Seeds, others: Seeds) -> Seeds:
+    """The other seeds, and every window of the crowded ones as a seed with its own hash."""
+    counts = crowded.last - crowded.first + 1
+    rows = np.repeat(crowded.rows, counts)
+    starts = np.arange(len(rows)) + np.repeat(crowded.first - np.cumsum(counts) + counts, counts)
+    hashes = (int.from_bytes(hashlib.blake2b(texts[row][start:start + WINDOW], digest_size=8).digest())
+              for row, start in zip(rows, starts))
+    own = Seeds(np.fromiter(hashes, np.uint64, len(rows)), rows, starts, starts, starts)
+    return Seeds(*map(np.concatenate, zip(others, own)))
+
+
 def _sort_suffixes(buckets: int):
     def run(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
         table = _ordered(table)
@@ -134,33 +145,31 @@ def _sort_suffixes(buckets: int):
         counts = slices.answered(replies, np.uint8)
         level = counts[np.unique(seeds.keys, return_inverse=True)[1]] if len(counts) else np.zeros(0, np.uint8)
         texts, ids = table["text"].cast(pa.large_binary()).to_pylist(), slices.doc_ids(table)
-        found = []  # key and suffix, bytes before it, doc_id, place, row
-        for hashed, row, place, first, last, crowd in zip(*(x[level > 0].tolist() for x in (*seeds, level))):
-            text = texts[row]
-            if crowd > 1:
-                for start in range(first, last + 1):
-                    window = text[start:start + WINDOW]
-                    found.append((hashlib.blake2b(window, digest_size=8).digest() + window, b"", ids[row], start, row))
-            else:
-                found.append((hashed.to_bytes(8) + text[place:last + WINDOW], text[first:place], ids[row], place, row))
-        found.sort()
-        kept, settled = [], []
-        for entry in found:
-            if kept and entry[:2] == kept[-1][:2] and entry[2:4] > kept[-1][2:4]:
-                suffix, before, _, place, row = entry
-                settled.append((row, place - len(before), len(suffix) - 8 - WINDOW + len(before) + 1))
-            else:
-                kept.append(entry)
-        cuts = slices.bucket_cuts(np.array([int.from_bytes(e[0][:8]) for e in kept], np.uint64), buckets)
-        me = key[0].as_py()
-        out = [{"bucket": me % buckets, "slice": me, "settled": slices.packed(np.array(settled, np.int64).reshape(-1))}]
+        seeds = _by_window(texts, Seeds(*(x[level > 1] for x in seeds)), Seeds(*(x[level == 1] for x in seeds)))
+        order = np.argsort(seeds.keys, kind="stable")
+        cuts = slices.bucket_cuts(seeds.keys[order], buckets)
+        me, out, settled = key[0].as_py(), [], []
         for k in np.flatnonzero(np.diff(cuts)).tolist():
-            suffixes, befores, docs, places, rows = zip(*kept[cuts[k]:cuts[k + 1]])
+            # Suffixes are spelled out for one bucket at a time, as they take far more room than the text.
+            found = []  # key and suffix, bytes before it, doc_id, place, row
+            for hashed, row, place, first, last in zip(*(x[order[cuts[k]:cuts[k + 1]]].tolist() for x in seeds)):
+                text = texts[row]
+                found.append((hashed.to_bytes(8) + text[place:last + WINDOW], text[first:place], ids[row], place, row))
+            found.sort()
+            kept = []
+            for entry in found:
+                if kept and entry[:2] == kept[-1][:2] and entry[2:4] > kept[-1][2:4]:
+                    suffix, before, _, place, row = entry
+                    settled.append((row, place - len(before), len(suffix) - 8 - WINDOW + len(before) + 1))
+                else:
+                    kept.append(entry)
+            suffixes, befores, docs, places, rows = zip(*kept)
             shared, rests = suffix_runs.front_coded(list(suffixes))
             numbers = {"shared": shared, "sizes": [*map(len, rests)], "before_sizes": [*map(len, befores)],
                        "docs": docs, "rows": rows, "places": places}
             out.append({"bucket": k, "slice": me, "rests": b"".join(rests), "befores": b"".join(befores)}
                        | {name: slices.packed(np.array(values, np.int64)) for name, values in numbers.items()})
+        out.append({"bucket": me % buckets, "slice": me, "settled": slices.packed(np.array(settled, np.int64).reshape(-1))})
         names = [column.split()[0] for column in RUNS.split(", ")]
         return pa.Table.from_pylist(out, pa.schema([(n, pa.int64() if n in ("bucket", "slice") else pa.binary()) for n in names]))
     return run

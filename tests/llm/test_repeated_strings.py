@@ -1,5 +1,8 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cardwise.llm import repeated_strings, slices, suffix_runs
@@ -63,3 +66,24 @@ def test_empty_table_and_null_or_repeated_ids(spark):
     rows = spark.createDataFrame([(None, text), (4, text), (4, text), (None, None), (5, "x " + text)], schema)
     got = sorted((str(r.doc_id), r.n_bytes - r.n_removed) for r in without_repeated_strings(rows).collect())
     assert got == [("4", len(text)), ("4", len(text)), ("5", 2), ("None", 0), ("None", 0)]
+
+
+def test_suffixes_take_memory_for_one_bucket_at_a_time(monkeypatch):
+    """Made-up words in texts that all come twice, so that every suffix is sorted."""
+    monkeypatch.setattr(repeated_strings, "PIECE_BYTES", 1 << 13)
+    letters = random.Random(1)
+    words = ["".join(letters.choices("abcdefgh", k=7)) for _ in range(40_000)]
+    texts = [" ".join(words[k:k + 400]) for k in range(0, len(words), 400)] * 2
+    table = pa.table({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+
+    def peak(buckets):
+        asked = repeated_strings._ask_seeds(buckets)((pa.scalar(0),), table)
+        counts = pa.concat_tables([repeated_strings._count_seeds(asked.filter(pc.equal(asked["bucket"], b)))
+                                   for b in asked["bucket"].unique()])
+        tracemalloc.start()
+        repeated_strings._sort_suffixes(buckets)((pa.scalar(0),), table, counts)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(64) < 0.75 * peak(1)
