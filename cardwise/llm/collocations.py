@@ -1,15 +1,15 @@
 """Collocations: phrases whose words occur together more often than their parts suggest.
 
 A phrase that occurs often has only parts that occur often (the Apriori property), so
-candidates are found in steps. Words and pairs are counted by hash; then longer phrases
-whose pairs are all frequent. Colliding hashes add to counts and never take from them, so no
-frequent phrase is missed. In between, frequent hashes travel as a bitmap of fixed size.
-
-From each position of the texts, the longest candidate is then spelled out, and equal ones
-are added up. Every occurrence of a shorter candidate begins one of them. The distinct ones
-form double-array tries, each of bounded size, and walk them word by word; the sums of what
-arrives at a phrase are exact counts. The texts are read three times, however many phrases
-there are.
+candidates are found in steps. Words and pairs are counted by 63-bit hashes; then longer
+phrases whose pairs are all frequent. In between, frequent hashes travel as a bitmap of
+fixed size.
+
+Each frequent hash also keeps a mark of one text that holds the phrase. Only there is the
+phrase spelled out, so that tasks report each of them once and not once per task. These
+counts choose the best phrases of each language. Double-array tries of the chosen ones and
+their parts then walk all texts word by word, and what arrives at their ends are the exact
+counts. The texts are read four times, however many phrases there are.
 """
 
 from __future__ import annotations
@@ -25,17 +25,19 @@ from pyspark.sql import functions as F
 
 from cardwise.llm import hashing
 from cardwise.llm.storage import stored
-from cardwise.llm.tries import ROOT, DoubleArrayTrie
+from cardwise.llm.tries import LOST, ROOT, DoubleArrayTrie
 
 MAX_WORDS = 4
 #: Bits of the map of frequent hashes. Set bits grow with the frequent phrases; a full map
 #: lets more candidates through and loses none.
 MAP_BITS = 27
-#: The most phrases in one trie. A task with more of them builds several.
+#: The most phrases in one trie. More of them take several, which walk the texts together.
 TRIE_PHRASES = 1_000_000
 #: A task adds up hashes of this many positions before it reports them.
 _HELD = 1 << 20
 _SLICE_BYTES = 1 << 20
+#: A phrase and the text to spell it from set one bit for each of these shifts of its hash.
+_MARK_SHIFTS = (0, 9, 18, 27, 36)
 #: Parts of a language that is ranked in steps, so that no task sorts all its phrases.
 _RANK_PARTS = 64
 
@@ -58,6 +60,7 @@ class Positions:
         self.lang_names = part.column("lang").fill_null("und").dictionary_encode()
         codes = np.array([name_hash(x) for x in self.lang_names.dictionary.to_pylist()], np.uint64)
         self.langs = codes[self.lang_names.indices.to_numpy()[self.texts]]
+        self.sources = part.column("source").to_numpy()[self.texts]
         self._flat, self._words = flat, words
 
     def together(self, n: int) -> np.ndarray:
@@ -70,16 +73,26 @@ class Positions:
         found = hashing.grams(self.hashes, n)
         return hashing.mix(found ^ self.langs[:len(found)] + np.uint64(n)) >> np.uint64(1)
 
+    def _strings(self) -> pa.Array:
+        """The words, in lower case, and the gaps between them in turn."""
+        bounds = np.stack([self._words.starts, self._words.ends], axis=1).reshape(-1)
+        return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1,
+                                     [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(hashing.lowered(self._flat))])
+
+    def symbols(self, langs: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each position, the places of its language and word in two lists, from 1 on;
+        0 if they are not there."""
+        own = pc.index_in(self.lang_names.dictionary, langs).fill_null(-1).to_numpy() + 1
+        strings = self._strings().take(pa.array(2 * np.arange(len(self.hashes)))).cast(pa.string())
+        return own[self.lang_names.indices.to_numpy()[self.texts]], pc.index_in(strings, words).fill_null(-1).to_numpy() + 1
+
     def spelled(self, at: np.ndarray, n: int) -> pa.RecordBatch:
         """Language and words of the phrases at some positions."""
-        bounds = np.stack([self._words.starts, self._words.ends], axis=1).reshape(-1)
-        # Every second value between two bounds is a word, the others are gaps.
-        strings = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1,
-                                        [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(hashing.lowered(self._flat))])
+        strings = self._strings()
         words = [strings.take(pa.array(2 * (at + k))).cast(pa.string()) for k in range(n)]
         langs = self.lang_names.dictionary.take(self.lang_names.indices.take(pa.array(self.texts[at])))
-        phrases = pc.binary_join_element_wise(*words, " ") if n else pa.array([""] * len(at), pa.string())
-        return pa.RecordBatch.from_arrays([langs.cast(pa.string()), phrases], names=["lang", "phrase"])
+        return pa.RecordBatch.from_arrays([langs.cast(pa.string()), pc.binary_join_element_wise(*words, " ")],
+                                          names=["lang", "phrase"])
 
 
 def name_hash(name: str) -> int:
@@ -95,32 +108,34 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Positions]:
         pa.default_memory_pool().release_unused()  # workers keep what earlier batches needed
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+def _summed(keys: np.ndarray, counts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes with their numbers and the smallest of their sources."""
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[starts], np.add.reduceat(counts[order], starts)
+    return keys[starts], np.add.reduceat(counts[order], starts), np.minimum.reduceat(sources[order], starts)
 
 
-def _key_counts(select: Callable[[Positions], Iterator[np.ndarray]]):
-    """Report the selected hashes of all positions with their numbers."""
-    def batch(keys, counts):
-        keys, counts = _summed(keys, counts)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+def _key_counts(select: Callable[[Positions], Iterator[tuple[int, np.ndarray]]]):
+    """Report the hashes of the selected phrases with their numbers and a source. ``select``
+    gives lengths, each with a mask of the positions where phrases start."""
+    def batch(held):
+        keys, counts, sources = _summed(*map(np.concatenate, zip(*held)))
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(sources)],
+                                          names=["key", "n", "source"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
+        held = []
         for part in _parts(batches):
-            for chosen in select(part):
-                found, n = np.unique(chosen, return_counts=True)
-                keys.append(found)
-                counts.append(n)
-            if sum(map(len, keys)) > _HELD:
-                yield batch(keys, counts)
-                keys, counts = [], []
-        if any(map(len, keys)):
-            yield batch(keys, counts)
+            for n, chosen in select(part):
+                at = np.flatnonzero(chosen)
+                if len(at):
+                    held.append(_summed(part.keys(n)[at], np.ones(len(at), np.int64), part.sources[at]))
+            if sum(len(keys) for keys, _, _ in held) > _HELD:
+                yield batch(held)
+                held = []
+        if held:
+            yield batch(held)
     return run
 
 
@@ -151,139 +166,111 @@ def _runs(pairs: np.ndarray, n: int) -> np.ndarray:
     return np.logical_and.reduce([pairs[k:k + size] for k in range(n - 1)])
 
 
-def _run_lengths(bits: np.ndarray, longer_bits: np.ndarray, part: Positions) -> np.ndarray:
-    """For each position, the number of words in the longest phrase from there on that may
-    be frequent. All its beginnings may be frequent too."""
-    pairs = _frequent_pairs(bits, part)
-    lengths = in_map(bits, part.keys(1)).astype(np.int64)
-    for n in range(2, MAX_WORDS + 1):
-        at = np.flatnonzero(pairs if n == 2 else _runs(pairs, n))
-        at = at[lengths[at] == n - 1]
-        if n > 2:
-            at = at[in_map(longer_bits, part.keys(n)[at])]
-        lengths[at] = n
-    return lengths
-
-
-class _HeldRuns:
-    """Distinct phrases with their numbers, added up over many slices of text."""
-
-    def __init__(self):
-        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.counts, self.spelled = np.zeros(0, np.int64), []
-
-    def add(self, part: Positions, at: np.ndarray, n: int) -> None:
-        """Count the ``n``-word phrases from positions ``at`` on; new ones are spelled out."""
-        keys, first, counts = np.unique(part.keys(n)[at] if n else part.langs[at], return_index=True, return_counts=True)
-        place = np.searchsorted(self.keys, keys)
-        old = self.keys[np.minimum(place, len(self.keys) - 1)] == keys if len(self.keys) else np.zeros(len(keys), bool)
-        self.counts[self.rows[place[old]]] += counts[old]
-        if not old.all():
-            new = len(self.counts) + np.arange(np.count_nonzero(~old))
-            self.keys = np.insert(self.keys, place[~old], keys[~old])
-            self.rows = np.insert(self.rows, place[~old], new)
-            self.counts = np.append(self.counts, counts[~old])
-            self.spelled.append(part.spelled(at[first[~old]], n))
-
-    def batches(self) -> Iterator[pa.RecordBatch]:
-        start = 0
-        for phrases in self.spelled:
-            counts = pa.array(self.counts[start:start + len(phrases)])
-            start += len(phrases)
-            yield pa.RecordBatch.from_arrays([*phrases.columns, counts], names=["lang", "phrase", "n"])
-
-
-def _longest_runs(bits, longer_bits):
-    """Report the longest phrase that may be frequent from each position on, with its number.
-    It is empty where not even the first word is frequent."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _HeldRuns()
-        for part in _parts(batches):
-            lengths = _run_lengths(bits.value, longer_bits.value, part)
-            for n in range(MAX_WORDS + 1):
-                at = np.flatnonzero(lengths == n)
-                if len(at):
-                    held.add(part, at, n)
-            if len(held.keys) > _HELD:
-                yield from held.batches()
-                held = _HeldRuns()
-        yield from held.batches()
-    return run
-
-
-def longest_runs(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang, phrase, n``: from each position of the texts, the longest phrase of up to four
-    words that may occur ``min_count`` times. Each word of a language starts one phrase,
-    which is empty where the word is too rare."""
+def frequent_keys(docs: DataFrame, min_count: int) -> DataFrame:
+    """``key, n, source``: hashes of the phrases of up to four words that occur ``min_count``
+    times, how often they do, and the smallest ``source`` of the texts that hold them."""
     def short(part):
-        yield part.keys(1)
-        yield part.keys(2)[part.together(2)]
+        for n in (1, 2):
+            yield n, part.together(n)
 
     def frequent(select):
-        return (docs.mapInArrow(_key_counts(select), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= min_count))
+        keys = (docs.mapInArrow(_key_counts(select), "key long, n long, source int")
+                .groupBy("key").agg(F.sum("n").alias("n"), F.min("source").alias("source")))
+        return stored(keys.where(F.col("n") >= min_count), "frequent-keys")
 
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    bits = broadcast(_bitmap(frequent(short)))
+    found = frequent(short)
+    bits = docs.sparkSession.sparkContext.broadcast(_bitmap(found))
 
     def longer(part):
         pairs = _frequent_pairs(bits.value, part)
         for n in range(3, MAX_WORDS + 1):
-            yield part.keys(n)[_runs(pairs, n)]
+            yield n, _runs(pairs, n)
+
+    return found.union(frequent(longer))
+
+
+def _spelled_at_marks(marks):
+    """Report language, words and hash of the phrases that are marked to be spelled from the
+    text they are in. A few others may slip through."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = np.zeros(0, np.uint64)
+        for part in _parts(batches):
+            for n in range(1, MAX_WORDS + 1):
+                keys, at = part.keys(n), np.flatnonzero(part.together(n))
+                for shift in _MARK_SHIFTS:
+                    at = at[in_map(marks.value, keys[at] >> np.uint64(shift) ^ part.sources[at].astype(np.uint64))]
+                found, first = np.unique(keys[at], return_index=True)
+                new = ~np.isin(found, done)
+                if new.any():
+                    phrases = part.spelled(at[first[new]], n)
+                    yield phrases.append_column("key", pa.array(found[new].view(np.int64)))
+                    done = np.union1d(done, found[new])
+            if len(done) > _HELD:
+                done = done[:0]
+    return run
+
 
-    longer_bits = broadcast(_bitmap(frequent(longer)))
-    return (docs.mapInArrow(_longest_runs(bits, longer_bits), "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
+    """``lang, phrase, n``: the phrases that occur ``min_count`` times, counted by hash."""
+    keys = frequent_keys(docs, min_count)
+    marks = F.array(*[F.shiftright("key", shift).bitwiseXOR(F.col("source").cast("long")) for shift in _MARK_SHIFTS])
+    bits = docs.sparkSession.sparkContext.broadcast(_bitmap(keys.select(F.explode(marks).alias("key"))))
+    return (docs.mapInArrow(_spelled_at_marks(bits), "lang string, phrase string, key long")
+            .join(keys, "key").groupBy("lang", "phrase").agg(F.max("n").alias("n")))
 
 
-def _walked(runs: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Walk a trie of the languages and words of ``runs`` with each of them, and report how
-    many occurrences arrive at each state, with the phrase that leads there."""
-    langs = runs["lang"].combine_chunks().dictionary_encode()
-    texts = runs["phrase"].combine_chunks()
-    split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+def _sequences(langs: pa.Array, phrases: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The distinct languages and words, and for each phrase the places of its language and
+    words in them, from 1 on."""
+    langs = langs.dictionary_encode()
+    split = pc.split_pattern(pc.if_else(pc.equal(phrases, ""), None, phrases), " ")
     words = split.flatten().dictionary_encode()
     sizes = pc.list_value_length(split).fill_null(0).to_numpy()
     row = np.repeat(np.arange(len(sizes)), sizes)
     sequences = np.zeros((len(sizes), MAX_WORDS + 1), np.int64)
     sequences[:, 0] = langs.indices.to_numpy() + 1
     sequences[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1] = words.indices.to_numpy() + 1
-    trie = DoubleArrayTrie(sequences)
-    at, states, n = np.arange(len(sizes)), np.full(len(sizes), ROOT), runs["n"].to_numpy()
+    return langs.dictionary, words.dictionary, sequences
+
+
+def _arrivals(trie: DoubleArrayTrie, part: Positions, langs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Walk the trie from each position, and count how many walks reach each state."""
+    at, states = np.arange(len(words)), trie.step(np.full(len(words), ROOT), langs)
+    reached = np.zeros(len(trie.check), np.int64)
     for length in range(MAX_WORDS + 1):
-        going = sequences[at, length] > 0
-        at, states = at[going], trie.step(states[going], sequences[at[going], length])
-        if not len(at):
-            return
-        _, first, which = np.unique(states, return_index=True, return_inverse=True)
-        counts = np.zeros(len(first), np.int64)
-        np.add.at(counts, which, n[at])
-        some = pa.array(at[first])
-        phrases = (pc.binary_join(pc.list_slice(split.take(some), 0, length), " ") if length
-                   else pa.array([""] * len(some), pa.string()))
-        yield pa.RecordBatch.from_arrays([runs["lang"].combine_chunks().take(some), phrases, pa.array(counts)],
-                                         names=["lang", "phrase", "n"])
-
-
-def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, rows = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, TRIE_PHRASES):
-            part = batch.slice(start, TRIE_PHRASES)
-            if held and rows + part.num_rows > TRIE_PHRASES:
-                yield from _walked(pa.Table.from_batches(held))
-                held, rows = [], 0
-            held.append(part)
-            rows += part.num_rows
-    if held:
-        yield from _walked(pa.Table.from_batches(held))
+        if length:
+            going = at + length <= len(words)
+            at, states = at[going], states[going]
+            going = part.piece[at + length - 1] == part.piece[at]
+            at, states = at[going], states[going]
+            states = trie.step(states, words[at + length - 1])
+        going = states != LOST
+        at, states = at[going], states[going]
+        reached += np.bincount(states, minlength=len(reached))
+    return reached
+
+
+def exact_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``lang, phrase, n``: how often each of some distinct phrases occurs. The empty phrase
+    counts all words of its language. Every task holds all ``phrases``."""
+    wanted = phrases.select("lang", "phrase").toArrow().combine_chunks()
+    sent = docs.sparkSession.sparkContext.broadcast(
+        [wanted.slice(start, TRIE_PHRASES) for start in range(0, len(wanted), TRIE_PHRASES)])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tries = []
+        for table in sent.value:
+            langs, words, sequences = _sequences(*(column.combine_chunks() for column in table.columns))
+            trie = DoubleArrayTrie(sequences)
+            tries.append((table, langs, words, trie, np.zeros(len(trie.check), np.int64)))
+        for part in _parts(batches):
+            for _, langs, words, trie, reached in tries:
+                reached += _arrivals(trie, part, *part.symbols(langs, words))
+        for table, _, _, trie, reached in tries:
+            some = np.flatnonzero(reached[trie.ends])
+            yield from table.take(pa.array(some)).append_column("n", pa.array(reached[trie.ends[some]])).to_batches()
 
-def phrase_counts(runs: DataFrame) -> DataFrame:
-    """``lang, phrase, n``: how often each phrase occurs that begins one of ``runs``. The
-    empty phrase counts all words of its language."""
-    return (runs.mapInArrow(_arrivals, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _words(phrase: str, start, length):
@@ -316,6 +303,23 @@ def _without_fragments(phrases: DataFrame, percent: int) -> DataFrame:
             .select(*phrases.columns))
 
 
+def _ranked(scored: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` phrases of each language, with their rank."""
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(_RANK_PARTS))
+    return (scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+            .where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top))
+
+
+def _with_parts(phrases: DataFrame) -> DataFrame:
+    """The phrases, all their beginnings and ends, and the empty phrase of each language."""
+    size = F.size(F.split("phrase", " "))
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda k: F.array(
+        _words("phrase", F.lit(1), k), _words("phrase", k, size))))
+    return phrases.select("lang", F.explode(F.concat(F.array(F.lit("")), parts)).alias("phrase")).distinct()
+
+
 def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, percent: int = 80) -> DataFrame:
     """The ``top`` best phrases of two to four words in each language.
 
@@ -328,14 +332,11 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, percent:
     longer phrase. Ties go to the more frequent phrase, then to the first in byte order. A
     null text is empty and a null language is ``und``; repeated rows count each time.
     """
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts = stored(phrase_counts(longest_runs(docs, min_count)).where(F.col("n") >= min_count), "counted-phrases")
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.hash("text").alias("source"))
+    counts = stored(phrase_counts(docs, min_count), "counted-phrases")
     found = counts.where(F.contains("phrase", F.lit(" "))).select("lang", "phrase", F.col("n").alias("a"))
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    best = _scored(_without_fragments(found, percent), counts)
-    part = F.pmod(F.xxhash64("phrase"), F.lit(_RANK_PARTS))
-    best = (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
-            .where(F.col("rank") <= top)
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top))
-    totals = counts.where("phrase = ''").select("lang", "n")
+    chosen = stored(_ranked(_scored(_without_fragments(found, percent), counts), top).select("lang", "phrase"), "chosen-phrases")
+    exact = stored(exact_counts(docs, _with_parts(chosen)), "exact-counts")
+    best = _ranked(_scored(chosen.join(exact, ["lang", "phrase"]).withColumnRenamed("n", "a"), exact), top)
+    totals = exact.where("phrase = ''").select("lang", "n")
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -73,6 +73,24 @@ def test_texts_are_read_equally_often_however_many_tries(spark, rows, monkeypatc
     assert (result(spark, rows), sum(read)) == few
 
 
+def test_phrases_are_spelled_once_however_many_tasks(spark, rows, monkeypatch):
+    mapped, made = type(spark.range(0)).mapInArrow, []
+
+    def recorded(self, *args):
+        made.append(mapped(self, *args))
+        return made[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", recorded)
+
+    def reported(tasks):
+        made.clear()
+        df = spark.createDataFrame([(i, t, lang, "x", 1) for i, (t, lang) in enumerate(rows)], SCHEMA).repartition(tasks)
+        assert collocations.collocations(df, 5, 1).count() == 4
+        return sum(df.count() for df in made if "phrase" in df.columns)
+
+    assert reported(16) < 2 * reported(2)
+
+
 def test_no_phrases(spark):
     assert result(spark, []) == result(spark, [(None, None), ("too few words", "en")]) == []
 
